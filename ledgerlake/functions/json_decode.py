@@ -100,7 +100,7 @@ def _millis(ts: Column) -> Column:
     return F.date_trunc("millisecond", ts)
 
 
-def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool) -> DataFrame:
+def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool = True) -> DataFrame:
     """Project the message columns to keep plus the parsed variant of ``value``."""
     spark = messages.sparkSession
     flag = "true" if allow_duplicate_keys else "false"
@@ -108,38 +108,63 @@ def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool) ->
         return messages.select(*keep, F.try_parse_json(F.col("value")).alias(_VARIANT))
 
 
-def _expand(parsed: DataFrame, keep: list[str], fields: list[Column], guard: Column | None = None) -> DataFrame:
-    """One output row per object message, none for other values."""
+Fields = list[tuple[str, Column]]
+
+
+def _expand(parsed: DataFrame, keep: list[str], fields: Fields, guard: Column | None = None) -> DataFrame:
+    """One output row per object message, none for other values.
+
+    Field values are computed in a projection first, where code generation
+    evaluates the repeated sub-expressions (field lookups, JSON types) once per
+    row; the generator then only packs column references. With a ``guard``
+    (an error text, null when the row is fine) the query fails on the first
+    row whose guard is set, whatever columns the consumer reads.
+    """
     v = F.col(_VARIANT)
-    rows = F.when(is_object(v), F.array(F.struct(*fields))).otherwise(F.array())
+    slots = [f"_f{i}" for i in range(len(fields))]
+    projected = parsed.select(
+        *keep, is_object(v).alias("_object"),
+        *[column.alias(slot) for (_, column), slot in zip(fields, slots)],
+        *([guard.alias("_guard")] if guard is not None else []),
+    )
+    struct = F.struct(*[F.col(slot).alias(name) for (name, _), slot in zip(fields, slots)])
+    rows = F.when(F.col("_object"), F.array(struct)).otherwise(F.array())
     if guard is not None:
-        rows = F.when(guard.isNull(), rows).otherwise(F.raise_error(guard))
-    return parsed.select(*keep, F.inline(rows))
+        rows = F.when(F.col("_guard").isNull(), rows).otherwise(F.raise_error(F.col("_guard")))
+    return projected.select(*keep, F.inline(rows))
+
+
+def _flag(parsed: DataFrame, keep: list[str], reason: Column) -> DataFrame:
+    """The kept columns of rows whose ``reason`` is set, with the reason."""
+    projected = parsed.select(*keep, reason.alias("_reason"))
+    rows = F.when(F.col("_reason").isNotNull(),
+                  F.array(F.struct(F.col("_reason").alias("reason")))).otherwise(F.array())
+    return projected.select(*keep, F.inline(rows))
 
 
 # --- lenient decoding -------------------------------------------------------
 
-def transaction_fields(v: Column) -> list[Column]:
+def transaction_fields(v: Column) -> Fields:
     """Lenient transaction columns, in the declared table order."""
     return [
-        string_field(v, "id").alias("id"),
-        string_field(v, "status").alias("status"),
-        _millis(datetime_field(v, "createdAt")).alias("createdAt"),
-        _millis(datetime_field(v, "settledAt")).alias("settledAt"),
-        string_field(v, "customerId").alias("customerId"),
-        string_field(v, "currency").alias("currency"),
-        decimal_field(v, "amount", TRANSACTION_AMOUNT.simpleString()).alias("amount"),
+        ("id", string_field(v, "id")),
+        ("status", string_field(v, "status")),
+        ("createdAt", _millis(datetime_field(v, "createdAt"))),
+        ("settledAt", _millis(datetime_field(v, "settledAt"))),
+        ("customerId", string_field(v, "customerId")),
+        ("currency", string_field(v, "currency")),
+        ("amount", decimal_field(v, "amount", TRANSACTION_AMOUNT.simpleString())),
     ]
 
 
-def payment_fields(v: Column) -> list[Column]:
+def payment_fields(v: Column) -> Fields:
     """Lenient payment columns, in the declared record order."""
     return [
-        string_field(v, "paymentId").alias("paymentId"),
-        decimal_field(v, "amount", PAYMENT_AMOUNT.simpleString()).alias("amount"),
-        string_field(v, "customerId").alias("customerId"),
-        string_field(v, "status").alias("status"),
-        _millis(datetime_field(v, "settledAt")).alias("settledAt"),
+        ("paymentId", string_field(v, "paymentId")),
+        ("amount", decimal_field(v, "amount", PAYMENT_AMOUNT.simpleString())),
+        ("customerId", string_field(v, "customerId")),
+        ("status", string_field(v, "status")),
+        ("settledAt", _millis(datetime_field(v, "settledAt"))),
     ]
 
 
@@ -151,14 +176,14 @@ def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> D
     objects give no row. Duplicate keys keep the last value, as JSON readers do.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse(messages, keep, allow_duplicate_keys=True)
+    parsed = _parse(messages, keep)
     return _expand(parsed, keep, transaction_fields(F.col(_VARIANT)))
 
 
 def decode_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Leniently decode payment messages into payment columns (see :func:`decode_transactions`)."""
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse(messages, keep, allow_duplicate_keys=True)
+    parsed = _parse(messages, keep)
     return _expand(parsed, keep, payment_fields(F.col(_VARIANT)))
 
 
@@ -168,8 +193,7 @@ def transaction_reject_reason(v: Column) -> Column:
     ``not_object`` when the value is not a JSON object; ``bad_field`` when one of
     the declared keys has a non-null value that decodes to null.
     """
-    names = ["id", "status", "createdAt", "settledAt", "customerId", "currency", "amount"]
-    lost = [is_present(v, name) & col.isNull() for name, col in zip(names, transaction_fields(v))]
+    lost = [is_present(v, name) & column.isNull() for name, column in transaction_fields(v)]
     any_lost = lost[0]
     for cond in lost[1:]:
         any_lost = any_lost | cond
@@ -179,10 +203,9 @@ def transaction_reject_reason(v: Column) -> Column:
 def transaction_rejects(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages that lenient decoding skips or partly loses, unchanged, with a ``reason``."""
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse(messages, list(dict.fromkeys([*keep, "value"])), allow_duplicate_keys=True)
-    reason = transaction_reject_reason(F.col(_VARIANT))
-    rows = F.when(reason.isNotNull(), F.array(F.struct(reason.alias("reason")))).otherwise(F.array())
-    return parsed.select(*keep, "value", F.inline(rows))
+    cols = list(dict.fromkeys([*keep, "value"]))
+    parsed = _parse(messages, cols)
+    return _flag(parsed, cols, transaction_reject_reason(F.col(_VARIANT)))
 
 
 # --- strict decoding --------------------------------------------------------
@@ -198,17 +221,19 @@ def _strict_amount_ok(v: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def payment_schema_violation(v: Column, v_unique: Column) -> Column:
+def payment_schema_violation(v: Column, value: Column) -> Column:
     """Why a payment message breaks the strict payment schema, or null.
 
-    ``v`` is the value parsed with duplicate keys allowed, ``v_unique`` the same
-    value parsed with them refused.
+    ``v`` is the parsed value (duplicate keys allowed, last one kept) and
+    ``value`` the message text, whose top-level keys are listed as sent so
+    that unknown and repeated keys are seen.
     """
-    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    keys = F.json_object_keys(value)
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in PAYMENT_KEYS]))) > 0
+    repeated = F.size(keys) != F.size(F.array_distinct(keys))
     checks = [
         (~is_object(v), "not_object"),
-        (v_unique.isNull(), "duplicate_key"),
+        (repeated, "duplicate_key"),
         (unknown, "unknown_key"),
     ]
     for name in ("paymentId", "customerId", "status"):
@@ -231,22 +256,22 @@ def settled_incomplete(v: Column) -> Column:
     return F.coalesce(settled & missing, F.lit(False))
 
 
-def strict_payment_fields(v: Column) -> list[Column]:
+def strict_payment_fields(v: Column) -> Fields:
     """Payment columns of a message that passed :func:`payment_schema_violation`."""
     return [
-        string_field(v, "paymentId").alias("paymentId"),
-        F.try_variant_get(v, _path("amount"), PAYMENT_AMOUNT.simpleString()).alias("amount"),
-        string_field(v, "customerId").alias("customerId"),
-        string_field(v, "status").alias("status"),
-        datetime_field(v, "settledAt", STRICT_DATETIME).alias("settledAt"),
+        ("paymentId", string_field(v, "paymentId")),
+        ("amount", F.try_variant_get(v, _path("amount"), PAYMENT_AMOUNT.simpleString())),
+        ("customerId", string_field(v, "customerId")),
+        ("status", string_field(v, "status")),
+        ("settledAt", datetime_field(v, "settledAt", STRICT_DATETIME)),
     ]
 
 
-def _parse_both(messages: DataFrame, keep: list[str]) -> DataFrame:
-    parsed = _parse(messages, list(dict.fromkeys([*keep, "value"])), allow_duplicate_keys=True)
-    spark = messages.sparkSession
-    with session_conf(spark, "spark.sql.variant.allowDuplicateKeys", "false"):
-        return parsed.withColumn("_unique", F.try_parse_json(F.col("value")))
+def strict_violation_reason(v: Column, value: Column, for_volume_job: bool) -> Column:
+    reason = payment_schema_violation(v, value)
+    if for_volume_job:
+        reason = F.coalesce(reason, F.when(settled_incomplete(v), F.lit("settled_incomplete")))
+    return reason
 
 
 def payment_violations(messages: DataFrame, keep: list[str] | None = None,
@@ -258,32 +283,23 @@ def payment_violations(messages: DataFrame, keep: list[str] | None = None,
     """
     keep = ["partition", "offset"] if keep is None else keep
     cols = list(dict.fromkeys([*keep, "value"]))
-    parsed = _parse_both(messages, keep)
-    v, vu = F.col(_VARIANT), F.col("_unique")
-    reason = payment_schema_violation(v, vu)
-    if for_volume_job:
-        reason = F.coalesce(reason, F.when(settled_incomplete(v), F.lit("settled_incomplete")))
-    rows = F.when(reason.isNotNull(), F.array(F.struct(reason.alias("reason")))).otherwise(F.array())
-    return parsed.select(*cols, F.inline(rows))
+    parsed = _parse(messages, cols)
+    return _flag(parsed, cols, strict_violation_reason(F.col(_VARIANT), F.col("value"), for_volume_job))
 
 
 def decode_payments_strict(messages: DataFrame, keep: list[str] | None = None,
                            for_volume_job: bool = False) -> DataFrame:
     """Strictly decode payment messages; the query fails on the first bad message.
 
-    The check sits on the generator input of every row, so it runs whatever
-    columns a consumer reads (a ``count()`` included). The error names the
-    message position and the reason. With ``for_volume_job`` a settled payment
-    without customer, amount or event time fails as well.
+    The error names the message position and the reason. With
+    ``for_volume_job`` a settled payment without customer, amount or event
+    time fails as well.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse_both(messages, keep)
-    v, vu = F.col(_VARIANT), F.col("_unique")
-    reason = payment_schema_violation(v, vu)
-    if for_volume_job:
-        reason = F.coalesce(reason, F.when(settled_incomplete(v), F.lit("settled_incomplete")))
+    parsed = _parse(messages, list(dict.fromkeys([*keep, "value"])))
+    v = F.col(_VARIANT)
+    reason = strict_violation_reason(v, F.col("value"), for_volume_job)
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keep])
     guard = F.when(reason.isNotNull(),
                    F.concat(F.lit("invalid payment message ("), reason, F.lit(") at "), where))
-    fields = strict_payment_fields(v)
-    return _expand(parsed, keep, fields, guard=guard)
+    return _expand(parsed, keep, strict_payment_fields(v), guard=guard)

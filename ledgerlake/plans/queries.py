@@ -213,3 +213,113 @@ def payments_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled payments a zero-delay watermark drops as late, per customer and window."""
     return late_rows_report(decoded_payments(spark, tables_dir))
+
+
+# --- reference SQL ----------------------------------------------------------
+# Independent statements of what the typed-table queries return, written for
+# DuckDB over the same Parquet tables registered as views under their names.
+# Window bounds are computed from epoch microseconds so that they do not depend
+# on the session time zone. The tests compare each query with its statement.
+
+SETTLED_VOLUME_10_MINUTES_SQL = """
+SELECT customerId,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS totalAmount,
+       COUNT(*) AS "count",
+       to_timestamp(w * 600) AS windowStart,
+       to_timestamp((w + 1) * 600) AS windowEnd
+FROM (SELECT customerId, amount, CAST(floor(epoch_us(settledAt) / 600000000) AS BIGINT) AS w
+      FROM payment_log WHERE status = 'Settled' AND settledAt IS NOT NULL) AS kept
+GROUP BY customerId, w
+"""
+
+SETTLED_VOLUME_PER_DAY_SQL = """
+SELECT customerId,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS totalAmount,
+       COUNT(*) AS "count",
+       to_timestamp(d * 86400) AS windowStart,
+       to_timestamp((d + 1) * 86400) AS windowEnd
+FROM (SELECT customerId, amount, CAST(floor(epoch_us(settledAt) / 86400000000) AS BIGINT) AS d
+      FROM payment_log WHERE status = 'Settled' AND settledAt IS NOT NULL) AS kept
+GROUP BY customerId, d
+"""
+
+DAILY_TOTALS_SQL = """
+SELECT make_timestamp(d * 86400000000) AS window_start,
+       make_timestamp((d + 1) * 86400000000) AS window_end,
+       CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS total_amount,
+       COUNT(amount) AS total_count
+FROM (SELECT amount, CAST(floor(epoch_us(createdAt) / 86400000000) AS BIGINT) AS d
+      FROM txn_log WHERE createdAt IS NOT NULL) AS kept
+GROUP BY d
+"""
+
+SETTLED_DAILY_TOTALS_SQL = """
+SELECT make_timestamp(d * 86400000000) AS window_start,
+       make_timestamp((d + 1) * 86400000000) AS window_end,
+       CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS total_amount,
+       COUNT(amount) AS total_count
+FROM (SELECT amount, CAST(floor(epoch_us(createdAt) / 86400000000) AS BIGINT) AS d
+      FROM txn_log WHERE createdAt IS NOT NULL AND status = 'Settled') AS kept
+GROUP BY d
+"""
+
+DAILY_TOTALS_TOKYO_SQL = """
+SELECT day AS window_start,
+       day + INTERVAL 1 DAY AS window_end,
+       CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS total_amount,
+       COUNT(amount) AS total_count
+FROM (SELECT amount, date_trunc('day', timezone('Asia/Tokyo', createdAt)) AS day
+      FROM txn_log WHERE createdAt IS NOT NULL) AS kept
+GROUP BY day
+"""
+
+ALL_TRANSACTIONS_SQL = """
+SELECT id, status, createdAt, settledAt, customerId, currency, amount FROM txn_log
+"""
+
+SETTLED_TRANSACTIONS_SQL = """
+SELECT id, status, createdAt, settledAt, customerId, currency, amount FROM txn_log
+WHERE status = 'Settled'
+"""
+
+ROWS_PER_CUSTOMER_SQL = """
+SELECT customerId, COUNT(*) AS totalCount FROM txn_log GROUP BY customerId
+"""
+
+IDS_PER_CUSTOMER_SQL = """
+SELECT customerId, COUNT(id) AS totalCount FROM txn_log GROUP BY customerId
+"""
+
+TRAILING_WEEK_SQL = """
+SELECT id, customerId, createdAt, ABS(amount) AS abs_amount,
+       COUNT(amount) OVER w AS one_week_total_count,
+       CAST(SUM(ABS(amount)) OVER w AS DECIMAL(38,2)) AS one_week_total_amount
+FROM txn_log
+WHERE status = 'Settled'
+WINDOW w AS (PARTITION BY customerId ORDER BY epoch_us(createdAt)
+             RANGE BETWEEN 604800000000 PRECEDING AND CURRENT ROW)
+"""
+
+LIFECYCLE_ROWS_SQL = """
+SELECT id, 'Pending' AS status, createdAt, CAST(NULL AS TIMESTAMPTZ) AS settledAt,
+       customerId, currency, amount
+FROM txn_log WHERE status = 'Settled'
+UNION ALL
+SELECT id, status, createdAt, settledAt, customerId, currency, amount
+FROM txn_log WHERE status = 'Settled'
+"""
+
+#: Query name -> its reference SQL.
+REFERENCE_SQL = {
+    "payments_volume": SETTLED_VOLUME_10_MINUTES_SQL,
+    "customer_daily_volume": SETTLED_VOLUME_PER_DAY_SQL,
+    "daily_totals": DAILY_TOTALS_SQL,
+    "settled_daily_totals": SETTLED_DAILY_TOTALS_SQL,
+    "daily_totals_in_zone": DAILY_TOTALS_TOKYO_SQL,
+    "transactions_scan": ALL_TRANSACTIONS_SQL,
+    "settled_transactions": SETTLED_TRANSACTIONS_SQL,
+    "customer_row_counts": ROWS_PER_CUSTOMER_SQL,
+    "customer_id_counts": IDS_PER_CUSTOMER_SQL,
+    "trailing_week_totals": TRAILING_WEEK_SQL,
+    "lifecycle_rows": LIFECYCLE_ROWS_SQL,
+}

@@ -45,14 +45,31 @@ def transaction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRANSACTION_LOG)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than cores.
+
+    Message tables are decoded row by row, which is CPU-bound. A table stored
+    as a few large files with one row group each arrives as a handful of
+    splits; a round-robin repartition then lets every core decode. A large
+    table already has more splits than cores and is left as it is, so no
+    shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def payment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured payment messages: partition, offset, record_ts, key, value."""
-    return read_table(spark, tables_dir, PAYMENT_FEED)
+    return spread_for_cpu(read_table(spark, tables_dir, PAYMENT_FEED))
 
 
 def transaction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured transaction messages: partition, offset, record_ts, key, value."""
-    return read_table(spark, tables_dir, TRANSACTION_FEED)
+    return spread_for_cpu(read_table(spark, tables_dir, TRANSACTION_FEED))
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,

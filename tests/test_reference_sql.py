@@ -1,0 +1,20 @@
+"""Each typed-table query equals its reference SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerlake.plans import queries
+from tests.helpers import assert_same, duckdb_rows, spark_rows
+
+SCALES = ["sf0.001", "odd", "sf0.01"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(queries.REFERENCE_SQL))
+def test_query_matches_reference_sql(spark, data_dir, name, scale):
+    tables_dir = f"{data_dir}/{scale}"
+    df = getattr(queries, name)(spark, tables_dir)
+    columns, expected = duckdb_rows(queries.REFERENCE_SQL[name], tables_dir)
+    assert df.columns == columns
+    assert_same(spark_rows(df), expected)
