@@ -303,3 +303,13 @@ def decode_payments_strict(messages: DataFrame, keep: list[str] | None = None,
     guard = F.when(reason.isNotNull(),
                    F.concat(F.lit("invalid payment message ("), reason, F.lit(") at "), where))
     return _expand(parsed, keep, strict_payment_fields(v), guard=guard)
+
+
+def without_payment_violations(messages: DataFrame, for_volume_job: bool = True) -> DataFrame:
+    """The messages that pass strict payment decoding, all columns unchanged."""
+    cols = messages.columns
+    parsed = _parse(messages, cols)
+    projected = parsed.select(*cols, strict_violation_reason(F.col(_VARIANT), F.col("value"),
+                                                             for_volume_job).alias("_reason"))
+    rows = F.when(F.col("_reason").isNull(), F.array(F.struct(F.lit(True).alias("_ok")))).otherwise(F.array())
+    return projected.select(*cols, F.inline(rows)).drop("_ok")
