@@ -111,14 +111,16 @@ def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool = Tr
 Fields = list[tuple[str, Column]]
 
 
-def _expand(parsed: DataFrame, keep: list[str], fields: Fields, guard: Column | None = None) -> DataFrame:
+def _expand(parsed: DataFrame, keep: list[str], fields: Fields, guard: Column | None = None,
+            skip_when: Column | None = None) -> DataFrame:
     """One output row per object message, none for other values.
 
     Field values are computed in a projection first, where code generation
     evaluates the repeated sub-expressions (field lookups, JSON types) once per
     row; the generator then only packs column references. With a ``guard``
     (an error text, null when the row is fine) the query fails on the first
-    row whose guard is set, whatever columns the consumer reads.
+    row whose guard is set, whatever columns the consumer reads. Rows where
+    ``skip_when`` is not null give no output.
     """
     v = F.col(_VARIANT)
     slots = [f"_f{i}" for i in range(len(fields))]
@@ -126,9 +128,11 @@ def _expand(parsed: DataFrame, keep: list[str], fields: Fields, guard: Column |
         *keep, is_object(v).alias("_object"),
         *[column.alias(slot) for (_, column), slot in zip(fields, slots)],
         *([guard.alias("_guard")] if guard is not None else []),
+        *([skip_when.alias("_skip")] if skip_when is not None else []),
     )
     struct = F.struct(*[F.col(slot).alias(name) for (name, _), slot in zip(fields, slots)])
-    rows = F.when(F.col("_object"), F.array(struct)).otherwise(F.array())
+    keep_row = F.col("_object") if skip_when is None else F.col("_object") & F.col("_skip").isNull()
+    rows = F.when(keep_row, F.array(struct)).otherwise(F.array())
     if guard is not None:
         rows = F.when(F.col("_guard").isNull(), rows).otherwise(F.raise_error(F.col("_guard")))
     return projected.select(*keep, F.inline(rows))
@@ -288,28 +292,26 @@ def payment_violations(messages: DataFrame, keep: list[str] | None = None,
 
 
 def decode_payments_strict(messages: DataFrame, keep: list[str] | None = None,
-                           for_volume_job: bool = False) -> DataFrame:
-    """Strictly decode payment messages; the query fails on the first bad message.
+                           for_volume_job: bool = False, on_violation: str = "fail") -> DataFrame:
+    """Strictly decode payment messages.
 
-    The error names the message position and the reason. With
+    With ``on_violation="fail"`` the query fails on the first bad message, and
+    the error names the message position and the reason; with ``"skip"`` bad
+    messages give no row (list them with :func:`payment_violations`). With
     ``for_volume_job`` a settled payment without customer, amount or event
-    time fails as well.
+    time counts as bad as well.
     """
+    if on_violation not in ("fail", "skip"):
+        raise ValueError("on_violation must be 'fail' or 'skip'")
     keep = ["partition", "offset"] if keep is None else keep
     parsed = _parse(messages, list(dict.fromkeys([*keep, "value"])))
     v = F.col(_VARIANT)
     reason = strict_violation_reason(v, F.col("value"), for_volume_job)
+    if on_violation == "skip":
+        fields = strict_payment_fields(v)
+        return _expand(parsed, keep, fields, skip_when=reason)
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keep])
     guard = F.when(reason.isNotNull(),
                    F.concat(F.lit("invalid payment message ("), reason, F.lit(") at "), where))
     return _expand(parsed, keep, strict_payment_fields(v), guard=guard)
 
-
-def without_payment_violations(messages: DataFrame, for_volume_job: bool = True) -> DataFrame:
-    """The messages that pass strict payment decoding, all columns unchanged."""
-    cols = messages.columns
-    parsed = _parse(messages, cols)
-    projected = parsed.select(*cols, strict_violation_reason(F.col(_VARIANT), F.col("value"),
-                                                             for_volume_job).alias("_reason"))
-    rows = F.when(F.col("_reason").isNull(), F.array(F.struct(F.lit(True).alias("_ok")))).otherwise(F.array())
-    return projected.select(*cols, F.inline(rows)).drop("_ok")

@@ -53,8 +53,8 @@ def start_payments_volume(spark: SparkSession, servers: str, checkpoint: str,
         bad = jd.payment_violations(stream, keep=stream.columns)
         queries.append(bad.writeStream.format("parquet").option("path", quarantine)
                        .option("checkpointLocation", f"{checkpoint}/quarantine").start())
-        stream = jd.without_payment_violations(stream)
-    payments = jd.decode_payments_strict(stream, for_volume_job=True)
+    payments = jd.decode_payments_strict(stream, for_volume_job=True,
+                                         on_violation="skip" if quarantine else "fail")
     windows = inc.payment_volume_stream(payments, delay=delay, size=window)
     writer = kafka.write_topic(je.encode_payment_windows(windows), servers, output_topic,
                                f"{checkpoint}/output", tls=tls)

@@ -31,9 +31,9 @@ from ledgerlake.streaming.sinks import FolderSink, run_available, watermark_of
 from ledgerlake.streaming.trailing_state import trailing_totals_stream
 
 #: Slices a table is replayed in; each slice is one restart of the query.
-TABLE_SLICES = 3
+TABLE_SLICES = 2
 #: Slices a captured topic is replayed in, by broker arrival time.
-TOPIC_SLICES = 4
+TOPIC_SLICES = 3
 #: Watermark delay of the typed-table streams: longer than any lateness in the
 #: data, so every row counts and the result equals the batch query.
 GENEROUS_DELAY = "10 days"
@@ -65,7 +65,9 @@ def stream_payments_volume(spark: SparkSession, tables_dir: str, delay: str = GE
     replay = _replay_table(spark, tables.payment_log(spark, tables_dir), base, slices)
     sink = FolderSink(f"{base}/windows")
     query = _run(replay, spark, lambda s: sink.attach(inc.payment_volume_stream(s, delay), f"{base}/checkpoint"))
-    remaining = inc.open_windows(windowed_volume(settled(replay.landed(spark))), "windowEnd", watermark_of(query))
+    watermark = watermark_of(query)
+    tail = inc.since(replay.landed(spark), "settledAt", watermark, "10 minutes")
+    remaining = inc.open_windows(windowed_volume(settled(tail)), "windowEnd", watermark)
     sink.write_batch(remaining, "end-of-input")
     return sink.read(spark, PAYMENT_WINDOW)
 
@@ -103,7 +105,9 @@ def stream_daily_totals(spark: SparkSession, tables_dir: str, delay: str = GENER
     replay = _replay_table(spark, tables.transaction_log(spark, tables_dir), base, slices)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
     query = _run(replay, spark, lambda s: sink.attach(inc.daily_totals_stream(s, delay), f"{base}/checkpoint"))
-    remaining = inc.open_windows(daily_totals(replay.landed(spark)), "window_end", watermark_of(query))
+    watermark = watermark_of(query)
+    tail = inc.since(replay.landed(spark), "createdAt", watermark, "1 day")
+    remaining = inc.open_windows(daily_totals(tail), "window_end", watermark)
     sink.write_batch(remaining, "end-of-input")
     return sink.read(spark, DAILY_TOTAL)
 
@@ -120,8 +124,8 @@ def stream_trailing_week_totals(spark: SparkSession, tables_dir: str, delay: str
                  lambda s: sink.attach(trailing_totals_stream(settled(s), delay), f"{base}/checkpoint"))
     emitted = sink.read(spark)
     watermark = watermark_of(query)
-    kept = settled(replay.landed(spark)).where(F.col("createdAt").isNotNull())
-    waiting = trailing_week_totals(kept)
+    kept = inc.since(settled(replay.landed(spark)), "createdAt", watermark, "7 days")
+    waiting = trailing_week_totals(kept.where(F.col("createdAt").isNotNull()))
     if watermark is not None:
         waiting = waiting.where(F.col("createdAt") >= F.lit(watermark))
     sink.write_batch(waiting, "end-of-input")
@@ -154,7 +158,7 @@ def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int
     output = FolderSink(f"{base}/output")
 
     def valid_payments(stream):
-        return jd.decode_payments_strict(jd.without_payment_violations(stream), for_volume_job=True)
+        return jd.decode_payments_strict(stream, for_volume_job=True, on_violation="skip")
 
     query = None
     for index in range(replay.slices):

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.timecols import utc_wall_clock
+from ledgerlake.functions.timecols import duration_micros, utc_wall_clock
 from ledgerlake.operators.aggregates import customer_id_counts, customer_row_counts, daily_totals, windowed_volume
 from ledgerlake.operators.relational import settled, settled_advancing_time
 
@@ -64,3 +64,14 @@ def open_windows(result: DataFrame, end_col: str, watermark: dt.datetime | None)
     instant = F.timestamp_micros(F.lit((watermark - epoch) // dt.timedelta(microseconds=1)))
     bound = utc_wall_clock(instant) if dict(result.dtypes)[end_col] == "timestamp_ntz" else instant
     return result.where(F.col(end_col) > bound)
+
+
+def since(rows: DataFrame, time_col: str, watermark: dt.datetime | None, reach: str) -> DataFrame:
+    """Rows that can still belong to a window or frame open at ``watermark``:
+    those with ``time_col`` no more than ``reach`` before it. The predicate is
+    a plain comparison, so it reaches the Parquet scan of the landed input."""
+    if watermark is None:
+        return rows
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    bound = (watermark - epoch) // dt.timedelta(microseconds=1) - duration_micros(reach)
+    return rows.where(F.col(time_col) >= F.timestamp_micros(F.lit(bound)))

@@ -1,27 +1,32 @@
-"""Trailing seven-day totals on a stream, with per-customer state.
+"""Trailing seven-day totals on a stream, with grouped per-customer state.
 
 Spark has no range-frame window on streams, so this is a stateful operator
-(``applyInPandasWithState``, Arrow batches) keyed by customer:
-
-* new rows wait in the state until the watermark passes their time, so rows
-  with equal times are emitted together and see the same frame;
-* emitted rows are kept as per-time totals (count of amounts, cents) for seven
-  days behind the watermark, which is all a later frame can reach; older
-  totals are dropped;
-* an event-time timeout wakes the key when its earliest waiting row becomes
-  ready, or when its history has fully expired, so state is removed.
-
-Amounts travel as integer cents, so sums are exact.
+(``applyInPandasWithState``, Arrow batches). Customers are hashed into a fixed
+number of state groups; each call handles all customers of a group at once
+with vectorised pandas, so the number of Python calls per batch is bounded by
+the group count, not by the number of customers.
+
+Per group the state holds:
+
+* rows waiting for the watermark to pass their time, so rows with equal times
+  are emitted together and see the same frame;
+* per-customer, per-time totals (count of amounts, cents) of emitted rows for
+  seven days behind the watermark, which is all a later frame can reach; older
+  totals are dropped.
+
+An event-time timeout wakes the group when its earliest waiting row becomes
+ready, or when its history has fully expired, so the state is removed. Amounts
+travel as integer cents, so sums are exact.
 """
 
 from __future__ import annotations
 
-import json
+import io
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,84 +38,99 @@ from ledgerlake.schemas import TRANSACTION_AMOUNT
 
 _OUTPUT = ("id string, customerId string, _t bigint, _cents bigint, "
            "one_week_total_count bigint, _total_cents bigint")
-_STATE = "payload string"
+_STATE = "pending binary, history binary"
+_KEY = ["_kn", "_kv"]
+_PENDING_COLUMNS = ["id", "customerId", "_kn", "_kv", "_t", "_cents"]
+_HISTORY_COLUMNS = ["_kn", "_kv", "_t", "_n", "_c"]
+
+
+def _to_bytes(frame: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(frame, preserve_index=False)
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue()
+
 
+def _from_bytes(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(io.BytesIO(data)).read_all().to_pandas()
 
-def _frame_totals(points_t: np.ndarray, points_n: np.ndarray, points_c: np.ndarray,
-                  at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count and cents of points with time in ``[t - width, t]`` for each ``t`` in ``at``."""
-    order = np.argsort(points_t, kind="stable")
-    ts, ns, cs = points_t[order], points_n[order], points_c[order]
-    cum_n = np.concatenate([[0], np.cumsum(ns)])
-    cum_c = np.concatenate([[0], np.cumsum(cs)])
-    upper = np.searchsorted(ts, at, side="right")
-    lower = np.searchsorted(ts, at - width, side="left")
-    return cum_n[upper] - cum_n[lower], cum_c[upper] - cum_c[lower]
+
+def frame_totals(history: pd.DataFrame, ready: pd.DataFrame, width_us: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Frame totals of ``ready`` rows over ``history`` plus the ready rows themselves.
+
+    Returns the ready rows with ``one_week_total_count`` and ``_total_cents``,
+    and the merged per-customer, per-time history.
+    """
+    points = pd.concat([
+        history[_HISTORY_COLUMNS],
+        ready.assign(_n=ready["_cents"].notna().astype("int64"),
+                     _c=ready["_cents"].fillna(0).astype("int64"))[_HISTORY_COLUMNS],
+    ], ignore_index=True)
+    points = points.groupby(_KEY + ["_t"], as_index=False, sort=False)[["_n", "_c"]].sum()
+    points = points.sort_values("_t", kind="stable")
+    points["_cn"] = points.groupby(_KEY, sort=False)["_n"].cumsum()
+    points["_cc"] = points.groupby(_KEY, sort=False)["_c"].cumsum()
+    cumulative = points[_KEY + ["_t", "_cn", "_cc"]]
+
+    rows = ready.sort_values("_t", kind="stable").reset_index(drop=True)
+    upto = pd.merge_asof(rows[["_t"] + _KEY], cumulative, on="_t", by=_KEY, direction="backward")
+    before = pd.merge_asof(
+        rows[_KEY].assign(_t=rows["_t"] - (width_us + 1)), cumulative, on="_t", by=_KEY, direction="backward")
+    rows["one_week_total_count"] = (upto["_cn"].fillna(0) - before["_cn"].fillna(0)).astype("int64").values
+    rows["_total_cents"] = (upto["_cc"].fillna(0) - before["_cc"].fillna(0)).astype("int64").values
+    return rows, points[_HISTORY_COLUMNS]
 
 
 def make_step(width_us: int):
-    """The per-customer state function for a frame of ``width_us`` microseconds.
+    """The state function of one customer group, for a frame of ``width_us`` microseconds.
 
     The function and its helpers are shipped to the Python workers by value,
-    so executors need numpy and pandas but not this package.
+    so executors need pandas and pyarrow but not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            saved = json.loads(state.get[0])
-            pending, history = saved["pending"], saved["history"]
+            pending = _from_bytes(state.get[0])
+            history = _from_bytes(state.get[1])
         else:
-            pending, history = [], []
-        for pdf in batches:
-            cents = pdf["_cents"].astype("object").where(pdf["_cents"].notna(), None)
-            pending.extend([i, int(t), None if c is None else int(c)]
-                           for i, t, c in zip(pdf["id"], pdf["_t"], cents))
+            pending = pd.DataFrame({c: pd.Series(dtype="object") for c in _PENDING_COLUMNS})
+            history = pd.DataFrame({c: pd.Series(dtype="int64") for c in _HISTORY_COLUMNS})
+        arrived = [pdf[_PENDING_COLUMNS] for pdf in batches]
+        if arrived:
+            pending = pd.concat([pending, *arrived], ignore_index=True)
+        pending["_t"] = pending["_t"].astype("int64")
+        pending["_cents"] = pending["_cents"].astype("Int64")
+        pending["_kn"] = pending["_kn"].astype("bool")
+        history = history.astype({"_kn": "bool", "_t": "int64", "_n": "int64", "_c": "int64"})
+
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        ready = [p for p in pending if p[1] < watermark_us]
-        pending = [p for p in pending if p[1] >= watermark_us]
-        if ready:
-            ready_t = np.array([p[1] for p in ready], dtype=np.int64)
-            ready_n = np.array([0 if p[2] is None else 1 for p in ready], dtype=np.int64)
-            ready_c = np.array([p[2] or 0 for p in ready], dtype=np.int64)
-            hist = np.array(history, dtype=np.int64).reshape(-1, 3)
-            counts, cents = _frame_totals(
-                np.concatenate([hist[:, 0], ready_t]), np.concatenate([hist[:, 1], ready_n]),
-                np.concatenate([hist[:, 2], ready_c]), ready_t, width_us)
-            yield pd.DataFrame({
-                "id": [p[0] for p in ready],
-                "customerId": [key[0]] * len(ready),
-                "_t": ready_t,
-                "_cents": pd.array([p[2] for p in ready], dtype="Int64"),
-                "one_week_total_count": counts,
-                "_total_cents": cents,
-            })
-            merged: dict[int, list[int]] = {t: [n, c] for t, n, c in history}
-            for t, n, c in zip(ready_t.tolist(), ready_n.tolist(), ready_c.tolist()):
-                slot = merged.setdefault(t, [0, 0])
-                slot[0] += n
-                slot[1] += c
-            history = [[t, n, c] for t, (n, c) in sorted(merged.items())]
-        history = [h for h in history if h[0] >= watermark_us - width_us]
-        if not pending and not history:
+        is_ready = pending["_t"] < watermark_us
+        ready, pending = pending[is_ready], pending[~is_ready].reset_index(drop=True)
+        if len(ready):
+            rows, history = frame_totals(history, ready, width_us)
+            yield rows[["id", "customerId", "_t", "_cents", "one_week_total_count", "_total_cents"]]
+        history = history[history["_t"] >= watermark_us - width_us].reset_index(drop=True)
+        if pending.empty and history.empty:
             state.remove()
             return
-        state.update((json.dumps({"pending": pending, "history": history}),))
-        watermark_ms = watermark_us // 1000
-        if pending:
-            wake = min(p[1] for p in pending) // 1000
+        state.update((_to_bytes(pending), _to_bytes(history)))
+        if not pending.empty:
+            wake = int(pending["_t"].min()) // 1000
         else:
-            wake = (max(h[0] for h in history) + width_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(wake, watermark_ms + 1))
+            wake = (int(history["_t"].max()) + width_us) // 1000 + 1
+        state.setTimeoutTimestamp(max(wake, watermark_us // 1000 + 1))
 
     return step
 
 
 def trailing_totals_stream(settled_rows: DataFrame, delay: str, frame: str = "7 days",
-                           time_col: str = "createdAt") -> DataFrame:
+                           time_col: str = "createdAt", state_groups: int = 256) -> DataFrame:
     """Trailing-frame totals per settled row, emitted in append mode once the
     watermark passes the row's time. Rows without a time are dropped.
 
+    ``state_groups`` is the number of customer groups state is kept in.
     Output: id, customerId, createdAt, abs_amount, one_week_total_count,
     one_week_total_amount.
     """
@@ -118,9 +138,12 @@ def trailing_totals_stream(settled_rows: DataFrame, delay: str, frame: str = "7
     prepared = (settled_rows.where(F.col(time_col).isNotNull())
                 .withWatermark(time_col, delay)
                 .select("id", "customerId", F.col(time_col),
+                        F.col("customerId").isNull().alias("_kn"),
+                        F.coalesce(F.col("customerId"), F.lit("")).alias("_kv"),
                         F.unix_micros(F.col(time_col)).alias("_t"),
-                        to_cents(F.abs(F.col("amount"))).alias("_cents")))
-    result = prepared.groupBy("customerId").applyInPandasWithState(
+                        to_cents(F.abs(F.col("amount"))).alias("_cents"),
+                        F.pmod(F.xxhash64("customerId"), F.lit(state_groups)).alias("_group")))
+    result = prepared.groupBy("_group").applyInPandasWithState(
         make_step(width), _OUTPUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return result.select(
         "id", "customerId",
