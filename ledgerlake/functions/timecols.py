@@ -35,9 +35,15 @@ def duration_micros(duration: str | int) -> int:
     return int(match.group(1)) * _UNITS[match.group(2).lower()]
 
 
+def floor_div(value: Column, size: int) -> Column:
+    """``floor(value / size)`` for integers, exact: the dividend is first made a
+    multiple of ``size`` (``pmod`` is never negative), so the division has no remainder."""
+    return ((value - F.pmod(value, F.lit(size))) / F.lit(size)).cast("bigint")
+
+
 def bucket_of(ts: Column, size_us: int) -> Column:
     """Index of the half-open window ``[k*size, (k+1)*size)`` holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(size_us)).cast("bigint")
+    return floor_div(F.unix_micros(ts), size_us)
 
 
 def bucket_start(bucket: Column, size_us: int) -> Column:

@@ -21,9 +21,11 @@ merged timeline. The running sum is split in two:
   one row per non-empty ``(customer, bucket)``.
 
 Only one shuffle moves whole rows (by ``(customer, bucket)``); the bucket
-totals are pre-aggregated before their own, much smaller, shuffles. Rows with
-equal times get equal results (range-frame peers), and amounts are summed as
-exact integer cents.
+totals are pre-aggregated before their own, much smaller, shuffles; they
+read only the key, time and amount columns of the input a second time, so an
+input that is expensive to produce (decoded messages) should be materialised
+first (:func:`ledgerlake.session.materialize`). Rows with equal times get equal
+results (range-frame peers), and amounts are summed as exact integer cents.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import from_cents, to_cents
-from ledgerlake.functions.timecols import duration_micros
+from ledgerlake.functions.timecols import duration_micros, floor_div
 
 #: Time value used for rows without a time; such rows frame only each other.
 _NO_TIME = -(2 ** 63)
@@ -63,7 +65,7 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
     cents = F.coalesce(to_cents(F.abs(F.col(amount))), F.lit(0).cast("bigint"))
 
     def bucket_of(time):
-        return F.when(time == F.lit(_NO_TIME), F.lit(_NO_TIME)).otherwise(F.floor(time / F.lit(size))).cast("bigint")
+        return F.when(time == F.lit(_NO_TIME), F.lit(_NO_TIME)).otherwise(floor_div(time, size))
 
     keyed = rows.select(
         *[F.col(c) for c in columns],

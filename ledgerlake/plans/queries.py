@@ -20,7 +20,7 @@ from ledgerlake.operators.lifecycle import expand_lifecycle
 from ledgerlake.operators.relational import scan_transactions, settled
 from ledgerlake.operators.trailing import trailing_week_totals as trailing_week
 from ledgerlake.schemas import TRANSACTION_COLUMNS
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import fresh_dir, materialize
 from ledgerlake.sources import files, tables
 
 TRANSACTIONS_VIEW = "transactions"
@@ -139,8 +139,9 @@ def customer_id_counts_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_week_totals_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trailing seven-day totals per settled transaction message."""
-    return trailing_week(settled(decoded_transactions(spark, tables_dir)))
+    """Trailing seven-day totals per settled transaction message. The decoded
+    settled messages are materialised once, since the operator reads them twice."""
+    return trailing_week(materialize(settled(decoded_transactions(spark, tables_dir))))
 
 
 def transaction_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a job should run with. Adaptive execution re-plans joins and
 #: coalesces small shuffle partitions at run time; skew-join splitting protects
@@ -56,9 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     only appropriate for local runs and tests.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="ledgerlake-")
@@ -66,6 +68,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where an expensive input (decoded messages) feeds several branches of
+    a plan: it is computed once, and its lineage is cut, so a lost executor
+    re-reads the checkpoint instead of recomputing from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
