@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import sum_amount
-from ledgerlake.functions.timecols import bucket_of, bucket_start, duration_micros
+from ledgerlake.functions.money import sum_abs_amount, sum_amount
+from ledgerlake.functions.timecols import bucket_of, bucket_start, duration_micros, utc_wall_clock
 
 
 def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str = "record_ts",
@@ -50,21 +50,22 @@ def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str
 
 
 def late_rows(messages: DataFrame, event_time: str = "settledAt", arrival: str = "record_ts",
-              window: str = "10 minutes", delay: str = "0 seconds", bucket: str = "1 minute") -> DataFrame:
-    """Settled messages whose window had closed when they arrived.
+              window: str = "10 minutes", delay: str = "0 seconds", bucket: str = "1 minute",
+              status: str | None = "Settled") -> DataFrame:
+    """Messages with ``status`` (any status when None) whose window had closed
+    when they arrived.
 
-    ``messages`` are decoded payments with ``partition``, ``offset`` and the
-    arrival column. Every message with an event time advances the watermark,
-    whatever its status. Adds ``windowStart``, ``windowEnd`` and ``watermark``.
+    ``messages`` are decoded rows with ``partition``, ``offset`` and the arrival
+    column. Every message with an event time advances the watermark, whatever
+    its status. Adds ``windowStart``, ``windowEnd`` and ``watermark``.
     """
     size = duration_micros(window)
     marked = watermark_before_arrival(messages, event_time, arrival, delay, bucket)
     w = bucket_of(F.col(event_time), size)
     with_window = marked.select("*", bucket_start(w, size).alias("windowStart"),
                                 bucket_start(w + 1, size).alias("windowEnd"))
-    return with_window.where((F.col("status") == F.lit("Settled"))
-                             & F.col(event_time).isNotNull()
-                             & (F.col("windowEnd") <= F.col("watermark")))
+    kept = with_window.where(F.col(event_time).isNotNull() & (F.col("windowEnd") <= F.col("watermark")))
+    return kept if status is None else kept.where(F.col("status") == F.lit(status))
 
 
 def late_rows_report(messages: DataFrame, **kwargs) -> DataFrame:
@@ -77,3 +78,18 @@ def late_rows_report(messages: DataFrame, **kwargs) -> DataFrame:
         F.min("record_ts").alias("firstLateArrival"),
         F.max("record_ts").alias("lastLateArrival"),
     )
+
+
+def late_transactions_report(transactions: DataFrame, **kwargs) -> DataFrame:
+    """Transactions of every status dropped by a zero-delay watermark on
+    ``createdAt`` from the daily totals, per UTC day: how many, their absolute
+    total and count of amounts, and the arrival span of the dropped messages."""
+    late = late_rows(transactions, event_time="createdAt", window="1 day", status=None, **kwargs)
+    return late.groupBy(utc_wall_clock(F.col("windowStart")).alias("window_start"),
+                        utc_wall_clock(F.col("windowEnd")).alias("window_end")).agg(
+        F.count(F.lit(1)).alias("lateRows"),
+        sum_abs_amount(F.col("amount")).alias("late_amount"),
+        F.count(F.col("amount")).alias("late_count"),
+        F.min("record_ts").alias("firstLateArrival"),
+        F.max("record_ts").alias("lastLateArrival"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import json_decode as jd
 from ledgerlake.functions import json_encode as je
 from ledgerlake.operators import aggregates as agg
-from ledgerlake.operators.lateness import late_rows_report
+from ledgerlake.operators.lateness import late_rows_report, late_transactions_report
 from ledgerlake.operators.lifecycle import expand_lifecycle
 from ledgerlake.operators.relational import scan_transactions, settled
 from ledgerlake.operators.trailing import trailing_week_totals as trailing_week
@@ -211,6 +211,14 @@ def payments_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return je.encode_payment_windows(agg.windowed_volume(settled(payments)))
 
 
+def late_transaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction messages a zero-delay watermark on ``createdAt`` drops from the
+    daily totals, per UTC day, replaying the topic in arrival order."""
+    decoded = jd.decode_transactions(tables.transaction_feed(spark, tables_dir),
+                                     keep=["partition", "offset", "record_ts"])
+    return late_transactions_report(decoded)
+
+
 def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled payments a zero-delay watermark drops as late, per customer and window."""
     return late_rows_report(decoded_payments(spark, tables_dir))

@@ -160,13 +160,12 @@ def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int
     def valid_payments(stream):
         return jd.decode_payments_strict(stream, for_volume_job=True, on_violation="skip")
 
-    query = None
-    for index in range(replay.slices):
-        replay.land(index)
-        stream = replay.stream(spark)
-        run_available(quarantine.attach(jd.payment_violations(stream, keep=source.columns), f"{base}/quarantine-checkpoint"))
-        windows = inc.payment_volume_stream(valid_payments(stream), delay="0 seconds")
-        query = run_available(output.attach(je.encode_payment_windows(windows), f"{base}/checkpoint"))
+    query = _run(replay, spark, lambda s: output.attach(
+        je.encode_payment_windows(inc.payment_volume_stream(valid_payments(s), delay="0 seconds")),
+        f"{base}/checkpoint"))
+    # The quarantine query is stateless; it catches up with every landed slice in one run.
+    run_available(quarantine.attach(jd.payment_violations(replay.stream(spark), keep=source.columns),
+                                    f"{base}/quarantine-checkpoint"))
     landed = valid_payments(replay.landed(spark))
     remaining = inc.open_windows(windowed_volume(settled(landed)), "windowEnd", watermark_of(query))
     output.write_batch(je.encode_payment_windows(remaining), "end-of-input")
