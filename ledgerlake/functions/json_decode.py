@@ -45,9 +45,17 @@ PAYMENT_KEYS = ["paymentId", "amount", "customerId", "status", "settledAt"]
 TRANSACTION_KEYS = ["id", "customerId", "amount", "currency", "status", "createdAt", "settledAt"]
 
 _VARIANT = "_variant"
+_TEXT = "_text"
 
 
-# --- variant field access -------------------------------------------------
+# --- extraction --------------------------------------------------------------
+#
+# Stage one parses each message once and extracts, per declared field, its
+# JSON type, its text and (for amounts) its exact number, each computed once
+# as a column. Stage two derives values and checks from those columns with
+# cheap comparisons. Keeping the stages apart matters: inside ``AND`` and
+# ``CASE`` branches Spark cannot share repeated sub-expressions, so deriving
+# straight from the variant would repeat the lookups for every check.
 
 def _path(name: str) -> str:
     return f"$.{name}"
@@ -60,28 +68,78 @@ def json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, _path(name), "variant"))
 
 
-def is_present(v: Column, name: str) -> Column:
-    """The key is there and its value is not JSON null."""
-    t = json_type(v, name)
-    return t.isNotNull() & (t != "VOID")
+def is_object(v: Column, text: Column) -> Column:
+    """The message parsed and is a JSON object: valid JSON whose first character
+    after JSON white space is ``{``."""
+    return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
+def _type_col(name: str) -> str:
+    return f"_t_{name}"
+
+
+def _text_col(name: str) -> str:
+    return f"_s_{name}"
+
+
+def _number_col(name: str, target: str) -> str:
+    return f"_d_{name}_" + "".join(ch if ch.isalnum() else "_" for ch in target)
+
+
+def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool = True) -> DataFrame:
+    """Project the message columns to keep, the text and its parsed variant."""
+    spark = messages.sparkSession
+    flag = "true" if allow_duplicate_keys else "false"
+    with session_conf(spark, "spark.sql.variant.allowDuplicateKeys", flag):
+        return messages.select(*keep, F.col("value").alias(_TEXT), F.try_parse_json(F.col("value")).alias(_VARIANT))
+
+
+def _extract(messages: DataFrame, keep: list[str], fields: list[str],
+             numbers: dict[str, list[str]], with_keys: bool = False) -> DataFrame:
+    """Stage one: kept columns, ``_object``, and per field its type and text
+    (and exact numbers for the fields in ``numbers``, one per target type).
+    With ``with_keys`` the top-level keys are listed as sent, duplicates kept."""
+    parsed = _parse(messages, keep)
+    v, text = F.col(_VARIANT), F.col(_TEXT)
+    columns = [*[F.col(k) for k in keep], is_object(v, text).alias("_object")]
+    if with_keys:
+        columns.append(F.json_object_keys(text).alias("_keys"))
+    for name in fields:
+        columns.append(json_type(v, name).alias(_type_col(name)))
+        columns.append(F.try_variant_get(v, _path(name), "string").alias(_text_col(name)))
+    for name, targets in numbers.items():
+        for target in targets:
+            columns.append(F.try_variant_get(v, _path(name), target).alias(_number_col(name, target)))
+    return parsed.select(*columns)
+
 
+# --- stage two: values and checks from extracted columns -------------------
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _is_string(name: str) -> Column:
+    return F.col(_type_col(name)) == F.lit("STRING")
+
+
+def _is_number(name: str) -> Column:
+    return F.col(_type_col(name)).rlike(_NUMBER_TYPES)
+
+
+def is_present(name: str) -> Column:
+    """The key is there and its value is not JSON null."""
+    t = F.col(_type_col(name))
+    return t.isNotNull() & (t != F.lit("VOID"))
 
 
-def string_field(v: Column, name: str) -> Column:
+def string_field(name: str) -> Column:
     """The field if it is a JSON string, exactly as sent; otherwise null."""
-    return F.when(json_type(v, name) == "STRING", F.variant_get(v, _path(name), "string"))
+    return F.when(_is_string(name), F.col(_text_col(name)))
 
 
-def decimal_field(v: Column, name: str, target: str) -> Column:
+def decimal_field(name: str, target: str) -> Column:
     """A JSON number, or a string holding a plain decimal, rounded half up to the
     scale of ``target``; null when it does not fit ``target`` or is anything else."""
-    t = json_type(v, name)
-    text = F.variant_get(v, _path(name), "string")
-    return (F.when(t.rlike(_NUMBER_TYPES), F.try_variant_get(v, _path(name), target))
-            .when((t == "STRING") & text.rlike(PLAIN_DECIMAL), text.try_cast(target)))
+    text = F.col(_text_col(name))
+    return (F.when(_is_number(name), F.col(_number_col(name, target)))
+            .when(_is_string(name) & text.rlike(PLAIN_DECIMAL), text.try_cast(target)))
 
 
 def datetime_text_to_instant(text: Column, pattern: str = LENIENT_DATETIME) -> Column:
@@ -91,41 +149,37 @@ def datetime_text_to_instant(text: Column, pattern: str = LENIENT_DATETIME) -> C
     return F.when(text.rlike(pattern), zoned.try_cast("timestamp"))
 
 
-def datetime_field(v: Column, name: str, pattern: str = LENIENT_DATETIME) -> Column:
-    text = F.when(json_type(v, name) == "STRING", F.variant_get(v, _path(name), "string"))
-    return datetime_text_to_instant(text, pattern)
+def datetime_field(name: str, pattern: str = LENIENT_DATETIME) -> Column:
+    return datetime_text_to_instant(string_field(name), pattern)
 
 
 def _millis(ts: Column) -> Column:
     return F.date_trunc("millisecond", ts)
 
 
-def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool = True) -> DataFrame:
-    """Project the message columns to keep plus the parsed variant of ``value``."""
-    spark = messages.sparkSession
-    flag = "true" if allow_duplicate_keys else "false"
-    with session_conf(spark, "spark.sql.variant.allowDuplicateKeys", flag):
-        return messages.select(*keep, F.try_parse_json(F.col("value")).alias(_VARIANT))
+def first_reason(checks: list[tuple[Column, str]]) -> Column:
+    """The code of the first check that holds, or null."""
+    reason = None
+    for cond, code in checks:
+        reason = F.when(cond, F.lit(code)) if reason is None else reason.when(cond, F.lit(code))
+    return reason
 
 
 Fields = list[tuple[str, Column]]
 
 
-def _expand(parsed: DataFrame, keep: list[str], fields: Fields, guard: Column | None = None,
+def _expand(extracted: DataFrame, keep: list[str], fields: Fields, guard: Column | None = None,
             skip_when: Column | None = None) -> DataFrame:
     """One output row per object message, none for other values.
 
-    Field values are computed in a projection first, where code generation
-    evaluates the repeated sub-expressions (field lookups, JSON types) once per
-    row; the generator then only packs column references. With a ``guard``
-    (an error text, null when the row is fine) the query fails on the first
-    row whose guard is set, whatever columns the consumer reads. Rows where
-    ``skip_when`` is not null give no output.
+    With a ``guard`` (an error text, null when the row is fine) the query fails
+    on the first row whose guard is set, whatever columns the consumer reads;
+    rows where ``skip_when`` is not null give no output. The generator also
+    stops the optimizer from copying the decoding into filters pushed below it.
     """
-    v = F.col(_VARIANT)
     slots = [f"_f{i}" for i in range(len(fields))]
-    projected = parsed.select(
-        *keep, is_object(v).alias("_object"),
+    projected = extracted.select(
+        *keep, "_object",
         *[column.alias(slot) for (_, column), slot in zip(fields, slots)],
         *([guard.alias("_guard")] if guard is not None else []),
         *([skip_when.alias("_skip")] if skip_when is not None else []),
@@ -138,9 +192,9 @@ def _expand(parsed: DataFrame, keep: list[str], fields: Fields, guard: Column |
     return projected.select(*keep, F.inline(rows))
 
 
-def _flag(parsed: DataFrame, keep: list[str], reason: Column) -> DataFrame:
+def _flag(extracted: DataFrame, keep: list[str], reason: Column) -> DataFrame:
     """The kept columns of rows whose ``reason`` is set, with the reason."""
-    projected = parsed.select(*keep, reason.alias("_reason"))
+    projected = extracted.select(*keep, reason.alias("_reason"))
     rows = F.when(F.col("_reason").isNotNull(),
                   F.array(F.struct(F.col("_reason").alias("reason")))).otherwise(F.array())
     return projected.select(*keep, F.inline(rows))
@@ -148,27 +202,31 @@ def _flag(parsed: DataFrame, keep: list[str], reason: Column) -> DataFrame:
 
 # --- lenient decoding -------------------------------------------------------
 
-def transaction_fields(v: Column) -> Fields:
+_TRANSACTION_NUMBERS = {"amount": [TRANSACTION_AMOUNT.simpleString()]}
+_PAYMENT_NUMBERS = {"amount": [PAYMENT_AMOUNT.simpleString()]}
+
+
+def transaction_fields() -> Fields:
     """Lenient transaction columns, in the declared table order."""
     return [
-        ("id", string_field(v, "id")),
-        ("status", string_field(v, "status")),
-        ("createdAt", _millis(datetime_field(v, "createdAt"))),
-        ("settledAt", _millis(datetime_field(v, "settledAt"))),
-        ("customerId", string_field(v, "customerId")),
-        ("currency", string_field(v, "currency")),
-        ("amount", decimal_field(v, "amount", TRANSACTION_AMOUNT.simpleString())),
+        ("id", string_field("id")),
+        ("status", string_field("status")),
+        ("createdAt", _millis(datetime_field("createdAt"))),
+        ("settledAt", _millis(datetime_field("settledAt"))),
+        ("customerId", string_field("customerId")),
+        ("currency", string_field("currency")),
+        ("amount", decimal_field("amount", TRANSACTION_AMOUNT.simpleString())),
     ]
 
 
-def payment_fields(v: Column) -> Fields:
+def payment_fields() -> Fields:
     """Lenient payment columns, in the declared record order."""
     return [
-        ("paymentId", string_field(v, "paymentId")),
-        ("amount", decimal_field(v, "amount", PAYMENT_AMOUNT.simpleString())),
-        ("customerId", string_field(v, "customerId")),
-        ("status", string_field(v, "status")),
-        ("settledAt", _millis(datetime_field(v, "settledAt"))),
+        ("paymentId", string_field("paymentId")),
+        ("amount", decimal_field("amount", PAYMENT_AMOUNT.simpleString())),
+        ("customerId", string_field("customerId")),
+        ("status", string_field("status")),
+        ("settledAt", _millis(datetime_field("settledAt"))),
     ]
 
 
@@ -180,104 +238,103 @@ def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> D
     objects give no row. Duplicate keys keep the last value, as JSON readers do.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse(messages, keep)
-    return _expand(parsed, keep, transaction_fields(F.col(_VARIANT)))
+    extracted = _extract(messages, keep, TRANSACTION_KEYS, _TRANSACTION_NUMBERS)
+    return _expand(extracted, keep, transaction_fields())
 
 
 def decode_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Leniently decode payment messages into payment columns (see :func:`decode_transactions`)."""
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse(messages, keep)
-    return _expand(parsed, keep, payment_fields(F.col(_VARIANT)))
+    extracted = _extract(messages, keep, PAYMENT_KEYS, _PAYMENT_NUMBERS)
+    return _expand(extracted, keep, payment_fields())
 
 
-def transaction_reject_reason(v: Column) -> Column:
+def transaction_reject_reason() -> Column:
     """Why lenient decoding skips or partly loses a transaction message, or null.
 
     ``not_object`` when the value is not a JSON object; ``bad_field`` when one of
     the declared keys has a non-null value that decodes to null.
     """
-    lost = [is_present(v, name) & column.isNull() for name, column in transaction_fields(v)]
-    any_lost = lost[0]
-    for cond in lost[1:]:
-        any_lost = any_lost | cond
-    return F.when(~is_object(v), F.lit("not_object")).when(any_lost, F.lit("bad_field"))
+    checks = [(~F.col("_object"), "not_object")]
+    checks += [(is_present(name) & column.isNull(), "bad_field") for name, column in transaction_fields()]
+    return first_reason(checks)
 
 
 def transaction_rejects(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages that lenient decoding skips or partly loses, unchanged, with a ``reason``."""
     keep = ["partition", "offset"] if keep is None else keep
     cols = list(dict.fromkeys([*keep, "value"]))
-    parsed = _parse(messages, cols)
-    return _flag(parsed, cols, transaction_reject_reason(F.col(_VARIANT)))
+    extracted = _extract(messages, cols, TRANSACTION_KEYS, _TRANSACTION_NUMBERS)
+    return _flag(extracted, cols, transaction_reject_reason())
 
 
 # --- strict decoding --------------------------------------------------------
 
-def _strict_amount_ok(v: Column) -> Column:
-    t = json_type(v, "amount")
-    text = F.variant_get(v, _path("amount"), "string")
-    exact = F.try_variant_get(v, _path("amount"), "decimal(38,18)")
+_EXACT = "decimal(38,18)"
+_STRICT_NUMBERS = {"amount": [PAYMENT_AMOUNT.simpleString(), _EXACT]}
+
+
+def _strict_amount_ok() -> Column:
+    exact = F.col(_number_col("amount", _EXACT))
     number_ok = exact.isNotNull() & (exact == F.round(exact, 2)) & (F.abs(exact) < F.lit(10 ** 16))
-    return (F.when(t.isNull() | (t == "VOID"), F.lit(True))
-            .when(t.rlike(_NUMBER_TYPES), number_ok)
-            .when(t == "STRING", text.rlike(STRICT_DECIMAL))
+    text = F.col(_text_col("amount"))
+    return (F.when(~is_present("amount"), F.lit(True))
+            .when(_is_number("amount"), number_ok)
+            .when(_is_string("amount"), text.rlike(STRICT_DECIMAL))
             .otherwise(F.lit(False)))
 
 
-def payment_schema_violation(v: Column, value: Column) -> Column:
+def payment_schema_violation() -> Column:
     """Why a payment message breaks the strict payment schema, or null.
 
-    ``v`` is the parsed value (duplicate keys allowed, last one kept) and
-    ``value`` the message text, whose top-level keys are listed as sent so
-    that unknown and repeated keys are seen.
+    Unknown and repeated keys are seen in the top-level keys as sent.
     """
-    keys = F.json_object_keys(value)
+    keys = F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in PAYMENT_KEYS]))) > 0
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     checks = [
-        (~is_object(v), "not_object"),
+        (~F.col("_object"), "not_object"),
         (repeated, "duplicate_key"),
         (unknown, "unknown_key"),
     ]
     for name in ("paymentId", "customerId", "status"):
-        checks.append((is_present(v, name) & (json_type(v, name) != "STRING"), f"bad_{name}"))
-    checks.append((~_strict_amount_ok(v), "bad_amount"))
-    settled_text = F.when(json_type(v, "settledAt") == "STRING", F.variant_get(v, _path("settledAt"), "string"))
-    checks.append((is_present(v, "settledAt")
-                   & datetime_text_to_instant(settled_text, STRICT_DATETIME).isNull(), "bad_settledAt"))
-    reason = None
-    for cond, code in checks:
-        reason = F.when(cond, F.lit(code)) if reason is None else reason.when(cond, F.lit(code))
-    return reason
+        checks.append((is_present(name) & ~_is_string(name), f"bad_{name}"))
+    checks.append((~_strict_amount_ok(), "bad_amount"))
+    checks.append((is_present("settledAt") & datetime_field("settledAt", STRICT_DATETIME).isNull(),
+                   "bad_settledAt"))
+    return first_reason(checks)
 
 
-def settled_incomplete(v: Column) -> Column:
+def settled_incomplete() -> Column:
     """A settled payment that lacks a customer, an amount or an event time, which
     the volume job cannot place in a window."""
-    settled = string_field(v, "status") == "Settled"
-    missing = ~is_present(v, "customerId") | ~is_present(v, "amount") | ~is_present(v, "settledAt")
+    settled = string_field("status") == F.lit("Settled")
+    missing = ~is_present("customerId") | ~is_present("amount") | ~is_present("settledAt")
     return F.coalesce(settled & missing, F.lit(False))
 
 
-def strict_payment_fields(v: Column) -> Fields:
+def strict_payment_fields() -> Fields:
     """Payment columns of a message that passed :func:`payment_schema_violation`."""
     return [
-        ("paymentId", string_field(v, "paymentId")),
-        ("amount", F.try_variant_get(v, _path("amount"), PAYMENT_AMOUNT.simpleString())),
-        ("customerId", string_field(v, "customerId")),
-        ("status", string_field(v, "status")),
-        ("settledAt", datetime_field(v, "settledAt", STRICT_DATETIME)),
+        ("paymentId", string_field("paymentId")),
+        ("amount", decimal_field("amount", PAYMENT_AMOUNT.simpleString())),
+        ("customerId", string_field("customerId")),
+        ("status", string_field("status")),
+        ("settledAt", datetime_field("settledAt", STRICT_DATETIME)),
     ]
 
 
-def strict_violation_reason(v: Column, value: Column, for_volume_job: bool) -> Column:
-    reason = payment_schema_violation(v, value)
+def strict_violation_reason(for_volume_job: bool) -> Column:
+    reason = payment_schema_violation()
     if for_volume_job:
-        reason = F.coalesce(reason, F.when(settled_incomplete(v), F.lit("settled_incomplete")))
+        reason = F.coalesce(reason, F.when(settled_incomplete(), F.lit("settled_incomplete")))
     return reason
 
 
+def _extract_strict(messages: DataFrame, keep: list[str]) -> DataFrame:
+    return _extract(messages, keep, PAYMENT_KEYS, _STRICT_NUMBERS, with_keys=True)
+
+
 def payment_violations(messages: DataFrame, keep: list[str] | None = None,
                        for_volume_job: bool = True) -> DataFrame:
     """Every message that breaks strict payment decoding, unchanged, with a ``reason``.
@@ -287,8 +344,7 @@ def payment_violations(messages: DataFrame, keep: list[str] | None = None,
     """
     keep = ["partition", "offset"] if keep is None else keep
     cols = list(dict.fromkeys([*keep, "value"]))
-    parsed = _parse(messages, cols)
-    return _flag(parsed, cols, strict_violation_reason(F.col(_VARIANT), F.col("value"), for_volume_job))
+    return _flag(_extract_strict(messages, cols), cols, strict_violation_reason(for_volume_job))
 
 
 def decode_payments_strict(messages: DataFrame, keep: list[str] | None = None,
@@ -304,14 +360,11 @@ def decode_payments_strict(messages: DataFrame, keep: list[str] | None = None,
     if on_violation not in ("fail", "skip"):
         raise ValueError("on_violation must be 'fail' or 'skip'")
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = _parse(messages, list(dict.fromkeys([*keep, "value"])))
-    v = F.col(_VARIANT)
-    reason = strict_violation_reason(v, F.col("value"), for_volume_job)
+    extracted = _extract_strict(messages, keep)
+    reason = strict_violation_reason(for_volume_job)
     if on_violation == "skip":
-        fields = strict_payment_fields(v)
-        return _expand(parsed, keep, fields, skip_when=reason)
+        return _expand(extracted, keep, strict_payment_fields(), skip_when=reason)
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keep])
     guard = F.when(reason.isNotNull(),
                    F.concat(F.lit("invalid payment message ("), reason, F.lit(") at "), where))
-    return _expand(parsed, keep, strict_payment_fields(v), guard=guard)
-
+    return _expand(extracted, keep, strict_payment_fields(), guard=guard)
