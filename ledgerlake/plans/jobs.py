@@ -27,10 +27,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions import json_decode as jd
-from ledgerlake.functions import json_encode as je
+from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow
 from ledgerlake.sources import kafka
 from ledgerlake.sources.files import FILE_TABLE_OPTIONS
-from ledgerlake.streaming import incremental as inc
 
 PAYMENTS_TOPIC = "payments"
 PAYMENT_VOLUME_TOPIC = "payments-volume"
@@ -53,11 +52,9 @@ def start_payments_volume(spark: SparkSession, servers: str, checkpoint: str,
         bad = jd.payment_violations(stream, keep=stream.columns)
         queries.append(bad.writeStream.format("parquet").option("path", quarantine)
                        .option("checkpointLocation", f"{checkpoint}/quarantine").start())
-    payments = jd.decode_payments_strict(stream, for_volume_job=True,
-                                         on_violation="skip" if quarantine else "fail")
-    windows = inc.payment_volume_stream(payments, delay=delay, size=window)
-    writer = kafka.write_topic(je.encode_payment_windows(windows), servers, output_topic,
-                               f"{checkpoint}/output", tls=tls)
+    records = payment_volume_workflow(stream, window=window, delay=delay,
+                                      on_violation="skip" if quarantine else "fail")
+    writer = kafka.write_topic(records, servers, output_topic, f"{checkpoint}/output", tls=tls)
     queries.append(writer.start())
     return queries
 
@@ -69,7 +66,7 @@ def start_daily_totals(spark: SparkSession, servers: str, checkpoint: str, table
     stream = kafka.read_topic(spark, servers, input_topic, starting_offsets="earliest",
                               group_id=TRANSACTIONS_GROUP, tls=tls,
                               max_offsets_per_trigger=max_offsets_per_trigger)
-    totals = inc.daily_totals_stream(jd.decode_transactions(stream), delay=delay)
+    totals = daily_totals_workflow(stream, delay=delay)
     return (totals.writeStream.format("json").options(**FILE_TABLE_OPTIONS)
             .option("path", table_path).option("checkpointLocation", checkpoint)
             .outputMode("append").start())

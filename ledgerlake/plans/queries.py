@@ -19,7 +19,7 @@ from ledgerlake.operators.lateness import late_rows_report, late_transactions_re
 from ledgerlake.operators.lifecycle import expand_lifecycle
 from ledgerlake.operators.relational import scan_transactions, settled
 from ledgerlake.operators.trailing import trailing_week_totals as trailing_week
-from ledgerlake.schemas import TRANSACTION_COLUMNS
+from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow, transactions_table
 from ledgerlake.session import fresh_dir, materialize
 from ledgerlake.sources import files, tables
 
@@ -118,9 +118,8 @@ def decoded_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transaction_decode_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions topic as a typed, watermarked table registered for SQL
     as ``transactions``."""
-    decoded = decoded_transactions(spark, tables_dir).withWatermark("createdAt", "0 seconds")
-    decoded.createOrReplaceTempView(TRANSACTIONS_VIEW)
-    return spark.table(TRANSACTIONS_VIEW).select("partition", "offset", *TRANSACTION_COLUMNS)
+    transactions_table(tables.transaction_feed(spark, tables_dir), name=TRANSACTIONS_VIEW)
+    return spark.table(TRANSACTIONS_VIEW)
 
 
 def settled_transactions_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def transaction_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily-totals job over the whole topic: decode leniently, total per UTC
     day, append to a JSON-lines file table; returns the table read back."""
-    totals = agg.daily_totals(decoded_transactions(spark, tables_dir))
+    totals = daily_totals_workflow(tables.transaction_feed(spark, tables_dir))
     path = fresh_dir(spark, "transactions-daily")
     files.append_json_table(totals, path)
     return files.read_json_table(spark, path)
@@ -207,8 +206,7 @@ def payments_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payment-volume job over the whole topic: strict decoding (any bad
     message fails the job), settled volume per customer and 10-minute window,
     encoded as output messages (key equals value)."""
-    payments = jd.decode_payments_strict(tables.payment_feed(spark, tables_dir), for_volume_job=True)
-    return je.encode_payment_windows(agg.windowed_volume(settled(payments)))
+    return payment_volume_workflow(tables.payment_feed(spark, tables_dir))
 
 
 def late_transaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ledgerlake.functions import json_encode as je
 from ledgerlake.operators.aggregates import daily_totals, windowed_volume
 from ledgerlake.operators.relational import settled
 from ledgerlake.operators.trailing import trailing_week_totals
+from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow
 from ledgerlake.schemas import DAILY_TOTAL, PAYMENT_WINDOW
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import tables
@@ -157,12 +158,11 @@ def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int
     quarantine = FolderSink(f"{base}/quarantine")
     output = FolderSink(f"{base}/output")
 
-    def valid_payments(stream):
-        return jd.decode_payments_strict(stream, for_volume_job=True, on_violation="skip")
+    def valid_payments(messages):
+        return jd.decode_payments_strict(messages, for_volume_job=True, on_violation="skip")
 
     query = _run(replay, spark, lambda s: output.attach(
-        je.encode_payment_windows(inc.payment_volume_stream(valid_payments(s), delay="0 seconds")),
-        f"{base}/checkpoint"))
+        payment_volume_workflow(s, on_violation="skip"), f"{base}/checkpoint"))
     # The quarantine query is stateless; it catches up with every landed slice in one run.
     run_available(quarantine.attach(jd.payment_violations(replay.stream(spark), keep=source.columns),
                                     f"{base}/quarantine-checkpoint"))
@@ -179,8 +179,7 @@ def daily_totals_stream_job(spark: SparkSession, tables_dir: str, slices: int =
     base = fresh_dir(spark, "daily-totals-job")
     replay = _replay_topic(spark, tables.read_table(spark, tables_dir, tables.TRANSACTION_FEED), base, slices)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
-    query = _run(replay, spark, lambda s: sink.attach(
-        inc.daily_totals_stream(jd.decode_transactions(s), "0 seconds"), f"{base}/checkpoint"))
+    query = _run(replay, spark, lambda s: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint"))
     remaining = inc.open_windows(daily_totals(jd.decode_transactions(replay.landed(spark))),
                                  "window_end", watermark_of(query))
     sink.write_batch(remaining, "end-of-input")

@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 #: Settings a job should run with. Adaptive execution re-plans joins and
 #: coalesces small shuffle partitions at run time; skew-join splitting protects
 #: the joins keyed by customer, where one customer may hold a large share.
+#: Streaming state lives in RocksDB (off the JVM heap, checkpointed as
+#: changelogs), so large windowed and trailing-frame state does not press on
+#: executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

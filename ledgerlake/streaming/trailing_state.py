@@ -97,9 +97,9 @@ def make_step(width_us: int):
         else:
             pending = pd.DataFrame({c: pd.Series(dtype="object") for c in _PENDING_COLUMNS})
             history = pd.DataFrame({c: pd.Series(dtype="int64") for c in _HISTORY_COLUMNS})
-        arrived = [pdf[_PENDING_COLUMNS] for pdf in batches]
-        if arrived:
-            pending = pd.concat([pending, *arrived], ignore_index=True)
+        parts = [frame for frame in (pending, *(pdf[_PENDING_COLUMNS] for pdf in batches)) if len(frame)]
+        if parts:
+            pending = pd.concat(parts, ignore_index=True)
         pending["_t"] = pending["_t"].astype("int64")
         pending["_cents"] = pending["_cents"].astype("Int64")
         pending["_kn"] = pending["_kn"].astype("bool")
