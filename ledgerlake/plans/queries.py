@@ -222,7 +222,7 @@ def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows_report(decoded_payments(spark, tables_dir))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected results in SQL ----------------------------------------------------------
 # Independent statements of what the typed-table queries return, written for
 # DuckDB over the same Parquet tables registered as views under their names.
 # Window bounds are computed from epoch microseconds so that they do not depend
@@ -316,8 +316,8 @@ SELECT id, status, createdAt, settledAt, customerId, currency, amount
 FROM txn_log WHERE status = 'Settled'
 """
 
-#: Query name -> its reference SQL.
-REFERENCE_SQL = {
+#: Query name -> the SQL stating its result.
+EXPECTED_SQL = {
     "payments_volume": SETTLED_VOLUME_10_MINUTES_SQL,
     "customer_daily_volume": SETTLED_VOLUME_PER_DAY_SQL,
     "daily_totals": DAILY_TOTALS_SQL,

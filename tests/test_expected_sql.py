@@ -1,4 +1,4 @@
-"""Each typed-table query equals its reference SQL run by DuckDB."""
+"""Each typed-table query equals the SQL statement of its result, run by DuckDB."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ SCALES = ["sf0.001", "odd", "sf0.01"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(queries.REFERENCE_SQL))
-def test_query_matches_reference_sql(spark, data_dir, name, scale):
+@pytest.mark.parametrize("name", sorted(queries.EXPECTED_SQL))
+def test_query_matches_expected_sql(spark, data_dir, name, scale):
     tables_dir = f"{data_dir}/{scale}"
     df = getattr(queries, name)(spark, tables_dir)
-    columns, expected = duckdb_rows(queries.REFERENCE_SQL[name], tables_dir)
+    columns, expected = duckdb_rows(queries.EXPECTED_SQL[name], tables_dir)
     assert df.columns == columns
     assert_same(spark_rows(df), expected)

@@ -13,7 +13,7 @@ from tests.helpers import spark_rows
 AS_OF = "2026-12-01T00:00:00Z"
 
 
-def test_generator_contract(spark):
+def test_generator_properties(spark):
     df = generate_transactions(spark, 2000, seed=7, as_of=AS_OF)
     rows = df.collect()
     assert len(rows) == 4000
