@@ -23,7 +23,7 @@ from ledgerlake.operators.relational import settled
 from ledgerlake.operators.trailing import trailing_week_totals
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow
 from ledgerlake.schemas import DAILY_TOTAL, PAYMENT_WINDOW
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import fresh_dir, session_conf
 from ledgerlake.sources import tables
 from ledgerlake.sources.files import FILE_TABLE_OPTIONS
 from ledgerlake.sources.replay import Replay, arrival_order, stored_order
@@ -49,11 +49,19 @@ def _replay_topic(spark: SparkSession, source: DataFrame, base: str, slices: int
 
 
 def _run(replay: Replay, spark: SparkSession, start) -> object:
-    """Land each slice and run ``start(stream)`` (a writer) until it has caught up."""
+    """Land each slice and run ``start(stream)`` (a writer) until it has caught up.
+
+    Replays run without Spark's extra no-data micro-batches: a window closed by
+    the last watermark move of one slice is emitted with the next slice, and the
+    end-of-input flush covers the windows still open after the last slice, so
+    nothing is lost or repeated. The setting is captured when a query starts,
+    so continuously running jobs keep the default.
+    """
     query = None
     for index in range(replay.slices):
         replay.land(index)
-        query = run_available(start(replay.stream(spark)))
+        with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            query = run_available(start(replay.stream(spark)))
     return query
 
 
