@@ -54,13 +54,16 @@ def _run(replay: Replay, spark: SparkSession, start) -> object:
     Replays run without Spark's extra no-data micro-batches: a window closed by
     the last watermark move of one slice is emitted with the next slice, and the
     end-of-input flush covers the windows still open after the last slice, so
-    nothing is lost or repeated. The setting is captured when a query starts,
-    so continuously running jobs keep the default.
+    nothing is lost or repeated. Their state is kept in as many partitions as
+    the cluster has cores. Both settings are captured when a query first
+    starts, so continuously running jobs keep their own.
     """
+    cores = str(spark.sparkContext.defaultParallelism)
     query = None
     for index in range(replay.slices):
         replay.land(index)
-        with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false",
+                          ("spark.sql.shuffle.partitions", cores)):
             query = run_available(start(replay.stream(spark)))
     return query
 
@@ -172,8 +175,9 @@ def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int
     query = _run(replay, spark, lambda s: output.attach(
         payment_volume_workflow(s, on_violation="skip"), f"{base}/checkpoint"))
     # The quarantine query is stateless; it catches up with every landed slice in one run.
-    run_available(quarantine.attach(jd.payment_violations(replay.stream(spark), keep=source.columns),
-                                    f"{base}/quarantine-checkpoint"))
+    with session_conf(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        run_available(quarantine.attach(jd.payment_violations(replay.stream(spark), keep=source.columns),
+                                        f"{base}/quarantine-checkpoint"))
     landed = valid_payments(replay.landed(spark))
     remaining = inc.open_windows(windowed_volume(settled(landed)), "windowEnd", watermark_of(query))
     output.write_batch(je.encode_payment_windows(remaining), "end-of-input")

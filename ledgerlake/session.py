@@ -91,18 +91,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 @contextlib.contextmanager
-def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set a SQL setting while a DataFrame is being built, then restore it.
+def session_conf(spark: SparkSession, key: str, value: str, *more: tuple[str, str]) -> Iterator[None]:
+    """Set SQL settings while a DataFrame is built or a query started, then restore them.
 
-    Settings that Spark captures when it analyses an expression (time zone,
-    duplicate-key handling of ``try_parse_json``) stay with the plan afterwards.
+    Settings that Spark captures when it analyses an expression (duplicate-key
+    handling of ``try_parse_json``) or when a streaming query starts (shuffle
+    partitions, no-data batches) stay with that plan or query afterwards.
     """
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    settings = [(key, value), *more]
+    previous = [(k, spark.conf.get(k, None)) for k, _ in settings]
+    for k, v in settings:
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for k, old in previous:
+            if old is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, old)
