@@ -14,9 +14,12 @@ Two policies exist:
 * **strict** -- a value must be an object with only the declared keys, each
   once, every field of its declared JSON type. :func:`payment_violations`
   lists the messages that break this, and :func:`decode_payments_strict`
-  fails the query on the first one.
+  fails the query on the first one (or skips it).
 
-All decoded columns come out of one ``inline(array(struct(...)))`` generator.
+Decoding runs in two projections: the first extracts, per declared field, its
+JSON type, its text and its exact number once per row; the second derives
+values and checks from those columns with cheap comparisons. All decoded
+columns then come out of one ``inline(array(struct(...)))`` generator.
 Besides dropping non-objects without a separate filter, the generator stops
 the optimizer from copying the parse into filters pushed below it, so each
 message is parsed once however the result is filtered.
