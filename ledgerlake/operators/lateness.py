@@ -9,7 +9,7 @@ is the finest a streaming engine could advance the watermark; a micro-batch
 engine advances it less often and so drops a subset of these rows.
 
 The running maximum of event time over the arrival order is computed as a
-distributed prefix maximum: per arrival bucket (one minute by default) a
+distributed prefix maximum: per arrival bucket (ten seconds by default) a
 maximum, a prefix over the bucket maxima (one row per bucket of the time span,
 independent of data volume), and a running maximum inside each bucket. No
 task ever holds more than one bucket of arrivals.
@@ -25,7 +25,7 @@ from ledgerlake.functions.timecols import bucket_of, bucket_start, duration_micr
 
 
 def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str = "record_ts",
-                             delay: str = "0 seconds", bucket: str = "1 minute") -> DataFrame:
+                             delay: str = "0 seconds", bucket: str = "10 seconds") -> DataFrame:
     """Add ``watermark``: the largest ``event_time`` among messages that arrived
     strictly before each message, minus ``delay`` (null before any event time)."""
     size = duration_micros(bucket)
@@ -50,7 +50,7 @@ def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str
 
 
 def late_rows(messages: DataFrame, event_time: str = "settledAt", arrival: str = "record_ts",
-              window: str = "10 minutes", delay: str = "0 seconds", bucket: str = "1 minute",
+              window: str = "10 minutes", delay: str = "0 seconds", bucket: str = "10 seconds",
               status: str | None = "Settled") -> DataFrame:
     """Messages with ``status`` (any status when None) whose window had closed
     when they arrived.

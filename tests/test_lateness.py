@@ -41,7 +41,7 @@ def test_late_rows_equal_arrival_replay(spark, data_dir, scale):
     assert_same(normalise(late_rows_report(decoded).collect()), expected)
 
 
-@pytest.mark.parametrize("bucket", ["1 second", "1 hour"])
+@pytest.mark.parametrize("bucket", ["1 second", "1 minute", "1 hour"])
 def test_late_rows_do_not_depend_on_bucket(spark, data_dir, bucket):
     decoded = queries.decoded_payments(spark, f"{data_dir}/sf0.001")
     assert_same(normalise(late_rows_report(decoded, bucket=bucket).collect()),
