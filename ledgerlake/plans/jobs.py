@@ -14,8 +14,9 @@
 
 Both resume from their checkpoint after a stop. Run from the command line::
 
-    spark-submit -m ledgerlake.plans.jobs payments-volume --servers host:9093 \\
-        --checkpoint s3://bucket/checkpoints/payments-volume
+    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.0 \\
+        --py-files ledgerlake.zip ledgerlake/plans/jobs.py payments-volume \\
+        --servers host:9093 --checkpoint s3://bucket/checkpoints/payments-volume
 """
 
 from __future__ import annotations

@@ -18,3 +18,14 @@ def test_query_matches_expected_sql(spark, data_dir, name, scale):
     columns, expected = duckdb_rows(queries.EXPECTED_SQL[name], tables_dir)
     assert df.columns == columns
     assert_same(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/London", "Asia/Kolkata"])
+def test_daily_totals_in_other_zones(spark, data_dir, zone):
+    # America/New_York falls back on 2026-11-01, inside the tables' time span.
+    tables_dir = f"{data_dir}/sf0.001"
+    df = queries.daily_totals_in_zone(spark, tables_dir, zone=zone)
+    sql = queries.DAILY_TOTALS_TOKYO_SQL.replace("Asia/Tokyo", zone)
+    columns, expected = duckdb_rows(sql, tables_dir)
+    assert df.columns == columns
+    assert_same(spark_rows(df), expected)
