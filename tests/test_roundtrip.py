@@ -55,3 +55,61 @@ def test_json_table_reader_uses_declared_schema(spark, data_dir, tmp_path):
     back = files.read_json_table(spark, str(tmp_path / "t"))
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in totals.schema]
     assert_same(spark_rows(back), spark_rows(totals))
+
+
+def test_daily_totals_file_lines_are_exact(spark, data_dir):
+    tables_dir = f"{data_dir}/odd"
+    expected = set()
+    for r in queries.daily_totals(spark, tables_dir).collect():
+        amount = "null" if r.total_amount is None else f"{r.total_amount:.2f}"
+        expected.add(f'{{"window_start":"{r.window_start:%Y-%m-%d %H:%M:%S}",'
+                     f'"window_end":"{r.window_end:%Y-%m-%d %H:%M:%S}",'
+                     f'"total_amount":{amount},"total_count":{r.total_count}}}')
+    assert {r.value for r in queries.daily_totals_file_lines(spark, tables_dir).collect()} == expected
+
+
+def test_transaction_messages_are_exact(spark, data_dir):
+    import json
+    tables_dir = f"{data_dir}/odd"
+
+    def instant(ts):
+        if ts is None:
+            return None
+        text = f"{ts:%Y-%m-%dT%H:%M:%S}"
+        if ts.microsecond:
+            text += f".{ts.microsecond // 1000:03d}" if ts.microsecond % 1000 == 0 else f".{ts.microsecond:06d}"
+        return text + "Z"
+
+    expected = []
+    for r in tables.transaction_log(spark, tables_dir).collect():
+        parts = [json.dumps(r.id, ensure_ascii=False), json.dumps(r.customerId, ensure_ascii=False),
+                 "null" if r.amount is None else f"{r.amount:.2f}", json.dumps(r.currency, ensure_ascii=False),
+                 json.dumps(r.status, ensure_ascii=False), json.dumps(instant(r.createdAt)),
+                 json.dumps(instant(r.settledAt))]
+        keys = ["id", "customerId", "amount", "currency", "status", "createdAt", "settledAt"]
+        expected.append((r.customerId, "{" + ",".join(f'"{k}":{v}' for k, v in zip(keys, parts)) + "}"))
+    actual = [(r.key, r.value) for r in queries.transaction_encode(spark, tables_dir).collect()]
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
+def test_payment_messages_are_exact(spark, data_dir):
+    import json
+    tables_dir = f"{data_dir}/odd"
+
+    def instant(ts):
+        if ts is None:
+            return None
+        text = f"{ts:%Y-%m-%dT%H:%M:%S}"
+        if ts.microsecond:
+            text += f".{ts.microsecond // 1000:03d}" if ts.microsecond % 1000 == 0 else f".{ts.microsecond:06d}"
+        return text + "Z"
+
+    expected = []
+    for r in tables.payment_log(spark, tables_dir).collect():
+        parts = [json.dumps(r.paymentId, ensure_ascii=False), "null" if r.amount is None else f"{r.amount:.2f}",
+                 json.dumps(r.customerId, ensure_ascii=False), json.dumps(r.status, ensure_ascii=False),
+                 json.dumps(instant(r.settledAt))]
+        keys = ["paymentId", "amount", "customerId", "status", "settledAt"]
+        expected.append("{" + ",".join(f'"{k}":{v}' for k, v in zip(keys, parts)) + "}")
+    actual = [r.value for r in queries.payment_encode(spark, tables_dir).collect()]
+    assert sorted(actual) == sorted(expected)
