@@ -9,7 +9,9 @@ how a continuously running job meets new data.
 
 Slices are cut by value ranges of the order column between its minimum and
 maximum, found with one small aggregate; each slice is written by a
-distributed job and nothing passes through the driver.
+distributed job and nothing passes through the driver. When the order is a
+timestamp column (broker arrival time), a slice is a plain range predicate on
+that column, which reaches the Parquet scan and skips row groups outside it.
 """
 
 from __future__ import annotations
@@ -19,20 +21,27 @@ from pyspark.sql import functions as F
 
 
 class Replay:
-    """Land ``source`` in ``landing`` in ``slices`` ordered slices."""
+    """Land ``source`` in ``landing`` in ``slices`` ordered slices.
 
-    def __init__(self, source: DataFrame, landing: str, order: Column, slices: int = 1):
+    ``order`` is the name of a timestamp column or any column expression.
+    """
+
+    def __init__(self, source: DataFrame, landing: str, order: str | Column, slices: int = 1):
         if slices < 1:
             raise ValueError("slices must be at least 1")
         self.landing = landing
         self.slices = slices
         self.schema = source.schema
         self._columns = source.columns
-        ordered = source.withColumn("_order", order.cast("double"))
+        self._time_column = order if isinstance(order, str) and dict(source.dtypes).get(order) == "timestamp" else None
+        order_col = F.col(order) if isinstance(order, str) else order
+        value = F.unix_micros(order_col) if self._time_column else order_col
+        ordered = source.withColumn("_order", value.cast("double"))
         low, high = ordered.agg(F.min("_order"), F.max("_order")).first()
         self._low = low if low is not None else 0.0
         width = ((high if high is not None else 0.0) - self._low) / slices
         self._width = width if width > 0 else 1.0
+        self._source = source
         self._ordered = ordered
 
     def slice_of(self) -> Column:
@@ -40,10 +49,25 @@ class Replay:
         # Rows without an order value go with the first slice; the maximum with the last.
         return F.coalesce(F.least(index, F.lit(self.slices - 1)), F.lit(0))
 
+    def _time_slice(self, index: int) -> Column:
+        """Slice ``index`` as a range on the timestamp column, with literal bounds."""
+        column = F.col(self._time_column)
+
+        def bound(k: int) -> Column:
+            return F.timestamp_micros(F.lit(int(self._low + k * self._width)))
+
+        lower = F.lit(True) if index == 0 else column >= bound(index)
+        upper = F.lit(True) if index == self.slices - 1 else column < bound(index + 1)
+        inside = lower & upper
+        return (inside | column.isNull()) if index == 0 else inside
+
     def land(self, index: int) -> None:
         """Write slice ``index`` (0-based) into the landing folder."""
-        rows = self._ordered.where(self.slice_of() == F.lit(index))
-        rows.sortWithinPartitions("_order").select(*self._columns).write.mode("append").parquet(self.landing)
+        if self._time_column:
+            rows = self._source.where(self._time_slice(index)).sortWithinPartitions(self._time_column)
+        else:
+            rows = self._ordered.where(self.slice_of() == F.lit(index)).sortWithinPartitions("_order")
+        rows.select(*self._columns).write.mode("append").parquet(self.landing)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The landing folder as a streaming DataFrame."""
@@ -59,6 +83,6 @@ def stored_order() -> Column:
     return F.monotonically_increasing_id()
 
 
-def arrival_order(arrival: str = "record_ts") -> Column:
-    """Broker arrival time in microseconds."""
-    return F.unix_micros(F.col(arrival))
+def arrival_order(arrival: str = "record_ts") -> str:
+    """Broker arrival time: the timestamp column messages are replayed by."""
+    return arrival

@@ -21,10 +21,13 @@ def test_replay_lands_every_row_once_in_order(spark, data_dir, tmp_path):
         seen = landed.count()
     assert_same(spark_rows(replay.landed(spark)), spark_rows(feed))
     # Slices follow arrival: every row of slice k arrived no later than any row of slice k+1.
-    sliced = feed.withColumn("_order", arrival_order().cast("double")).withColumn("_slice", replay.slice_of())
-    bounds = sliced.groupBy("_slice").agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi"))
-    rows = sorted(bounds.collect())
-    assert all(a.hi <= b.lo for a, b in zip(rows, rows[1:]))
+    spans = []
+    for index in range(replay.slices):
+        part = feed.where(replay._time_slice(index)).agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi"))
+        spans.append(part.first())
+    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+    plan = feed.where(replay._time_slice(1))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(record_ts" in plan
 
 
 def test_replay_of_a_table_in_stored_order(spark, data_dir, tmp_path):
