@@ -101,19 +101,31 @@ def _extract(messages: DataFrame, keep: list[str], fields: list[str],
              numbers: dict[str, list[str]], with_keys: bool = False) -> DataFrame:
     """Stage one: kept columns, ``_object``, and per field its type and text
     (and exact numbers for the fields in ``numbers``, one per target type).
-    With ``with_keys`` the top-level keys are listed as sent, duplicates kept."""
+    With ``with_keys`` the top-level keys are listed as sent, duplicates kept.
+
+    The object is navigated once: it is cast to a struct of per-field
+    sub-variants, and every accessor then reads a small sub-variant.
+    """
     parsed = _parse(messages, keep)
     v, text = F.col(_VARIANT), F.col(_TEXT)
-    columns = [*[F.col(k) for k in keep], is_object(v, text).alias("_object")]
+    members = "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
+    columns = [*[F.col(k) for k in keep], is_object(v, text).alias("_object"),
+               F.try_variant_get(v, "$", members).alias("_members")]
     if with_keys:
         columns.append(F.json_object_keys(text).alias("_keys"))
+    split = parsed.select(*columns)
+    out = [*[F.col(k) for k in keep], F.col("_object")]
+    if with_keys:
+        out.append(F.col("_keys"))
     for name in fields:
-        columns.append(json_type(v, name).alias(_type_col(name)))
-        columns.append(F.try_variant_get(v, _path(name), "string").alias(_text_col(name)))
+        member = F.col("_members").getField(name)
+        out.append(F.schema_of_variant(member).alias(_type_col(name)))
+        out.append(F.try_variant_get(member, "$", "string").alias(_text_col(name)))
     for name, targets in numbers.items():
+        member = F.col("_members").getField(name)
         for target in targets:
-            columns.append(F.try_variant_get(v, _path(name), target).alias(_number_col(name, target)))
-    return parsed.select(*columns)
+            out.append(F.try_variant_get(member, "$", target).alias(_number_col(name, target)))
+    return split.select(*out)
 
 
 # --- stage two: values and checks from extracted columns -------------------
