@@ -10,9 +10,9 @@ engine advances it less often and so drops a subset of these rows.
 
 The running maximum of event time over the arrival order is computed as a
 distributed prefix maximum: per arrival bucket (ten seconds by default) a
-maximum, a prefix over the bucket maxima (one row per bucket of the time span,
-independent of data volume), and a running maximum inside each bucket. No
-task ever holds more than one bucket of arrivals.
+maximum, a prefix over the bucket maxima (per hour, then per bucket within
+the hour; independent of data volume), and a running maximum inside each
+bucket. No task ever holds more than one bucket of arrivals.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import sum_abs_amount, sum_amount
-from ledgerlake.functions.timecols import bucket_of, bucket_start, duration_micros, utc_wall_clock
+from ledgerlake.functions.timecols import bucket_of, bucket_start, duration_micros, floor_div, utc_wall_clock
+
+_HOUR = 3_600_000_000
 
 
 def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str = "record_ts",
@@ -32,11 +34,18 @@ def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str
     delay_us = duration_micros(delay)
     arrived = messages.withColumn("_a", bucket_of(F.col(arrival), size))
     per_bucket = arrived.groupBy("_a").agg(F.max(F.unix_micros(F.col(event_time))).alias("_m"))
-    # One row per arrival bucket of the replayed span: a small, bounded table.
-    before_bucket = per_bucket.select(
-        F.col("_a").alias("_pa"),
-        F.max("_m").over(Window.orderBy("_a").rowsBetween(Window.unboundedPreceding, -1)).alias("_pm"),
-    )
+    # Prefix maximum over earlier buckets, in two levels: across hours (one row
+    # per hour of arrival span, a tiny global window) and across the buckets of
+    # the same hour (a window partitioned by hour).
+    per_bucket = per_bucket.withColumn("_h", floor_div(F.col("_a"), max(_HOUR // size, 1)))
+    hour_max = per_bucket.groupBy("_h").agg(F.max("_m").alias("_hm"))
+    before_hour = hour_max.select(
+        F.col("_h").alias("_ph"),
+        F.max("_hm").over(Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)).alias("_phm"))
+    within_hour = Window.partitionBy("_h").orderBy("_a").rowsBetween(Window.unboundedPreceding, -1)
+    before_bucket = (per_bucket.select("_a", "_h", F.max("_m").over(within_hour).alias("_wm"))
+                     .join(before_hour, F.col("_h") == F.col("_ph"), "left")
+                     .select(F.col("_a").alias("_pa"), F.greatest("_wm", "_phm").alias("_pm")))
     order = [F.col(arrival), F.col("partition"), F.col("offset")]
     in_bucket = Window.partitionBy("_a").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     running = arrived.withColumn("_im", F.max(F.unix_micros(F.col(event_time))).over(in_bucket))
