@@ -56,8 +56,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) cannot tell; leave the input as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
