@@ -14,7 +14,8 @@ Modules:
   lifecycle expansion, the synthetic generator and the late-row report.
 * :mod:`ledgerlake.sources` -- table readers, Kafka options, topic replay, file tables.
 * :mod:`ledgerlake.streaming` -- the incremental versions of the aggregates.
-* :mod:`ledgerlake.plans` -- end-to-end jobs and the named queries.
+* :mod:`ledgerlake.plans` -- the job workflows (source- and sink-independent),
+  the continuously running jobs, and the named batch and streaming queries.
 """
 
 __version__ = "0.1.0"
