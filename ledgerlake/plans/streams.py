@@ -6,9 +6,9 @@ slice until it has caught up, then stopped and restarted from its checkpoint
 for the next one. Results go to a :class:`~ledgerlake.streaming.sinks.FolderSink`
 under the session's checkpoint folder, and the query returns a batch
 DataFrame over everything the stream emitted. Windowed queries are flushed at
-the end of the bounded input: windows still open at the final watermark are
-computed in batch over the landed rows, which is exact because no row of an
-open window can have been dropped as late.
+the end of the bounded input: what the query still holds in its state (open
+windows, rows waiting for the watermark) is read back with Spark's state data
+source and finalised, so the input is not read again.
 """
 
 from __future__ import annotations
@@ -18,18 +18,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import json_decode as jd
 from ledgerlake.functions import json_encode as je
-from ledgerlake.operators.aggregates import daily_totals, windowed_volume
 from ledgerlake.operators.relational import settled
-from ledgerlake.operators.trailing import trailing_week_totals
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow
-from ledgerlake.schemas import DAILY_TOTAL, PAYMENT_WINDOW
+from ledgerlake.schemas import DAILY_TOTAL, PAYMENT_WINDOW, TRAILING_TOTAL
 from ledgerlake.session import fresh_dir, session_conf
 from ledgerlake.sources import tables
 from ledgerlake.sources.files import FILE_TABLE_OPTIONS
 from ledgerlake.sources.replay import Replay, arrival_order, stored_order
 from ledgerlake.streaming import incremental as inc
-from ledgerlake.streaming.sinks import FolderSink, run_available, watermark_of
-from ledgerlake.streaming.trailing_state import trailing_totals_stream
+from ledgerlake.streaming.sinks import FolderSink, run_available
+from ledgerlake.streaming.trailing_state import trailing_totals_stream, waiting_rows_in_state
 
 #: Slices a table is replayed in; each slice is one restart of the query.
 TABLE_SLICES = 2
@@ -68,6 +66,12 @@ def _run(replay: Replay, spark: SparkSession, start) -> object:
     return query
 
 
+def _flush(sink: FolderSink, remaining: DataFrame | None) -> None:
+    """Write what a bounded run still holds in its state as the last batch."""
+    if remaining is not None:
+        sink.write_batch(remaining, "end-of-input")
+
+
 # --- typed tables -----------------------------------------------------------
 
 def stream_payments_volume(spark: SparkSession, tables_dir: str, delay: str = GENEROUS_DELAY,
@@ -76,11 +80,8 @@ def stream_payments_volume(spark: SparkSession, tables_dir: str, delay: str = GE
     base = fresh_dir(spark, "stream-payments-volume")
     replay = _replay_table(spark, tables.payment_log(spark, tables_dir), base, slices)
     sink = FolderSink(f"{base}/windows")
-    query = _run(replay, spark, lambda s: sink.attach(inc.payment_volume_stream(s, delay), f"{base}/checkpoint"))
-    watermark = watermark_of(query)
-    tail = inc.since(replay.landed(spark), "settledAt", watermark, "10 minutes")
-    remaining = inc.open_windows(windowed_volume(settled(tail)), "windowEnd", watermark)
-    sink.write_batch(remaining, "end-of-input")
+    _run(replay, spark, lambda s: sink.attach(inc.payment_volume_stream(s, delay), f"{base}/checkpoint"))
+    _flush(sink, inc.state_windows(spark, f"{base}/checkpoint", "volume"))
     return sink.read(spark, PAYMENT_WINDOW)
 
 
@@ -116,11 +117,8 @@ def stream_daily_totals(spark: SparkSession, tables_dir: str, delay: str = GENER
     base = fresh_dir(spark, "stream-daily-totals")
     replay = _replay_table(spark, tables.transaction_log(spark, tables_dir), base, slices)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
-    query = _run(replay, spark, lambda s: sink.attach(inc.daily_totals_stream(s, delay), f"{base}/checkpoint"))
-    watermark = watermark_of(query)
-    tail = inc.since(replay.landed(spark), "createdAt", watermark, "1 day")
-    remaining = inc.open_windows(daily_totals(tail), "window_end", watermark)
-    sink.write_batch(remaining, "end-of-input")
+    _run(replay, spark, lambda s: sink.attach(inc.daily_totals_stream(s, delay), f"{base}/checkpoint"))
+    _flush(sink, inc.state_windows(spark, f"{base}/checkpoint", "daily"))
     return sink.read(spark, DAILY_TOTAL)
 
 
@@ -132,16 +130,9 @@ def stream_trailing_week_totals(spark: SparkSession, tables_dir: str, delay: str
     source = tables.transaction_log(spark, tables_dir)
     replay = _replay_table(spark, source, base, slices)
     sink = FolderSink(f"{base}/rows")
-    query = _run(replay, spark,
-                 lambda s: sink.attach(trailing_totals_stream(settled(s), delay), f"{base}/checkpoint"))
-    emitted = sink.read(spark)
-    watermark = watermark_of(query)
-    kept = inc.since(settled(replay.landed(spark)), "createdAt", watermark, "7 days")
-    waiting = trailing_week_totals(kept.where(F.col("createdAt").isNotNull()))
-    if watermark is not None:
-        waiting = waiting.where(F.col("createdAt") >= F.lit(watermark))
-    sink.write_batch(waiting, "end-of-input")
-    return sink.read(spark, emitted.schema)
+    _run(replay, spark, lambda s: sink.attach(trailing_totals_stream(settled(s), delay), f"{base}/checkpoint"))
+    _flush(sink, waiting_rows_in_state(spark, f"{base}/checkpoint"))
+    return sink.read(spark, TRAILING_TOTAL)
 
 
 # --- captured topics ----------------------------------------------------------
@@ -169,18 +160,14 @@ def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int
     quarantine = FolderSink(f"{base}/quarantine")
     output = FolderSink(f"{base}/output")
 
-    def valid_payments(messages):
-        return jd.decode_payments_strict(messages, for_volume_job=True, on_violation="skip")
-
-    query = _run(replay, spark, lambda s: output.attach(
+    _run(replay, spark, lambda s: output.attach(
         payment_volume_workflow(s, on_violation="skip"), f"{base}/checkpoint"))
     # The quarantine query is stateless; it catches up with every landed slice in one run.
     with session_conf(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
         run_available(quarantine.attach(jd.payment_violations(replay.stream(spark), keep=source.columns),
                                         f"{base}/quarantine-checkpoint"))
-    landed = valid_payments(replay.landed(spark))
-    remaining = inc.open_windows(windowed_volume(settled(landed)), "windowEnd", watermark_of(query))
-    output.write_batch(je.encode_payment_windows(remaining), "end-of-input")
+    remaining = inc.state_windows(spark, f"{base}/checkpoint", "volume")
+    _flush(output, None if remaining is None else je.encode_payment_windows(remaining))
     return output.read(spark)
 
 
@@ -191,8 +178,6 @@ def daily_totals_stream_job(spark: SparkSession, tables_dir: str, slices: int =
     base = fresh_dir(spark, "daily-totals-job")
     replay = _replay_topic(spark, tables.read_table(spark, tables_dir, tables.TRANSACTION_FEED), base, slices)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
-    query = _run(replay, spark, lambda s: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint"))
-    remaining = inc.open_windows(daily_totals(jd.decode_transactions(replay.landed(spark))),
-                                 "window_end", watermark_of(query))
-    sink.write_batch(remaining, "end-of-input")
+    _run(replay, spark, lambda s: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint"))
+    _flush(sink, inc.state_windows(spark, f"{base}/checkpoint", "daily"))
     return sink.read(spark, DAILY_TOTAL)

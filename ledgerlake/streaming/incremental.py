@@ -6,19 +6,20 @@ and rows arriving for a closed window are dropped. The watermark follows the
 largest event time seen across all input partitions, so with several topic
 partitions the delay must also cover how far partitions drift apart.
 
-:func:`open_windows` computes, in batch, the windows a bounded run has not yet
-emitted, so a replay can be flushed at its end without feeding the stream a
-fake row.
+At the end of a bounded run, the windows not yet emitted are exactly the ones
+left in the query's state; :func:`state_windows` reads them with Spark's
+state data source and finalises them, so a replay is flushed without feeding
+the stream a fake row and without reading its input again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.timecols import duration_micros, utc_wall_clock
+from ledgerlake.functions.money import from_cents
+from ledgerlake.functions.timecols import utc_wall_clock
+from ledgerlake.schemas import TOTAL_AMOUNT
 from ledgerlake.operators.aggregates import customer_id_counts, customer_row_counts, daily_totals, windowed_volume
 from ledgerlake.operators.relational import settled, settled_advancing_time
 
@@ -55,23 +56,38 @@ def row_count_updates(transactions: DataFrame) -> DataFrame:
     return customer_row_counts(transactions)
 
 
-def open_windows(result: DataFrame, end_col: str, watermark: dt.datetime | None) -> DataFrame:
-    """Rows of a batch windowed result whose window had not closed at ``watermark``
-    (a UTC datetime); all rows when there is no watermark yet."""
-    if watermark is None:
-        return result
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    instant = F.timestamp_micros(F.lit((watermark - epoch) // dt.timedelta(microseconds=1)))
-    bound = utc_wall_clock(instant) if dict(result.dtypes)[end_col] == "timestamp_ntz" else instant
-    return result.where(F.col(end_col) > bound)
-
-
-def since(rows: DataFrame, time_col: str, watermark: dt.datetime | None, reach: str) -> DataFrame:
-    """Rows that can still belong to a window or frame open at ``watermark``:
-    those with ``time_col`` no more than ``reach`` before it. The predicate is
-    a plain comparison, so it reaches the Parquet scan of the landed input."""
-    if watermark is None:
-        return rows
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    bound = (watermark - epoch) // dt.timedelta(microseconds=1) - duration_micros(reach)
-    return rows.where(F.col(time_col) >= F.timestamp_micros(F.lit(bound)))
+def state_rows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """The key/value rows of a stopped query's aggregation state, or None when
+    the query never kept state."""
+    try:
+        return spark.read.format("statestore").load(checkpoint)
+    except Exception:
+        return None
+
+
+def state_windows(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame | None:
+    """The windows a stopped windowed aggregation has not emitted yet, finalised.
+
+    ``kind`` is ``"volume"`` (key: customer and window; value: cents and row
+    count) or ``"daily"`` (key: window; value: cents of absolute amounts and
+    amount count). The aggregation buffers are read by position, in the order
+    the aggregates are declared, and the window is the last grouping key.
+    """
+    rows = state_rows(spark, checkpoint)
+    if rows is None:
+        return None
+    keys = rows.schema["key"].dataType.names
+    buffers = rows.schema["value"].dataType.names
+    cents, count = F.col("value")[buffers[0]], F.col("value")[buffers[1]]
+    window = F.col("key")[keys[-1]]
+    if kind == "volume":
+        return rows.select(F.col("key")[keys[0]].alias("customerId"),
+                           from_cents(cents).cast(TOTAL_AMOUNT).alias("totalAmount"),
+                           count.alias("count"),
+                           window["start"].alias("windowStart"), window["end"].alias("windowEnd"))
+    if kind == "daily":
+        return rows.select(utc_wall_clock(window["start"]).alias("window_start"),
+                           utc_wall_clock(window["end"]).alias("window_end"),
+                           from_cents(cents).cast(TOTAL_AMOUNT).alias("total_amount"),
+                           count.alias("total_count"))
+    raise ValueError(f"unknown window state kind: {kind!r}")

@@ -9,8 +9,6 @@ not duplicated. Readers list the batch folders recursively.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -58,13 +56,3 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def watermark_of(query: StreamingQuery) -> dt.datetime | None:
-    """The highest event-time watermark the query reported, as a UTC datetime."""
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    if not marks:
-        return None
-    latest = max(dt.datetime.fromisoformat(m.replace("Z", "+00:00")) for m in marks)
-    return latest

@@ -145,6 +145,44 @@ def trailing_totals_stream(settled_rows: DataFrame, delay: str, frame: str = "7
                         F.pmod(F.xxhash64("customerId"), F.lit(state_groups)).alias("_group")))
     result = prepared.groupBy("_group").applyInPandasWithState(
         make_step(width), _OUTPUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _finalise(result)
+
+
+def waiting_rows_in_state(spark, checkpoint: str, frame: str = "7 days") -> DataFrame | None:
+    """Rows a stopped trailing-totals query still holds, with their frame totals.
+
+    Each group's state holds its waiting rows and the history they need, so the
+    totals are computed from the state alone (``mapInPandas`` over the state
+    rows), as the query would have when the watermark passed them.
+    """
+    try:
+        rows = spark.read.format("statestore").load(checkpoint)
+    except Exception:
+        return None
+    width = duration_micros(frame)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for pending_bytes, history_bytes in zip(pdf["pending"], pdf["history"]):
+                pending = _from_bytes(pending_bytes)
+                if pending.empty:
+                    continue
+                pending = pending.astype({"_t": "int64", "_kn": "bool"})
+                pending["_cents"] = pending["_cents"].astype("Int64")
+                history = _from_bytes(history_bytes).astype(
+                    {"_kn": "bool", "_t": "int64", "_n": "int64", "_c": "int64"})
+                done, _ = frame_totals(history, pending, width)
+                yield done[["id", "customerId", "_t", "_cents", "one_week_total_count", "_total_cents"]]
+
+    value = F.col("value")
+    if "groupState" in rows.schema["value"].dataType.names:
+        value = value["groupState"]
+    state = rows.select(value["pending"].alias("pending"), value["history"].alias("history"))
+    return _finalise(state.mapInPandas(finish, _OUTPUT))
+
+
+def _finalise(result: DataFrame) -> DataFrame:
     return result.select(
         "id", "customerId",
         F.timestamp_micros(F.col("_t")).alias("createdAt"),
