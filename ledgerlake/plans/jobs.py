@@ -92,14 +92,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--quarantine", help="folder for messages that break strict decoding")
     parser.add_argument("--max-offsets-per-trigger", type=int)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
+    if args.job == "daily-totals" and not args.table:
+        parser.error("daily-totals needs --table")
     tls = _tls_from_env()
+    spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
     if args.job == "payments-volume":
         start_payments_volume(spark, args.servers, args.checkpoint, tls=tls, quarantine=args.quarantine,
                               max_offsets_per_trigger=args.max_offsets_per_trigger)
     else:
-        if not args.table:
-            parser.error("daily-totals needs --table")
         start_daily_totals(spark, args.servers, args.checkpoint, args.table, tls=tls,
                            max_offsets_per_trigger=args.max_offsets_per_trigger)
     spark.streams.awaitAnyTermination()

@@ -47,3 +47,9 @@ def test_jobs_are_wired_to_the_kafka_connector(spark, tmp_path):
         jobs.start_payments_volume(spark, "broker:9092", str(tmp_path / "ck"))
     with pytest.raises(Exception, match="(?i)kafka"):
         jobs.start_daily_totals(spark, "broker:9092", str(tmp_path / "ck2"), str(tmp_path / "table"))
+
+
+def test_daily_totals_job_needs_a_table_folder():
+    from ledgerlake.plans import jobs
+    with pytest.raises(SystemExit):
+        jobs.main(["daily-totals", "--servers", "broker:9092", "--checkpoint", "/nowhere"])

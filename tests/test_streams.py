@@ -90,3 +90,13 @@ def test_late_rows_are_dropped_once_their_window_closed(spark, tmp_path):
     # and the 16:10 windows: the two late payments are lost, and the pending
     # row at 16:59 closes a's 16:20 window without adding to any total.
     assert out == {("a", 0, 1), ("b", 0, 1), ("a", 20, 1)}
+
+
+def test_replay_with_rocksdb_state_equals_batch(spark, data_dir):
+    from ledgerlake.session import RECOMMENDED_CONF, session_conf
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    tables_dir = f"{data_dir}/sf0.001"
+    with session_conf(spark, provider, RECOMMENDED_CONF[provider]):
+        streamed = streams.stream_trailing_week_totals(spark, tables_dir)
+    batch = queries.trailing_week_totals(spark, tables_dir).where(F.col("createdAt").isNotNull())
+    assert_same(spark_rows(streamed), spark_rows(batch))
