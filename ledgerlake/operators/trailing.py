@@ -43,14 +43,15 @@ _NO_TIME = -(2 ** 63)
 def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "createdAt",
                     amount: str = "amount", frame: str = "7 days", bucket: str = "1 minute",
                     count_name: str = "one_week_total_count",
-                    amount_name: str = "one_week_total_amount") -> DataFrame:
+                    amount_name: str = "one_week_total_amount", absolute: bool = True) -> DataFrame:
     """Append trailing-frame totals to every row of ``rows``.
 
     The frame of a row is every row with the same ``key`` (null is one key) and
     a time from exactly ``frame`` before it up to and including it.
     ``count_name`` counts non-null amounts in the frame; ``amount_name`` sums
-    their absolute values as ``decimal(38,2)``, null when the count is 0. Rows
-    with a null time frame only the rows of their key with a null time.
+    their absolute values (signed values with ``absolute=False``) as
+    ``decimal(38,2)``, null when the count is 0. Rows with a null time frame
+    only the rows of their key with a null time.
 
     ``bucket`` sets how finely each key is cut: the largest window partition
     holds one key's rows of one bucket, and the bucket-total table holds one
@@ -62,7 +63,8 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
 
     t = F.coalesce(F.unix_micros(F.col(time_col)), F.lit(_NO_TIME))
     counted = F.when(F.col(amount).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    cents = F.coalesce(to_cents(F.abs(F.col(amount))), F.lit(0).cast("bigint"))
+    value = F.abs(F.col(amount)) if absolute else F.col(amount)
+    cents = F.coalesce(to_cents(value), F.lit(0).cast("bigint"))
 
     def bucket_of(time):
         return F.when(time == F.lit(_NO_TIME), F.lit(_NO_TIME)).otherwise(floor_div(time, size))

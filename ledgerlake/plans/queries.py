@@ -18,6 +18,7 @@ from ledgerlake.operators import aggregates as agg
 from ledgerlake.operators.lateness import late_rows_report, late_transactions_report
 from ledgerlake.operators.lifecycle import expand_lifecycle
 from ledgerlake.operators.relational import scan_transactions, settled
+from ledgerlake.operators.trailing import trailing_totals
 from ledgerlake.operators.trailing import trailing_week_totals as trailing_week
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow, transactions_table
 from ledgerlake.session import fresh_dir, materialize
@@ -103,6 +104,15 @@ def payments_volume_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return je.encode_payment_windows(payments_volume(spark, tables_dir))
 
 
+def payment_trailing_week_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per settled payment, the customer's count and signed total of settled
+    payments over the seven days of ``settledAt`` up to and including it."""
+    kept = settled(tables.payment_log(spark, tables_dir)).select("paymentId", "customerId", "settledAt", "amount")
+    totals = trailing_totals(kept, time_col="settledAt", absolute=False,
+                             count_name="one_week_count", amount_name="one_week_amount")
+    return totals.select("paymentId", "customerId", "settledAt", "amount", "one_week_count", "one_week_amount")
+
+
 def payment_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each typed payment as payment message text."""
     return je.encode_payments(tables.payment_log(spark, tables_dir))
@@ -185,6 +195,13 @@ def payment_strict_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(path).select("partition", "offset")
 
 
+def payment_violations_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the payments topic that break strict decoding, counted per
+    reason (the first broken rule of each message)."""
+    violations = jd.payment_violations(tables.payment_feed(spark, tables_dir))
+    return violations.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def payments_volume_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled 10-minute volume straight from the topic, decoded leniently."""
     return agg.windowed_volume(settled(decoded_payments(spark, tables_dir)))
@@ -307,6 +324,16 @@ WINDOW w AS (PARTITION BY customerId ORDER BY epoch_us(createdAt)
              RANGE BETWEEN 604800000000 PRECEDING AND CURRENT ROW)
 """
 
+PAYMENT_TRAILING_WEEK_SQL = """
+SELECT paymentId, customerId, settledAt, amount,
+       COUNT(amount) OVER w AS one_week_count,
+       CAST(SUM(amount) OVER w AS DECIMAL(38,2)) AS one_week_amount
+FROM payment_log
+WHERE status = 'Settled'
+WINDOW w AS (PARTITION BY customerId ORDER BY epoch_us(settledAt)
+             RANGE BETWEEN 604800000000 PRECEDING AND CURRENT ROW)
+"""
+
 LIFECYCLE_ROWS_SQL = """
 SELECT id, 'Pending' AS status, createdAt, CAST(NULL AS TIMESTAMPTZ) AS settledAt,
        customerId, currency, amount
@@ -329,4 +356,5 @@ EXPECTED_SQL = {
     "customer_id_counts": IDS_PER_CUSTOMER_SQL,
     "trailing_week_totals": TRAILING_WEEK_SQL,
     "lifecycle_rows": LIFECYCLE_ROWS_SQL,
+    "payment_trailing_week_totals": PAYMENT_TRAILING_WEEK_SQL,
 }

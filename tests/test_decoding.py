@@ -131,3 +131,13 @@ def test_volume_job_fails_on_incomplete_settled_payment(spark):
     assert jd.decode_payments_strict(_messages(spark, [value])).count() == 1
     with pytest.raises((PySparkException, CapturedException)):
         jd.decode_payments_strict(_messages(spark, [value]), for_volume_job=True).count()
+
+
+def test_violations_by_reason_add_up(spark, data_dir):
+    from ledgerlake.plans import queries
+    tables_dir = f"{data_dir}/sf0.01"
+    expected = sum(1 for r in _feed_rows(spark, tables_dir, "payment_feed") if bf.payment_violation(r.value))
+    counts = {r.reason: r.messages for r in queries.payment_violations_by_reason(spark, tables_dir).collect()}
+    assert sum(counts.values()) == expected
+    assert set(counts) <= {"not_object", "duplicate_key", "unknown_key", "bad_paymentId", "bad_customerId",
+                           "bad_status", "bad_amount", "bad_settledAt", "settled_incomplete"}
