@@ -15,7 +15,8 @@ def _plan(df) -> str:
 
 DECODING = ["transaction_decode_lenient", "settled_transactions_feed", "customer_row_counts_feed",
             "payment_decode_lenient", "payments_volume_feed", "payments_volume_time_fallback",
-            "transaction_feed_rejects", "late_payment_rows", "late_transaction_rows"]
+            "transaction_feed_rejects", "late_payment_rows", "late_transaction_rows",
+            "payment_violations_by_reason"]
 
 
 @pytest.mark.parametrize("name", DECODING)
@@ -27,7 +28,8 @@ def test_each_message_is_parsed_once(spark, data_dir, name):
 
 BATCH = ["payments_volume", "customer_daily_volume", "daily_totals", "daily_totals_in_zone",
          "trailing_week_totals", "customer_id_counts", "lifecycle_rows", "payments_volume_feed",
-         "trailing_week_totals_feed", "late_payment_rows", "payment_encode", "transaction_encode"]
+         "trailing_week_totals_feed", "late_payment_rows", "payment_encode", "transaction_encode",
+         "payment_trailing_week_totals", "payment_violations_by_reason"]
 
 
 @pytest.mark.parametrize("name", BATCH)
