@@ -141,3 +141,13 @@ def test_violations_by_reason_add_up(spark, data_dir):
     assert sum(counts.values()) == expected
     assert set(counts) <= {"not_object", "duplicate_key", "unknown_key", "bad_paymentId", "bad_customerId",
                            "bad_status", "bad_amount", "bad_settledAt", "settled_incomplete"}
+
+
+def test_keys_are_matched_exactly(spark):
+    # Made-up messages whose keys differ from the declared ones only by case.
+    values = ['{"paymentId":"1","Amount":5,"STATUS":"Settled"}', '{"paymentId":"2","amount":7}']
+    rows = {r.partition: r for r in jd.decode_payments(_messages(spark, values)).collect()}
+    assert rows[0].amount is None and rows[0].status is None
+    assert rows[1].amount == Decimal("7.00")
+    reasons = {r.partition: r.reason for r in jd.payment_violations(_messages(spark, values)).collect()}
+    assert reasons == {0: "unknown_key"}
