@@ -72,9 +72,13 @@ def json_type(v: Column, name: str) -> Column:
 
 
 def is_object(v: Column, text: Column) -> Column:
-    """The message parsed and is a JSON object: valid JSON whose first character
-    after JSON white space is ``{``."""
-    return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    """The message parsed and is a JSON object: valid JSON that starts with ``{``
+    and ends with ``}``, apart from JSON white space. The end test rejects text
+    with something after a complete object, which the parser would ignore."""
+    whitespace = F.lit(" \t\n\r")
+    starts = F.ltrim(text, whitespace).startswith("{")
+    ends = F.rtrim(text, whitespace).endswith("}")
+    return F.coalesce(v.isNotNull() & starts & ends, F.lit(False))
 
 
 def _type_col(name: str) -> str:

@@ -151,3 +151,11 @@ def test_keys_are_matched_exactly(spark):
     assert rows[1].amount == Decimal("7.00")
     reasons = {r.partition: r.reason for r in jd.payment_violations(_messages(spark, values)).collect()}
     assert reasons == {0: "unknown_key"}
+
+
+def test_text_after_an_object_is_malformed(spark):
+    # Made-up messages: trailing text after an object, and harmless trailing white space.
+    values = ['{"paymentId":"1"} x', '{"paymentId":"2"}\n', '\t {"paymentId":"3"}  ']
+    assert sorted(r.paymentId for r in jd.decode_payments(_messages(spark, values)).collect()) == ["2", "3"]
+    reasons = {r.partition: r.reason for r in jd.payment_violations(_messages(spark, values)).collect()}
+    assert reasons == {0: "not_object"}
