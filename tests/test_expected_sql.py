@@ -29,3 +29,16 @@ def test_daily_totals_in_other_zones(spark, data_dir, zone):
     columns, expected = duckdb_rows(sql, tables_dir)
     assert df.columns == columns
     assert_same(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("name", ["payments_volume", "daily_totals", "daily_totals_in_zone",
+                                  "trailing_week_totals", "payment_encode", "daily_totals_file_lines"])
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir, name):
+    tables_dir = f"{data_dir}/sf0.001"
+    expected = spark_rows(getattr(queries, name)(spark, tables_dir))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = spark_rows(getattr(queries, name)(spark, tables_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(actual, expected)
