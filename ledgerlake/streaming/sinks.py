@@ -4,11 +4,15 @@
 batch id, replacing that folder if the batch is run again after a failure.
 Together with the query checkpoint this gives exactly-once output: a restarted
 query re-runs at most the last unfinished batch, and its folder is rewritten,
-not duplicated. Readers list the batch folders recursively.
+not duplicated. Batch folders sit under a folder named after the query's
+checkpoint, so only the query that wrote a folder ever replaces it. Readers
+list the batch folders recursively.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,10 +27,11 @@ class FolderSink:
         self.fmt = fmt
         self.options = dict(options or {})
         self.tag_batches = tag_batches
+        self._run = "run-unattached"
 
     def batch_path(self, batch_id: int | str) -> str:
         name = f"batch-{batch_id:012d}" if isinstance(batch_id, int) else f"batch-{batch_id}"
-        return f"{self.path}/{name}"
+        return f"{self.path}/{self._run}/{name}"
 
     def write_batch(self, batch: DataFrame, batch_id: int | str) -> None:
         """Write (or rewrite) the folder of one batch. With ``tag_batches`` the
@@ -38,6 +43,7 @@ class FolderSink:
 
     def attach(self, stream: DataFrame, checkpoint: str, output_mode: str = "append") -> DataStreamWriter:
         """A writer that sends ``stream`` to this sink, checkpointed at ``checkpoint``."""
+        self._run = "run-" + hashlib.sha256(checkpoint.encode("utf-8")).hexdigest()[:16]
         return (stream.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", checkpoint)
                 .foreachBatch(self.write_batch))
