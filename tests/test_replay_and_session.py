@@ -49,3 +49,18 @@ def test_session_conf_is_restored(spark):
     with session_conf(spark, "spark.sql.shuffle.partitions", "3"):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_folder_sink_rewrites_a_retried_batch_and_keeps_other_queries(spark, tmp_path):
+    from ledgerlake.streaming.sinks import FolderSink
+    rows = spark.range(3).toDF("n")
+    stream = spark.readStream.format("rate").load()
+    sink = FolderSink(str(tmp_path / "out"))
+    sink.attach(stream, str(tmp_path / "ck-a"))
+    sink.write_batch(rows, 0)
+    sink.write_batch(rows, 0)
+    assert sink.read(spark).count() == 3
+    other = FolderSink(str(tmp_path / "out"))
+    other.attach(stream, str(tmp_path / "ck-b"))
+    other.write_batch(rows, 0)
+    assert other.read(spark).count() == 6
