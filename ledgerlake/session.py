@@ -3,12 +3,14 @@
 Jobs write intermediate tables, stream checkpoints and file-table outputs under
 the folder the cluster names in ``spark.checkpoint.dir``. On a cluster that must
 be a shared file system (HDFS, S3, ABFS...), because executors can be lost and
-any task may run on any host. Only when nothing is configured (a laptop or a
-unit test) do we pick a local folder ourselves.
+any task may run on any host. Only a local master (a laptop or a unit test) may
+leave it unset; then we pick a local folder ourselves. Working folders are removed
+when the Python process ends, as long as its session still runs.
 """
 
 from __future__ import annotations
 
+import atexit
 import contextlib
 import tempfile
 import uuid
@@ -58,8 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context).
-    If neither is set, a fresh local folder is created and registered, which is
-    only appropriate for local runs and tests.
+    If neither is set, a local master gets a fresh local folder; on a cluster that
+    is an error, because the executors would not share it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -69,25 +71,41 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlake-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+    """Write ``df`` once as Parquet to the shared checkpoint folder and continue from there.
 
-    Used where an expensive input (decoded messages) feeds several branches of
-    a plan: it is computed once, and its lineage is cut, so a lost executor
-    re-reads the checkpoint instead of recomputing from the source.
+    Used where an expensive input feeds several branches of a plan: it is computed
+    once, each branch reads only the columns it needs, and a lost executor costs no
+    recomputation from the source.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_folders: list[str] = []
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under :func:`checkpoint_root`."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder path under :func:`checkpoint_root`, removed when the process ends."""
+    _folders.append(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    return _folders[-1]
+
+
+@atexit.register
+def _remove_folders() -> None:
+    session = SparkSession.getActiveSession()
+    if session and _folders:
+        for folder in _folders:
+            path = session._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(session._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextlib.contextmanager
