@@ -9,8 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, repeats, simhash
+from ledgerlake.llm import bpe, nearest, repeats, simhash, syncmers, toxicity, url_rules
+
+
+#: Rules for the pages table: host, beginning of the path, verdict.
+PAGE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +47,24 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps when passages of 13 words or more that an earlier document holds are cut."""
     return repeats.removal_digests(table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's syncmer fingerprint, compared with an edited copy's and the next document's."""
+    return syncmers.edited_likeness(table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page by ``PAGE_RULES``."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_rules.judge(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors by inner product of every vector whose id is divisible by 100."""
+    return nearest.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of those that are not held out."""
+    return toxicity.classify(table(spark, folder, "documents"), table(spark, folder, "labels"))
