@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, nearest, repeats, simhash, syncmers, toxicity, url_rules
+from ledgerlake.llm import bpe, nearest, personal_data, repeats, simhash, syncmers, toxicity, url_rules
 
 
 #: Rules for the pages table: host, beginning of the path, verdict.
@@ -68,3 +68,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of those that are not held out."""
     return toxicity.classify(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    return personal_data.report(table(spark, folder, "documents"))
