@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, nearest, personal_data, repeats, simhash, syncmers, toxicity, url_rules
+from ledgerlake.llm import bpe, nearest, packing, personal_data, quality, repeats, simhash, syncmers, toxicity, url_rules
 
 
 #: Rules for the pages table: host, beginning of the path, verdict.
@@ -73,3 +73,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds e-mail and IP addresses, card and phone numbers."""
     return personal_data.report(table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
+    return quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(table(spark, folder, "documents"), tokenizer_text("word_bpe_49k.json")))

@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.arrow import appended, in_slices, schema_with
 from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.joins import sized
 from ledgerlake.session import materialize
 
 BITS = 64
@@ -187,3 +188,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the document of smallest id stays.
+
+    Rows of one id are one document. Those without an id go if any of them is a near
+    copy of a document that has one.
+    """
+    groups = near_duplicate_groups(docs, shingle, max_distance)
+    copies = sized(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__copy")))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__copy")), "left_anti")
