@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -31,6 +32,13 @@ def appended(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([*kept.values(), *columns.values()], [*kept, *columns])
 
 
+def number_lists(rows: list[bytes]) -> pa.ListArray:
+    """Lists of 32-bit numbers from their bytes."""
+    offsets = np.zeros(len(rows) + 1, np.int32)
+    np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
 def schema_with(df: DataFrame, columns: dict[str, T.DataType]) -> T.StructType:
     """The schema that :func:`appended` gives."""
     return T.StructType([f for f in df.schema if f.name not in columns] + [T.StructField(n, t) for n, t in columns.items()])

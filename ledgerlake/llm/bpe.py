@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
+from struct import pack
 
 import pyarrow as pa
 import regex
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.arrow import appended, in_slices, schema_with
+from ledgerlake.llm.arrow import appended, in_slices, number_lists, schema_with
 
 #: How byte-level vocabularies of this family cut text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +33,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 CHUNK_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
 #: Chunks and token pairs that a worker remembers before it starts anew; changes memory and speed, not results.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -111,23 +113,34 @@ class PrefixTrie:
         ids, may_follow, longest = self.vocabulary.ids.get, self.vocabulary.may_follow, self.vocabulary.longest
         token, begins = [-1], [0]  # by depth: the last token of the prefix that ends there, and where it begins
         encoded, previous = {}, b""
+
+        def last_token(end: int) -> int:
+            """Works out the state of a prefix from those of the prefixes before its possible last tokens."""
+            for start in range(end - longest if end > longest else 0, end):
+                last = ids(word[start:end])
+                if last is not None:
+                    if start:
+                        before = token[start]
+                        if not may_follow(last_token(start) if before is None else before, last):
+                            continue
+                    token[end], begins[end] = last, start
+                    return last
+            raise ValueError("the vocabulary lacks a byte")
+
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, previous):
                 if a != b:
                     break
                 shared += 1
-            del token[shared + 1 :], begins[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    last = ids(word[start:end])
-                    if last is not None and (not start or may_follow(token[start], last)):
-                        token.append(last)
-                        begins.append(start)
-                        break
+            new = len(word) - shared
+            token[shared + 1 :], begins[shared + 1 :] = [None] * new, [0] * new
+            if len(word) > longest:  # from the root down, so that long words need no deep recursion
+                for end in range(shared + 1, len(word)):
+                    last_token(end)
             out, end = [], len(word)
             while end:
-                out.append(token[end])
+                out.append(token[end] if token[end] is not None else last_token(end))
                 end = begins[end]
             encoded[word] = out[::-1]
             previous = word
@@ -144,30 +157,41 @@ class Codec:
         self.chunk = re.compile(CHUNK_PATTERN)
         special = self.vocabulary.special
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.known = {s: [i] for s, i in special.items()}
+        self.known = self._special_ids()
+
+    def _special_ids(self) -> dict[str, bytes]:
+        return {s: pack("<i", i) for s, i in self.vocabulary.special.items()}
 
     def _learn(self, chunks: set[str]) -> None:
         is_word = lambda chunk: chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha())
         words = {chunk: [chunk] if is_word(chunk) else self.word.findall(chunk) for chunk in chunks}
-        ids = self.trie.encode({word.encode() for parts in words.values() for word in parts})
+        distinct = set(chain.from_iterable(words.values()))
+        encoded = self.trie.encode(map(str.encode, distinct))
+        ids = {word: pack(f"<{len(found)}i", *found) for word in distinct for found in (encoded[word.encode()],)}
         for chunk, parts in words.items():
-            self.known[chunk] = [i for word in parts for i in ids[word.encode()]]
+            self.known[chunk] = ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text. What is new in them is encoded at once, so that more words share a trie."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit numbers. What is new in them is encoded at once, so that more words share a trie."""
         special = self.vocabulary.special
         parts = [self.special.split(t) if any(s in t for s in special) else [t] for t in texts]
         chunks = [[[p] if p in special else self.chunk.findall(p) for p in pieces] for pieces in parts]
         if len(self.known) > REMEMBERED:
-            self.known = {s: [i] for s, i in special.items()}
+            self.known = self._special_ids()
         if unknown := set(chain.from_iterable(chain.from_iterable(chunks))).difference(self.known):
             self._learn(unknown)
-        return [list(chain.from_iterable(map(self.known.__getitem__, chain.from_iterable(pieces)))) for pieces in chunks]
+        return [b"".join(map(self.known.__getitem__, chain.from_iterable(pieces))) for pieces in chunks]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def codec_of(tokenizer: str) -> Codec:
+    """The codec of a vocabulary; tasks of one Python worker share what it has learned."""
+    return Codec(tokenizer)
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Adds the token ids of each row's whole text, as ``array<int>``.
 
@@ -179,10 +203,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = codec_of(shared.value)
         for batch in in_slices(batches, text):
             encoded = codec.encode([t or "" for t in batch.column(text).to_pylist()])
-            yield appended(batch, {ids: pa.array(encoded, pa.list_(pa.int32()))})
+            yield appended(batch, {ids: number_lists(encoded)})
 
     return docs.mapInArrow(run, schema_with(docs, {ids: T.ArrayType(T.IntegerType())}))
 
@@ -195,9 +219,9 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", decoded: str =
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = codec_of(shared.value)
         for batch in batches:
-            texts = [codec.decode(row or []) for row in batch.column(ids).to_pylist()]
+            texts = [codec.decode(row.values.to_pylist() if row.is_valid else []) for row in batch.column(ids)]
             yield appended(batch, {decoded: pa.array(texts, pa.string())})
 
     return encoded.mapInArrow(run, schema_with(encoded, {decoded: T.StringType()}))
