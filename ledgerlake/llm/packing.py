@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -24,16 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.arrow import appended, in_slices, schema_with
+from ledgerlake.llm.arrow import appended, in_slices, number_lists, schema_with
 from ledgerlake.session import materialize
 
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+#: Signs that often follow a word.
+ENDS = (".", ",", "!", "?", ";", ":")
 
 
 class WordIds:
     """Token ids of texts as little-endian bytes; words between spaces are encoded once.
 
-    Only for tokenizers that drop white space and never join what stands on both sides of it.
+    Only for tokenizers that lower-case, drop white space, and split words from signs.
     """
 
     def __init__(self, tokenizer: str):
@@ -43,18 +46,53 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encodes words of letters alone, many in one text: each ends with the only token that can end a word."""
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
+            ids = self._encode(" ".join(some))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                whole, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.letters.update((w, whole[a:b]) for w, a, b in zip(some, edges, edges[1:]))
+            else:
+                self.letters.update((w, self._encode(w).tobytes()) for w in some)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known, self.letters = {}, {}
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if new := list(set(chain.from_iterable(words)).difference(self.known)):
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if new := set(chain.from_iterable(words)).difference(self.known):
+            # A word is mostly letters with perhaps a sign behind them, which is a word of its own.
+            parts = {}
+            for word in new:
+                core, sign = (word[:-1], word[-1]) if word[-1:] in ENDS else (word, "")
+                plain = core.lower()
+                parts[word] = (plain, sign) if plain.isalpha() and "Σ" not in core else None
+            letters = {p[0] for p in parts.values() if p}.difference(self.letters)
+            self._learn_letters(list(letters))
+            signs = {s: self._encode(s).tobytes() for s in ("", *ENDS)}
+            for word, part in parts.items():
+                self.known[word] = self.letters[part[0]] + signs[part[1]] if part else self._encode(word).tobytes()
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def ids_of(tokenizer: str) -> WordIds:
+    """The encoder of a tokenizer; tasks of one Python worker share what it has learned."""
+    return WordIds(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, keep_ids: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's token ids and an ``end`` id, in pieces of at most ``capacity``.
 
@@ -68,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
     schema = T.StructType([T.StructField(key, key_type)] + [T.StructField(n, t) for n, t in (("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()))] + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * keep_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last = WordIds(shared.value), np.array([end], "<u4").tobytes()
+        words, last = ids_of(shared.value), np.array([end], "<u4").tobytes()
         for batch in in_slices(batches, text):
             rows, piece, found = [], [], []
             for row, ids in enumerate(words.encode([t or "" for t in batch.column(text).to_pylist()])):
@@ -86,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
                 "ids_crc32": pa.array(map(crc32, found), pa.int64()),
             }
             if keep_ids:
-                columns["ids"] = pa.array([np.frombuffer(f, "<i4") for f in found], pa.list_(pa.int32()))
+                columns["ids"] = number_lists(found)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     return docs.select(key, text).mapInArrow(cut, schema)
