@@ -85,9 +85,10 @@ def edited_likeness(docs: DataFrame, size: int = 128, k: int = 3, s: int = 1) ->
     Null texts are empty; a null id comes before all others. Rows of one id share the
     next document; if that has several rows, the smallest beginning stands for it.
     """
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    read = docs.select(order.alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    first = -(1 << 63)
+    read = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(first)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     before = predecessors(read.select("key", F.length("text").alias("n_chars")), "key", "n_chars")
+    # Both joins below take all columns of this, so that Spark shuffles the texts once for both.
     marked = read.select("*", sketch(F.col("text"), size, k, s).alias("own")).repartition("key")
     following = (
         marked.join(before, "key")
@@ -98,7 +99,7 @@ def edited_likeness(docs: DataFrame, size: int = 128, k: int = 3, s: int = 1) ->
     n_chars = F.length("text")
     moved = F.floor(n_chars / 4)
     edited = marked.join(following, "key").select(
-        "doc_id",
+        F.when(F.col("key") != first, F.col("key")).alias("doc_id"),
         n_chars.cast("long").alias("n_chars"),
         "own",
         F.col("next.own").alias("next"),
