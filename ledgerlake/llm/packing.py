@@ -180,6 +180,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     dropped; no rows give an empty table.
     """
     parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = materialize(pieces)  # a range sort reads its input twice
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, count = None, 0
