@@ -34,14 +34,14 @@ from ledgerlake.schemas import PAYMENT_AMOUNT, TRANSACTION_AMOUNT
 from ledgerlake.session import session_conf
 
 #: A string that holds a plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 #: Strict amount text: at most 16 integer digits and at most 2 decimals.
-STRICT_DECIMAL = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?$"
+STRICT_DECIMAL = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 #: Lenient date-time: 'T' or a space, optional fraction, optional zone (none means UTC).
-LENIENT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+LENIENT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 #: Strict ISO-8601 date-time: 'T', optional fraction, and a 'Z' or '+hh:mm' zone.
-STRICT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+STRICT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 PAYMENT_KEYS = ["paymentId", "amount", "customerId", "status", "settledAt"]
@@ -49,6 +49,7 @@ TRANSACTION_KEYS = ["id", "customerId", "amount", "currency", "status", "created
 
 _VARIANT = "_variant"
 _TEXT = "_text"
+_END = "end of message"
 
 
 # --- extraction --------------------------------------------------------------
@@ -60,25 +61,15 @@ _TEXT = "_text"
 # ``CASE`` branches Spark cannot share repeated sub-expressions, so deriving
 # straight from the variant would repeat the lookups for every check.
 
-def _path(name: str) -> str:
-    return f"$.{name}"
+def is_object(wrapped: Column, text: Column) -> Column:
+    """The message is one JSON object and nothing else.
 
-
-def json_type(v: Column, name: str) -> Column:
-    """JSON type of a field: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``,
-    ``BOOLEAN``, ``OBJECT<...>``, ``ARRAY<...>``, ``VOID`` for JSON null, and SQL
-    null when the key is missing."""
-    return F.schema_of_variant(F.variant_get(v, _path(name), "variant"))
-
-
-def is_object(v: Column, text: Column) -> Column:
-    """The message parsed and is a JSON object: valid JSON that starts with ``{``
-    and ends with ``}``, apart from JSON white space. The end test rejects text
-    with something after a complete object, which the parser would ignore."""
-    whitespace = F.lit(" \t\n\r")
-    starts = F.ltrim(text, whitespace).startswith("{")
-    ends = F.rtrim(text, whitespace).endswith("}")
-    return F.coalesce(v.isNotNull() & starts & ends, F.lit(False))
+    The parser would ignore text behind a complete value. So the message is parsed as
+    the first element of a list that ends with ``_END``: anything behind the object
+    breaks the list or comes before its end.
+    """
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END)
+    return F.coalesce(whole & F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
 
 
 def _type_col(name: str) -> str:
@@ -98,7 +89,8 @@ def _parse(messages: DataFrame, keep: list[str], allow_duplicate_keys: bool = Tr
     spark = messages.sparkSession
     flag = "true" if allow_duplicate_keys else "false"
     with session_conf(spark, "spark.sql.variant.allowDuplicateKeys", flag):
-        return messages.select(*keep, F.col("value").alias(_TEXT), F.try_parse_json(F.col("value")).alias(_VARIANT))
+        wrapped = F.concat(F.lit("["), F.col("value"), F.lit(f',"{_END}"]'))
+        return messages.select(*keep, F.col("value").alias(_TEXT), F.try_parse_json(wrapped).alias(_VARIANT))
 
 
 def _extract(messages: DataFrame, keep: list[str], fields: list[str],
@@ -114,7 +106,7 @@ def _extract(messages: DataFrame, keep: list[str], fields: list[str],
     v, text = F.col(_VARIANT), F.col(_TEXT)
     members = "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
     columns = [*[F.col(k) for k in keep], is_object(v, text).alias("_object"),
-               F.try_variant_get(v, "$", members).alias("_members")]
+               F.try_variant_get(v, "$[0]", members).alias("_members")]
     if with_keys:
         columns.append(F.json_object_keys(text).alias("_keys"))
     split = parsed.select(*columns)

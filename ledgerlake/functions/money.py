@@ -1,10 +1,7 @@
 """Exact money arithmetic.
 
-Sums of decimals wider than 18 digits make Spark fall back to ``BigDecimal``
-objects in the aggregation buffer. Amounts here have two decimals, so we sum
-whole cents as ``bigint`` (a primitive, code-generated buffer) and turn the
-total back into ``decimal(38,2)``. Both steps are exact; a ``bigint`` overflow
-raises under ANSI mode instead of wrapping.
+Totals are ``decimal(38,2)``. Amounts are widened to 28 digits first, because Spark
+gives a sum ten digits more than its input, so that a total has the full 38.
 """
 
 from __future__ import annotations
@@ -25,11 +22,16 @@ def from_cents(cents: Column, scale: int = 2) -> Column:
     return (cents.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal(38,{scale})")
 
 
+def wide(amount: Column) -> Column:
+    """The amount with room for ten more digits in a sum."""
+    return amount.cast("decimal(28,2)")
+
+
 def sum_amount(amount: Column) -> Column:
     """Signed sum of non-null amounts as ``decimal(38,2)``; null if all are null."""
-    return from_cents(F.sum(to_cents(amount))).cast(TOTAL_AMOUNT)
+    return F.sum(wide(amount)).cast(TOTAL_AMOUNT)
 
 
 def sum_abs_amount(amount: Column) -> Column:
     """Sum of absolute non-null amounts as ``decimal(38,2)``; null if all are null."""
-    return from_cents(F.sum(to_cents(F.abs(amount)))).cast(TOTAL_AMOUNT)
+    return F.sum(wide(F.abs(amount))).cast(TOTAL_AMOUNT)

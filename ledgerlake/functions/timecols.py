@@ -53,17 +53,13 @@ def bucket_start(bucket: Column, size_us: int) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    return local_wall_clock(ts, "UTC")
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def local_wall_clock(ts: Column, zone: str) -> Column:
-    """The wall-clock time of an instant in ``zone``, as ``timestamp_ntz``.
-
-    The cast to ``timestamp_ntz`` reads the session zone; converting from
-    ``current_timezone()`` to ``zone`` undoes that, so the result is the same in
-    any session.
-    """
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+    """The wall-clock time of an instant in ``zone``, as ``timestamp_ntz``, in any session."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
 
 
 def iso_instant(ts: Column) -> Column:
@@ -79,5 +75,5 @@ def iso_instant(ts: Column) -> Column:
         .when(micros % 1_000 == 0, F.concat(F.lit("."), F.lpad((micros / 1_000).cast("bigint").cast("string"), 3, "0")))
         .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     )
-    seconds = F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    seconds = F.translate(F.substring(utc_wall_clock(ts).cast("string"), 1, 19), " ", "T")
     return F.when(ts.isNotNull(), F.concat(seconds, fraction, F.lit("Z")))

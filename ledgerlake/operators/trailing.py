@@ -25,7 +25,7 @@ totals are pre-aggregated before their own, much smaller, shuffles; they
 read only the key, time and amount columns of the input a second time, so an
 input that is expensive to produce (decoded messages) should be materialised
 first (:func:`ledgerlake.session.materialize`). Rows with equal times get equal
-results (range-frame peers), and amounts are summed as exact integer cents.
+results (range-frame peers), and amounts are summed as exact decimals.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import from_cents, to_cents
+from ledgerlake.functions.money import wide
 from ledgerlake.functions.timecols import duration_micros, floor_div
 
 #: Time value used for rows without a time; such rows frame only each other.
@@ -64,7 +64,7 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
     t = F.coalesce(F.unix_micros(F.col(time_col)), F.lit(_NO_TIME))
     counted = F.when(F.col(amount).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     value = F.abs(F.col(amount)) if absolute else F.col(amount)
-    cents = F.coalesce(to_cents(value), F.lit(0).cast("bigint"))
+    summand = F.coalesce(wide(value), wide(F.lit(0)))
 
     def bucket_of(time):
         return F.when(time == F.lit(_NO_TIME), F.lit(_NO_TIME)).otherwise(floor_div(time, size))
@@ -73,7 +73,7 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
         *[F.col(c) for c in columns],
         F.col(key).isNull().alias("_kn"),
         F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
-        t.alias("_t"), counted.alias("_c"), cents.alias("_s"),
+        t.alias("_t"), counted.alias("_c"), summand.alias("_s"),
     )
     entry = F.struct(F.col("_t").alias("_time"), F.col("_c").alias("_dc"),
                      F.col("_s").alias("_ds"), F.lit(True).alias("_row"))
@@ -85,11 +85,11 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
     timeline = timeline.select(
         *[F.when(F.col("_row"), F.col(c)).alias(c) for c in columns],
         "_kn", "_kv", "_time", bucket_of(F.col("_time")).alias("_b"), "_dc", "_ds", "_row",
-    ).repartition("_kn", "_kv", "_b")
+    )
 
     within = (Window.partitionBy("_kn", "_kv", "_b").orderBy("_time")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = timeline.select(
+    running = timeline.repartition("_kn", "_kv", "_b").select(
         "*",
         F.sum("_dc").over(within).alias("_rc"),
         F.sum("_ds").over(within).alias("_rs"),
@@ -112,11 +112,11 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
         "left",
     )
     total_count = F.col("_rc") + F.coalesce(F.col("_pc"), F.lit(0))
-    total_cents = F.col("_rs") + F.coalesce(F.col("_ps"), F.lit(0))
+    total = F.col("_rs") + F.coalesce(F.col("_ps"), F.lit(0))
     return joined.select(
         *[F.col(c) for c in columns],
         total_count.cast("bigint").alias(count_name),
-        F.when(total_count > 0, from_cents(total_cents)).alias(amount_name),
+        F.when(total_count > 0, total.cast("decimal(38,2)")).alias(amount_name),
     )
 
 

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions import json_decode as jd
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow
+from ledgerlake.session import build_session
 from ledgerlake.sources import kafka
 from ledgerlake.sources.files import FILE_TABLE_OPTIONS
 
@@ -50,7 +51,11 @@ def start_payments_volume(spark: SparkSession, servers: str, checkpoint: str,
                               max_offsets_per_trigger=max_offsets_per_trigger)
     queries = []
     if quarantine:
-        bad = jd.payment_violations(stream, keep=stream.columns)
+        # A group of its own: queries that share one may each get only a part of the topic.
+        copy = kafka.read_topic(spark, servers, input_topic, starting_offsets="latest",
+                                group_id=f"{PAYMENTS_GROUP}-quarantine", tls=tls,
+                                max_offsets_per_trigger=max_offsets_per_trigger)
+        bad = jd.payment_violations(copy, keep=copy.columns)
         queries.append(bad.writeStream.format("parquet").option("path", quarantine)
                        .option("checkpointLocation", f"{checkpoint}/quarantine").start())
     records = payment_volume_workflow(stream, window=window, delay=delay,
@@ -90,17 +95,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     parser.add_argument("--table", help="folder of the daily-totals JSON table")
     parser.add_argument("--quarantine", help="folder for messages that break strict decoding")
+    parser.add_argument("--delay", default="0 seconds", help="how far event time may run behind, e.g. between partitions")
+    parser.add_argument("--window", default="10 minutes", help="length of the payment windows")
+    parser.add_argument("--input-topic", help="topic to read instead of the job's own")
     parser.add_argument("--max-offsets-per-trigger", type=int)
     args = parser.parse_args(argv)
     if args.job == "daily-totals" and not args.table:
         parser.error("daily-totals needs --table")
     tls = _tls_from_env()
-    spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
+    spark = build_session(app_name=f"ledgerlake-{args.job}")
     if args.job == "payments-volume":
         start_payments_volume(spark, args.servers, args.checkpoint, tls=tls, quarantine=args.quarantine,
+                              input_topic=args.input_topic or PAYMENTS_TOPIC, window=args.window, delay=args.delay,
                               max_offsets_per_trigger=args.max_offsets_per_trigger)
     else:
         start_daily_totals(spark, args.servers, args.checkpoint, args.table, tls=tls,
+                           input_topic=args.input_topic or TRANSACTIONS_TOPIC, delay=args.delay,
                            max_offsets_per_trigger=args.max_offsets_per_trigger)
     spark.streams.awaitAnyTermination()
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import from_cents
 from ledgerlake.functions.timecols import utc_wall_clock
 from ledgerlake.operators.aggregates import customer_id_counts, customer_row_counts, daily_totals, windowed_volume
 from ledgerlake.operators.relational import settled, settled_advancing_time
@@ -57,19 +56,19 @@ def row_count_updates(transactions: DataFrame) -> DataFrame:
 
 
 def state_rows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """The key/value rows of a stopped query's aggregation state, or None when
-    the query never kept state."""
-    try:
-        return spark.read.format("statestore").load(checkpoint)
-    except Exception:
+    """The key/value rows of a stopped query's state, or None when the query never
+    kept state. State that cannot be read is an error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/state")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
+    return spark.read.format("statestore").load(checkpoint)
 
 
 def state_windows(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame | None:
     """The windows a stopped windowed aggregation has not emitted yet, finalised.
 
-    ``kind`` is ``"volume"`` (key: customer and window; value: cents and row
-    count) or ``"daily"`` (key: window; value: cents of absolute amounts and
+    ``kind`` is ``"volume"`` (key: customer and window; value: total and row
+    count) or ``"daily"`` (key: window; value: total of absolute amounts and
     amount count). The aggregation buffers are read by position, in the order
     the aggregates are declared, and the window is the last grouping key.
     """
@@ -78,16 +77,18 @@ def state_windows(spark: SparkSession, checkpoint: str, kind: str) -> DataFrame
         return None
     keys = rows.schema["key"].dataType.names
     buffers = rows.schema["value"].dataType.names
-    cents, count = F.col("value")[buffers[0]], F.col("value")[buffers[1]]
+    # A decimal sum keeps the total and whether it has seen no amount yet.
+    total = F.when(~F.col("value")[buffers[1]], F.col("value")[buffers[0]]).cast(TOTAL_AMOUNT)
+    count = F.col("value")[buffers[2]]
     window = F.col("key")[keys[-1]]
     if kind == "volume":
         return rows.select(F.col("key")[keys[0]].alias("customerId"),
-                           from_cents(cents).cast(TOTAL_AMOUNT).alias("totalAmount"),
+                           total.alias("totalAmount"),
                            count.alias("count"),
                            window["start"].alias("windowStart"), window["end"].alias("windowEnd"))
     if kind == "daily":
         return rows.select(utc_wall_clock(window["start"]).alias("window_start"),
                            utc_wall_clock(window["end"]).alias("window_end"),
-                           from_cents(cents).cast(TOTAL_AMOUNT).alias("total_amount"),
+                           total.alias("total_amount"),
                            count.alias("total_count"))
     raise ValueError(f"unknown window state kind: {kind!r}")

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.money import from_cents, to_cents
+from ledgerlake.streaming.incremental import state_rows
 from ledgerlake.functions.timecols import duration_micros
 from ledgerlake.schemas import TRANSACTION_AMOUNT
 
@@ -155,9 +156,8 @@ def waiting_rows_in_state(spark, checkpoint: str, frame: str = "7 days") -> Data
     totals are computed from the state alone (``mapInPandas`` over the state
     rows), as the query would have when the watermark passed them.
     """
-    try:
-        rows = spark.read.format("statestore").load(checkpoint)
-    except Exception:
+    rows = state_rows(spark, checkpoint)
+    if rows is None:
         return None
     width = duration_micros(frame)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
