@@ -74,43 +74,46 @@ def repeated_windows(docs: DataFrame, length: int, key: str, text: str) -> DataF
             later, kept = _later(hashes, ids)
             for known, rows in ((False, kept), (True, later)):
                 part = (hashes[rows] % np.uint64(parts)).astype(np.int32)
-                order = np.lexsort((ids[rows], part))
-                part, own, hashed = part[order], ids[rows][order], hashes[rows][order]
-                for p, start, end in _runs(part):
-                    keys, lists = _lists(own[start:end], hashed[start:end])
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([p], pa.int32()),
-                            pa.array([known]),
-                            _single(pa.array(keys)),
-                            _single(pa.array(np.diff(lists.offsets.to_numpy()))),
-                            _single(lists.values),
-                        ],
-                        names=["part", "known", "ids", "counts", "hashes"],
-                    )
+                yield from _packed(part, known, ids[rows], hashes[rows])
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[bool, list] = {False: [], True: []}
+    def read(batches: Iterator[pa.RecordBatch]) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
+        found: dict[bool, list] = {known: [(np.empty(0, np.int64), np.empty(0, np.uint64))] for known in (False, True)}
         for batch in batches:
-            for known, ids, counts, hashes in zip(*(batch.column(i) for i in range(1, 5))):
-                values = [x.values.to_numpy() for x in (ids, counts, hashes)]
-                found[known.as_py()].append((np.repeat(values[0], values[1]), values[2].view(np.uint64)))
-        ids, hashes = (np.concatenate([x[i] for x in found[False]]) if found[False] else np.empty(0, t) for i, t in enumerate((np.int64, np.uint64)))
+            for known, *lists in zip(*(batch.column(i) for i in range(1, 5))):
+                ids, counts, hashes = (x.values.to_numpy() for x in lists)
+                found[known.as_py()].append((np.repeat(ids, counts), hashes.view(np.uint64)))
+        return {known: tuple(map(np.concatenate, zip(*rows))) for known, rows in found.items()}
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = read(batches)
+        (ids, hashes), (known_ids, known_hashes) = found[False], found[True]
         later, _ = _later(hashes, ids)
-        ids = np.concatenate([ids[later], *(x[0] for x in found[True])])
-        hashes = np.concatenate([hashes[later], *(x[1] for x in found[True])])
+        ids, hashes = np.r_[ids[later], known_ids], np.r_[hashes[later], known_hashes]
+        owner = ((ids.view(np.uint64) * BASE >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+        yield from _packed(owner, True, ids, hashes)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes = read(batches)[True]
         order = np.argsort(ids, kind="stable")
         keys, lists = _lists(ids[order], hashes[order])
         for start in range(0, len(keys), 10_000):
             yield pa.RecordBatch.from_arrays([pa.array(keys[start : start + 10_000]), lists[start : start + 10_000]], names=["key", "windows"])
 
-    sent = docs.select(key, text).mapInArrow(collect, "part int, known boolean, ids array<bigint>, counts array<int>, hashes array<bigint>")
-    return (
-        sent.repartitionById(parts, F.col("part"))
-        .mapInArrow(settle, "key bigint, windows array<bigint>")
-        .groupBy("key")
-        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
-    )
+    packed = "part int, known boolean, ids array<bigint>, counts array<int>, hashes array<bigint>"
+    by_hash = docs.select(key, text).mapInArrow(collect, packed).repartitionById(parts, F.col("part"))
+    by_document = by_hash.mapInArrow(settle, packed).repartitionById(parts, F.col("part"))
+    return by_document.mapInArrow(gather, "key bigint, windows array<bigint>")
+
+
+def _packed(part: np.ndarray, known: bool, ids: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each part: its ids, how many hashes each has, and the hashes."""
+    order = np.lexsort((ids, part))
+    part, ids, hashes = part[order], ids[order], hashes[order]
+    for p, start, end in _runs(part):
+        keys, lists = _lists(ids[start:end], hashes[start:end])
+        counts = pa.array(np.diff(lists.offsets.to_numpy()))
+        columns = [pa.array([p], pa.int32()), pa.array([known]), _single(pa.array(keys)), _single(counts), _single(lists.values)]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "known", "ids", "counts", "hashes"])
 
 
 def _runs(sorted_values: np.ndarray) -> list[tuple[int, int, int]]:
