@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from ledgerlake.llm.arrow import appended, in_slices, number_lists, schema_with
 from ledgerlake.session import materialize
 
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Signs that often follow a word.
 ENDS = (".", ",", "!", "?", ";", ":")
 
