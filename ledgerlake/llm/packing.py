@@ -17,6 +17,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -29,8 +30,8 @@ from ledgerlake.llm.arrow import appended, in_slices, number_lists, schema_with
 from ledgerlake.session import materialize
 
 REMEMBERED = 300_000
-#: Signs that often follow a word.
-ENDS = (".", ",", "!", "?", ";", ":")
+#: Signs that are a word of their own behind letters, however many follow each other. (The apostrophe is not: it starts endings such as ``'s``.)
+SIGNS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 class WordIds:
@@ -41,7 +42,7 @@ class WordIds:
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
@@ -50,8 +51,12 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # For text that is lower-case letters and spaces already.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
         self.letters: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -60,7 +65,11 @@ class WordIds:
         """Encodes words of letters alone, many in one text: each ends with the only token that can end a word."""
         for at in range(0, len(words), 2000):
             some = words[at : at + 2000]
-            ids = self._encode(" ".join(some))
+            text = normalize("NFC", " ".join(some))
+            if text.replace(" ", "").isalpha():
+                ids = np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4")
+            else:  # a few letters are written as a letter and a mark
+                ids = self._encode(text)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some) and ends[-1] == len(ids):
                 whole, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
@@ -70,20 +79,24 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known, self.letters = {}, {}
+            self.known, self.letters, self.signs = {}, {}, {"": b""}
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if new := set(chain.from_iterable(words)).difference(self.known):
-            # A word is mostly letters with perhaps a sign behind them, which is a word of its own.
+            # A word is mostly letters with perhaps signs behind them, which are a word of their own.
             parts = {}
             for word in new:
-                core, sign = (word[:-1], word[-1]) if word[-1:] in ENDS else (word, "")
+                core = word.rstrip(SIGNS)
                 plain = core.lower()
-                parts[word] = (plain, sign) if plain.isalpha() and "Σ" not in core else None
-            letters = {p[0] for p in parts.values() if p}.difference(self.letters)
-            self._learn_letters(list(letters))
-            signs = {s: self._encode(s).tobytes() for s in ("", *ENDS)}
+                parts[word] = (plain, word[len(core) :]) if plain.isalpha() and "Σ" not in core else None
+            self._learn_letters(list({p[0] for p in parts.values() if p}.difference(self.letters)))
             for word, part in parts.items():
-                self.known[word] = self.letters[part[0]] + signs[part[1]] if part else self._encode(word).tobytes()
+                if part:
+                    letters, signs = part
+                    if signs not in self.signs:
+                        self.signs[signs] = self._encode(signs).tobytes()
+                    self.known[word] = self.letters[letters] + self.signs[signs]
+                else:
+                    self.known[word] = self._encode(word).tobytes()
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
