@@ -46,8 +46,8 @@ def watermark_before_arrival(messages: DataFrame, event_time: str, arrival: str
     before_bucket = (per_bucket.select("_a", "_h", F.max("_m").over(within_hour).alias("_wm"))
                      .join(before_hour, F.col("_h") == F.col("_ph"), "left")
                      .select(F.col("_a").alias("_pa"), F.greatest("_wm", "_phm").alias("_pm")))
-    order = [F.col(arrival), F.col("partition"), F.col("offset")]
-    in_bucket = Window.partitionBy("_a").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = (Window.partitionBy("_a").orderBy(F.unix_micros(F.col(arrival)))
+                 .rangeBetween(Window.unboundedPreceding, -1))
     running = arrived.withColumn("_im", F.max(F.unix_micros(F.col(event_time))).over(in_bucket))
     # The bucket table is small, but its size follows the replayed time span, so
     # the join strategy is left to adaptive execution, which broadcasts it only
@@ -77,6 +77,27 @@ def late_rows(messages: DataFrame, event_time: str = "settledAt", arrival: str =
     return kept if status is None else kept.where(F.col("status") == F.lit(status))
 
 
+def delay_losses(messages: DataFrame, delays: list[int], window: str = "10 minutes") -> DataFrame:
+    """What each watermark delay (in seconds) would lose of the settled payments.
+
+    ``messages`` are decoded payments with their arrival time ``record_ts``, taken one by
+    one in that order. One row for each delay, also where nothing is lost: number and
+    absolute total of the lost rows, and the number of all settled rows. The messages
+    are read once for all delays.
+    """
+    size = duration_micros(window)
+    marked = watermark_before_arrival(messages, "settledAt").where("status = 'Settled' and settledAt is not null")
+    end = (bucket_of(F.col("settledAt"), size) + 1) * size
+    behind = marked.select("amount", (F.unix_micros("watermark") - end).alias("behind"))
+    lost = [F.col("behind") >= F.lit(d * 1_000_000) for d in delays]
+    sums = behind.agg(F.count(F.lit(1)).alias("settledCount"), *[
+        F.struct(F.lit(d).cast("bigint").alias("delaySeconds"), F.count_if(is_lost).alias("lostCount"),
+                 F.coalesce(sum_abs_amount(F.when(is_lost, F.col("amount"))), F.lit(0).cast("decimal(38,2)")).alias("lostAmount")
+                 ).alias(f"_{d}") for d, is_lost in zip(delays, lost)])
+    return sums.select("settledCount", F.inline(F.array(*[f"_{d}" for d in delays]))).select(
+        "delaySeconds", "lostCount", "lostAmount", "settledCount")
+
+
 def late_rows_report(messages: DataFrame, **kwargs) -> DataFrame:
     """Late settled payments per customer and window: how many were dropped, their
     signed total, and the arrival span of the dropped messages."""

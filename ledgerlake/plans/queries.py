@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import json_decode as jd
 from ledgerlake.functions import json_encode as je
 from ledgerlake.operators import aggregates as agg
-from ledgerlake.operators.lateness import late_rows_report, late_transactions_report
+from ledgerlake.operators import settlement
+from ledgerlake.operators.lateness import delay_losses, late_rows_report, late_transactions_report
 from ledgerlake.operators.lifecycle import expand_lifecycle
 from ledgerlake.operators.relational import scan_transactions, settled
 from ledgerlake.operators.trailing import trailing_totals
@@ -239,6 +240,16 @@ def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows_report(decoded_payments(spark, tables_dir))
 
 
+def watermark_delay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the payment-volume job would lose as late, for delays from none to a week."""
+    return delay_losses(decoded_payments(spark, tables_dir), [0, 60, 600, 3_600, 21_600, 86_400, 604_800])
+
+
+def settlement_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 95th percentile and longest time to settle, per UTC day of creation."""
+    return settlement.settlement_times(tables.transaction_log(spark, tables_dir))
+
+
 # --- expected results in SQL ----------------------------------------------------------
 # Independent statements of what the typed-table queries return, written for
 # DuckDB over the same Parquet tables registered as views under their names.
@@ -343,6 +354,20 @@ SELECT id, status, createdAt, settledAt, customerId, currency, amount
 FROM txn_log WHERE status = 'Settled'
 """
 
+SETTLEMENT_TIMES_SQL = """
+SELECT make_timestamp(d * 86400000000) AS window_start,
+       make_timestamp((d + 1) * 86400000000) AS window_end,
+       CAST(MAX(total) AS BIGINT) AS settled_count,
+       MIN(ms) FILTER (WHERE place * 100 >= total * 50) AS median_ms,
+       MIN(ms) FILTER (WHERE place * 100 >= total * 95) AS p95_ms,
+       MAX(ms) AS max_ms
+FROM (SELECT d, ms, ROW_NUMBER() OVER (PARTITION BY d ORDER BY ms) AS place, COUNT(*) OVER (PARTITION BY d) AS total
+      FROM (SELECT CAST(floor(epoch_us(createdAt) / 86400000000) AS BIGINT) AS d,
+                   CAST(floor(epoch_us(settledAt) / 1000) - floor(epoch_us(createdAt) / 1000) AS BIGINT) AS ms
+            FROM txn_log WHERE status = 'Settled' AND createdAt IS NOT NULL AND settledAt IS NOT NULL) AS timed) AS placed
+GROUP BY d
+"""
+
 #: Query name -> the SQL stating its result.
 EXPECTED_SQL = {
     "payments_volume": SETTLED_VOLUME_10_MINUTES_SQL,
@@ -356,5 +381,6 @@ EXPECTED_SQL = {
     "customer_id_counts": IDS_PER_CUSTOMER_SQL,
     "trailing_week_totals": TRAILING_WEEK_SQL,
     "lifecycle_rows": LIFECYCLE_ROWS_SQL,
+    "settlement_times": SETTLEMENT_TIMES_SQL,
     "payment_trailing_week_totals": PAYMENT_TRAILING_WEEK_SQL,
 }

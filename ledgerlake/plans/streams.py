@@ -24,26 +24,29 @@ from ledgerlake.schemas import DAILY_TOTAL, PAYMENT_WINDOW, TRAILING_TOTAL
 from ledgerlake.session import fresh_dir, session_conf
 from ledgerlake.sources import tables
 from ledgerlake.sources.files import FILE_TABLE_OPTIONS
-from ledgerlake.sources.replay import Replay, arrival_order, stored_order
+from ledgerlake.sources.replay import POSITION, Replay, arrival_order, with_position
 from ledgerlake.streaming import incremental as inc
 from ledgerlake.streaming.sinks import FolderSink, run_available
 from ledgerlake.streaming.trailing_state import trailing_totals_stream, waiting_rows_in_state
 
 #: Slices a table is replayed in; each slice is one restart of the query.
 TABLE_SLICES = 2
-#: Slices a captured topic is replayed in, by broker arrival time.
+#: Slices a captured topic is replayed in, by broker arrival time, where no row can be late.
 TOPIC_SLICES = 3
+#: Arrival time that each micro-batch of a job with a watermark covers.
+BATCH_SPAN = "1 day"
 #: Watermark delay of the typed-table streams: longer than any lateness in the
 #: data, so every row counts and the result equals the batch query.
 GENEROUS_DELAY = "10 days"
 
 
 def _replay_table(spark: SparkSession, source: DataFrame, base: str, slices: int) -> Replay:
-    return Replay(source, f"{base}/landing", stored_order(), slices)
+    return Replay(with_position(source), f"{base}/landing", POSITION, slices)
 
 
-def _replay_topic(spark: SparkSession, source: DataFrame, base: str, slices: int) -> Replay:
-    return Replay(source, f"{base}/landing", arrival_order(), slices)
+def _replay_topic(spark: SparkSession, source: DataFrame, base: str, slices: int = 1,
+                  span: str | None = None) -> Replay:
+    return Replay(source, f"{base}/landing", arrival_order(), slices, span)
 
 
 def _run(replay: Replay, spark: SparkSession, start) -> object:
@@ -66,6 +69,33 @@ def _run(replay: Replay, spark: SparkSession, start) -> object:
     return query
 
 
+def _run_live(replay: Replay, spark: SparkSession, start) -> None:
+    """Feed the slices to a running query, each as one micro-batch, in order.
+
+    ``start(stream, then)`` gives a writer that calls ``then`` after each batch; the next
+    slice lands there, so that a batch never sees half of one. Half way the query is
+    stopped and resumes from its checkpoint. Rows are late by the watermark that all
+    batches before theirs have reached (with several stateful steps in one query, Spark
+    would go by the one before). Once no slice is left, a batch without data emits what
+    the last one closed.
+    """
+    left = list(range(replay.slices))
+    for until in (len(left) // 2, 0):
+        def land_next() -> None:
+            if len(left) > until:
+                replay.land(left.pop(0))
+
+        land_next()
+        with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "true",
+                          ("spark.sql.streaming.statefulOperator.allowMultiple", "false"),
+                          ("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))):
+            query = start(replay.stream(spark), land_next).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
 def _flush(sink: FolderSink, remaining: DataFrame | None) -> None:
     """Write what a bounded run still holds in its state as the last batch."""
     if remaining is not None:
@@ -149,19 +179,19 @@ def customer_counts_stream_job(spark: SparkSession, tables_dir: str, slices: int
     return _latest_counts(sink.read(spark))
 
 
-def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int = TOPIC_SLICES) -> DataFrame:
+def payments_volume_stream_job(spark: SparkSession, tables_dir: str, span: str = BATCH_SPAN) -> DataFrame:
     """The payment-volume job on the payments topic replayed in arrival order:
     messages that break strict decoding go to a quarantine folder, the rest are
     totalled per customer and 10-minute window under a zero-delay watermark
     (late messages are dropped) and published as JSON when each window closes."""
     base = fresh_dir(spark, "payments-volume-job")
     source = tables.read_table(spark, tables_dir, tables.PAYMENT_FEED)
-    replay = _replay_topic(spark, source, base, slices)
+    replay = _replay_topic(spark, source, base, span=span)
     quarantine = FolderSink(f"{base}/quarantine")
     output = FolderSink(f"{base}/output")
 
-    _run(replay, spark, lambda s: output.attach(
-        payment_volume_workflow(s, on_violation="skip"), f"{base}/checkpoint"))
+    _run_live(replay, spark, lambda s, then: output.attach(
+        payment_volume_workflow(s, on_violation="skip"), f"{base}/checkpoint", then=then))
     # The quarantine query is stateless; it catches up with every landed slice in one run.
     with session_conf(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
         run_available(quarantine.attach(jd.payment_violations(replay.stream(spark), keep=source.columns),
@@ -171,13 +201,37 @@ def payments_volume_stream_job(spark: SparkSession, tables_dir: str, slices: int
     return output.read(spark)
 
 
-def daily_totals_stream_job(spark: SparkSession, tables_dir: str, slices: int = TOPIC_SLICES) -> DataFrame:
+def daily_totals_stream_job(spark: SparkSession, tables_dir: str, span: str = BATCH_SPAN) -> DataFrame:
     """The daily-totals job on the transactions topic replayed in arrival order:
     lenient decoding, zero-delay watermark on createdAt (late messages dropped),
     each closed day appended to the JSON-lines file table."""
     base = fresh_dir(spark, "daily-totals-job")
-    replay = _replay_topic(spark, tables.read_table(spark, tables_dir, tables.TRANSACTION_FEED), base, slices)
+    replay = _replay_topic(spark, tables.read_table(spark, tables_dir, tables.TRANSACTION_FEED), base, span=span)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
-    _run(replay, spark, lambda s: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint"))
+    _run_live(replay, spark, lambda s, then: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint", then=then))
     _flush(sink, inc.state_windows(spark, f"{base}/checkpoint", "daily"))
     return sink.read(spark, DAILY_TOTAL)
+
+
+def payments_volume_stream_job_output(spark: SparkSession, tables_dir: str, span: str = "6 hours",
+                                      delay: str = "0 seconds") -> DataFrame:
+    """The records that the payment-volume job publishes if each ``span`` of arrivals is
+    one micro-batch. Payments are decoded leniently; windows still open at the end of
+    the topic are not published."""
+    base = fresh_dir(spark, "payments-volume-output")
+    replay = _replay_topic(spark, tables.payment_feed(spark, tables_dir), base, span=span)
+    sink = FolderSink(f"{base}/output")
+    _run_live(replay, spark, lambda s, then: sink.attach(
+        je.encode_payment_windows(inc.payment_volume_stream(jd.decode_payments(s), delay)), f"{base}/checkpoint", then=then))
+    return sink.read(spark, "key string, value string")
+
+
+def daily_totals_stream_job_output(spark: SparkSession, tables_dir: str, span: str = "6 hours",
+                                   delay: str = "0 seconds") -> DataFrame:
+    """The days that the daily-totals job appends to its file table if each ``span`` of
+    arrivals is one micro-batch; days still open at the end of the topic are left out."""
+    base = fresh_dir(spark, "daily-totals-output")
+    replay = _replay_topic(spark, tables.transaction_feed(spark, tables_dir), base, span=span)
+    sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
+    _run_live(replay, spark, lambda s, then: sink.attach(daily_totals_workflow(s, delay), f"{base}/checkpoint", then=then))
+    return sink.read(spark, DAILY_TOTAL)

@@ -16,31 +16,42 @@ that column, which reaches the Parquet scan and skips row groups outside it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.timecols import duration_micros
+
+#: Column that :func:`with_position` adds; it is not landed.
+POSITION = "_position"
+
 
 class Replay:
     """Land ``source`` in ``landing`` in ``slices`` ordered slices.
 
-    ``order`` is the name of a timestamp column or any column expression.
+    ``order`` is the name of a timestamp column or any column expression. With a
+    ``span`` such as ``"6 hours"``, a timestamp column is cut into slices of that
+    length, aligned to UTC midnight, however many that gives.
     """
 
-    def __init__(self, source: DataFrame, landing: str, order: str | Column, slices: int = 1):
+    def __init__(self, source: DataFrame, landing: str, order: str | Column, slices: int = 1,
+                 span: str | None = None):
         if slices < 1:
             raise ValueError("slices must be at least 1")
         self.landing = landing
-        self.slices = slices
-        self.schema = source.schema
-        self._columns = source.columns
+        self._columns = [c for c in source.columns if c != POSITION]
+        self.schema = source.select(*self._columns).schema
         self._time_column = order if isinstance(order, str) and dict(source.dtypes).get(order) == "timestamp" else None
         order_col = F.col(order) if isinstance(order, str) else order
         value = F.unix_micros(order_col) if self._time_column else order_col
         ordered = source.withColumn("_order", value.cast("double"))
-        low, high = ordered.agg(F.min("_order"), F.max("_order")).first()
-        self._low = low if low is not None else 0.0
-        width = ((high if high is not None else 0.0) - self._low) / slices
-        self._width = width if width > 0 else 1.0
+        low, high = (v or 0.0 for v in ordered.agg(F.min("_order"), F.max("_order")).first())
+        if span:
+            self._width = float(duration_micros(span))
+            self._low = low // self._width * self._width
+            self.slices = int((high - self._low) // self._width) + 1
+        else:
+            self._low, self.slices = low, slices
+            self._width = (high - low) / slices or 1.0
         self._source = source
         self._ordered = ordered
 
@@ -78,9 +89,15 @@ class Replay:
         return spark.read.schema(self.schema).parquet(self.landing)
 
 
-def stored_order() -> Column:
-    """Position of a row in the table's stored order."""
-    return F.monotonically_increasing_id()
+def with_position(table: DataFrame) -> DataFrame:
+    """Adds each row's place in the stored table: its files from the oldest to the
+    newest (by path where equally old), the rows of each file as they stand there."""
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    marked = table.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    starts = (marked.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
+    return marked.join(starts, "_file").select(*table.columns, (F.col("_start") + F.col("_row")).alias(POSITION))
 
 
 def arrival_order(arrival: str = "record_ts") -> str:

@@ -12,6 +12,7 @@ list the batch folders recursively.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,19 @@ class FolderSink:
             batch = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         batch.write.mode("overwrite").format(self.fmt).options(**self.options).save(self.batch_path(batch_id))
 
-    def attach(self, stream: DataFrame, checkpoint: str, output_mode: str = "append") -> DataStreamWriter:
-        """A writer that sends ``stream`` to this sink, checkpointed at ``checkpoint``."""
+    def attach(self, stream: DataFrame, checkpoint: str, output_mode: str = "append",
+               then: Callable[[], None] | None = None) -> DataStreamWriter:
+        """A writer that sends ``stream`` to this sink, checkpointed at ``checkpoint``;
+        ``then`` is called after each batch, before the next one looks for data."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch, batch_id)
+            if then:
+                then()
+
         self._run = "run-" + hashlib.sha256(checkpoint.encode("utf-8")).hexdigest()[:16]
         return (stream.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", checkpoint)
-                .foreachBatch(self.write_batch))
+                .foreachBatch(write))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read.format(self.fmt).options(**self.options).option("recursiveFileLookup", "true")
