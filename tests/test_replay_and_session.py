@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import checkpoint_root, fresh_dir, session_conf
 from ledgerlake.sources import tables
-from ledgerlake.sources.replay import Replay, arrival_order, stored_order
+from ledgerlake.sources.replay import POSITION, Replay, arrival_order, with_position
 from tests.helpers import assert_same, spark_rows
 
 
@@ -32,7 +32,7 @@ def test_replay_lands_every_row_once_in_order(spark, data_dir, tmp_path):
 
 def test_replay_of_a_table_in_stored_order(spark, data_dir, tmp_path):
     log = tables.transaction_log(spark, f"{data_dir}/odd")
-    replay = Replay(log, str(tmp_path / "landing"), stored_order(), slices=3)
+    replay = Replay(with_position(log), str(tmp_path / "landing"), POSITION, slices=3)
     for index in range(replay.slices):
         replay.land(index)
     assert_same(spark_rows(replay.landed(spark)), spark_rows(log))
