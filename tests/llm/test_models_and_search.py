@@ -42,6 +42,21 @@ def test_quality_rejects_junk_and_keeps_unseen_good_text(spark):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def test_every_trusted_word_counts_as_itself(spark):
+    """The words are invented; each of 40,000 is in two trusted texts, always before the same other."""
+    rows = [(i, " ".join(f"w{j}a w{j}b" for j in range(i % 200 * 100, i % 200 * 100 + 100))) for i in range(400)]
+    trusted = spark.createDataFrame(rows, "doc_id bigint, text string")
+    told = [(1, rows[0][1]), (2, rows[199][1]), (3, " ".join(f"x{j}a x{j}b" for j in range(100))), (4, ""), (5, None)]
+    docs = spark.createDataFrame(told, "doc_id bigint, text string")
+    found = []
+    for common in (0, 50, quality.COMMON):  # which weights travel how does not change them
+        model = quality.Model(trusted, "text", common)
+        found.append({r.doc_id: r.perplexity for r in quality.perplexities(docs, model).collect()})
+    assert all(np.isclose(f[i], found[0][i], rtol=1e-4) for f in found for i in (1, 2, 3))
+    first, last, unknown, *empty = (found[0][i] for i in range(1, 6))
+    assert np.isclose(first, last, rtol=0.01) and unknown > 40_000 and empty == [None, None]
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [v.tolist() for v in draw.normal(size=(400, 6))] + [[0.5] * 6] * 100
