@@ -53,42 +53,51 @@ class Texts:
         return np.bincount(self.slots, by_text[self.rows], size), by_text.sum()
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 100, rate: float = 2.0, decay: float = 1e-3, rare: float = 0.005) -> tuple[np.ndarray, float]:
-    """Weights of the slots and a bias, by gradient descent on the non-negative risk with the logistic loss.
+def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 200, decay: float = 1e-3, least: int = 3) -> tuple[np.ndarray, float]:
+    """Weights of the slots and a bias, by accelerated gradient descent on the non-negative risk with the logistic loss.
 
     A slot counts by how far its presence is from its share in the unlabelled texts, in
     units of its spread, so that common words do not stand for the length of a text.
-    Slots in a smaller share of the sample than ``rare`` keep weight zero. The result is
-    the mean over the second half of the steps. Without toxic or unlabelled texts every
-    text scores the prior.
+    Only slots in fewer than ``least`` texts keep weight zero, however large the sample is,
+    so that languages with a small share of it are learned too; ``decay`` restrains rare
+    slots. The step size follows from how strongly the slots vary together: a larger one
+    would swing between languages. Without toxic or unlabelled texts every text scores the prior.
     """
     start = float(np.log(max(prior, 1e-4) / max(1 - prior, 1e-4)))
     weights = np.zeros(SLOTS)
     if not toxic or not unlabelled:
         return weights, start
     used, counts = np.unique(np.concatenate([*toxic, *unlabelled]), return_counts=True)
-    used = used[counts >= max(3, rare * (len(toxic) + len(unlabelled)))]
+    used = used[counts >= least]
     number = np.full(SLOTS, -1)
     number[used] = np.arange(len(used))
     positive, other = (Texts([number[s][number[s] >= 0] for s in texts]) for texts in (toxic, unlabelled))
     share = np.bincount(other.slots, minlength=len(used)) / other.count
     unit = 1 / np.sqrt(share * (1 - share) + 0.01)
-    values, bias, summed = np.zeros(len(used)), start, np.zeros(len(used) + 1)
+    # The largest variance in any direction, by power iteration; the loss bends by a quarter of it at most.
+    direction, variance = np.full(len(used), 1 / np.sqrt(max(len(used), 1))), 0.0
+    for _ in range(15):
+        own = direction * unit
+        by_slot, total = other.gradient(other.logits(own, -share @ own) / other.count, len(used))
+        direction = (by_slot - share * total) * unit
+        variance = float(np.linalg.norm(direction))
+        direction = direction / max(variance, 1e-12)
+    rate = 4 / (1.2 * max(variance, 1.0))
+    values = last = np.append(np.zeros(len(used)), start)  # the bias stands last
     for step in range(steps):
-        own = values * unit
-        p, u = (t.logits(own, bias - share @ own) for t in (positive, other))
+        ahead = values + step / (step + 3) * (values - last)
+        own = ahead[:-1] * unit
+        p, u = (t.logits(own, ahead[-1] - share @ own) for t in (positive, other))
         clean_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
         if clean_risk >= 0:  # prior * (loss as toxic - loss as clean) is linear in the logit
             by_toxic, by_other = np.full(len(p), -prior / len(p)), _sigmoid(u) / len(u)
         else:  # undo what made the clean risk negative
             by_toxic, by_other = prior * _sigmoid(p) / len(p), -_sigmoid(u) / len(u)
         (a, bias_a), (b, bias_b) = positive.gradient(by_toxic, len(used)), other.gradient(by_other, len(used))
-        values = values - rate * ((a + b - share * (bias_a + bias_b)) * unit + decay * values)
-        bias -= rate * (bias_a + bias_b)
-        if step >= steps // 2:
-            summed += np.append(values, bias) / (steps - steps // 2)
-    weights[used] = summed[:-1] * unit
-    return weights, float(summed[-1] - share @ weights[used])
+        slope = (a + b - share * (bias_a + bias_b)) * unit + decay * ahead[:-1]
+        last, values = values, ahead - rate * np.append(slope, bias_a + bias_b)
+    weights[used] = values[:-1] * unit
+    return weights, float(values[-1] - share @ weights[used])
 
 
 def held_out(key: str = "doc_id"):

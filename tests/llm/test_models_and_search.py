@@ -29,6 +29,20 @@ def test_toxicity_finds_held_out_texts(spark):
     assert toxicity.classify(docs, labels.limit(0)).agg(F.max("predicted")).first()[0] == 0
 
 
+def test_toxicity_learns_a_language_with_a_small_share():
+    """Languages and insults are invented; the second language has 3 % of the texts, its insult 0.4 %."""
+    draw = random.Random(4)
+    languages = [[f"{a}{i}" for i in range(200)] for a in "vw"]
+    text = lambda language, insult="": toxicity.word_slots(prose(draw, languages[language], 40) + insult)
+    toxic = [text(0, " zorgle") for _ in range(300)] + [text(1, " mumpix") for _ in range(9)]
+    unlabelled = [text(0, " zorgle" * (i % 10 == 0)) for i in range(4000)] + [text(1, " mumpix" * (i % 15 == 0)) for i in range(120)]
+    weights, bias = toxicity.train(toxic, unlabelled, 0.1)
+    found = lambda language, insult="": np.mean([weights[text(language, insult)].sum() + bias >= 0 for _ in range(50)])
+    assert found(0, " zorgle") > 0.9 and found(1, " mumpix") > 0.5
+    assert weights[toxicity.word_slots("mumpix")].sum() > 1
+    assert found(0) < 0.1 and found(1) < 0.1
+
+
 def test_quality_rejects_junk_and_keeps_unseen_good_text(spark):
     draw, words = random.Random(2), [f"{a}{b}" for a in "abcdefgh" for b in ("la", "mi", "so", "re", "do")]
     good = [(i, prose(draw, words), "en" if i % 2 else None) for i in range(600)]
