@@ -1,11 +1,12 @@
 """Finds and masks e-mail addresses, IP addresses, card and phone numbers.
 
 Plain patterns find what stands by itself. They lose numbers that stand side by side,
-since one match runs on into the next and then fails its check. For those passages a
+since one match runs on into the next and then fails its check, and phone numbers
+without a country code. On every passage where they leave enough over, a
 semi-Markov conditional random field scores whole candidate segments by features of the
 entire span, and dynamic programming over segments of at most ``LONGEST`` pieces chooses
 boundaries and kinds together. It is trained on a bounded sample of passages on which
-the patterns are sure, alone and joined to each other.
+the patterns are sure, alone, joined to each other and with phone numbers in national form.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
+COUNTRY = re.compile(r"\+[0-9]{1,3}(?:[ .-]+|(?=\())")
+#: Phone numbers without their country code: three groups, five pairs or a long number behind an area code.
+NATIONAL = re.compile(
+    r"(?<![0-9])(?:\(?[0-9]{2,4}(?:\) ?|[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
+    r"|0[0-9](?:[ .-][0-9]{2}){4}|\(?0[0-9]{2,4}(?:\) ?|[ -])[0-9]{5,8})(?![0-9])"
+)
 
 #: Words next to each other that hold a digit or an at sign.
 PASSAGE = re.compile(r"[0-9@]\S*(?: \S*[0-9@]\S*)*")
@@ -52,11 +59,13 @@ def luhn(number: str) -> bool:
 def valid(kind: str, found: str) -> bool:
     """The check that a match of the kind's pattern has to pass."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return IP.fullmatch(found) is not None and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+    if kind == "email":
+        return HOST.search(found) is not None
     digits = "".join(DIGITS.findall(found))
     if kind == "card":
-        return 12 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+        return CARD.fullmatch(found) is not None and 12 <= len(digits) <= 19 and luhn(digits)
+    return (PHONE.fullmatch(found) or NATIONAL.fullmatch(found)) is not None and 9 <= len(digits) <= 15
 
 
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -86,6 +95,35 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def without(text: str, spans: list[Span]) -> str:
+    """The text with blanks in place of the spans."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def could_hold(left: str) -> bool:
+    """Whether any span in what the patterns left over could pass its check."""
+    return "@" in left or len(DIGITS.findall(left)) >= 9 or IP.search(left) is not None
+
+
+def nationally(text: str, spans: list[Span], sign: str = "") -> tuple[str, list[Span]]:
+    """The passage with its phone numbers in national form, their digit groups as written or parted by ``sign``."""
+    parts, moved, at, length = [], [], 0, 0
+    for kind, start, end in spans:
+        own = text[start:end]
+        if kind == "phone" and (code := COUNTRY.match(own)) and len(DIGITS.findall(own[code.end() :])) >= 9:
+            own = own[code.end() :]
+            own = sign.join(re.findall(r"[0-9]+", own)) if sign else own
+        parts += [text[at:start], own]
+        length += start - at
+        moved.append((kind, length, length + len(own)))
+        length, at = length + len(own), end
+    return "".join([*parts, text[at:]]), moved
+
+
 def _features(text: str, start: int, end: int) -> np.ndarray:
     """Slots of what describes a whole segment and its surroundings."""
     span = text[start:end]
@@ -165,8 +203,9 @@ class Lattice:
 def train(examples: list[tuple[str, list[Span]]], rounds: int = 8, rate: float = 0.2, seed: int = 7) -> np.ndarray:
     """Weights of features by kind, by gradient ascent on the likelihood of the examples' spans.
 
-    Besides each passage by itself, every round's start joins passages to each other, so
-    that the model sees borders the patterns cannot find. No examples give zero weights.
+    Besides each passage by itself, the model sees passages joined to each other, with
+    borders the patterns cannot find, and phone numbers without their country code. No
+    examples give zero weights.
     """
     weights = np.zeros((SLOTS, len(KINDS)))
     draw = random.Random(seed)
@@ -174,8 +213,10 @@ def train(examples: list[tuple[str, list[Span]]], rounds: int = 8, rate: float =
     for text, spans in examples:
         other, more = draw.choice(examples)
         joined.append((f"{text} {other}", spans + [(k, a + len(text) + 1, b + len(text) + 1) for k, a, b in more]))
+    national = [nationally(*e, sign) for e in examples for sign in ("", draw.choice(".- "))]
+    known = {text for text, _ in examples}
     prepared = []
-    for text, spans in examples + joined:
+    for text, spans in examples + joined + [e for e in national if e[0] not in known]:
         lattice, truth = Lattice(text), {(a, b): KINDS.index(k) for k, a, b in spans}
         wanted = np.zeros((len(lattice.segments), len(KINDS)))
         for n, (i, j) in enumerate(lattice.segments):
@@ -197,27 +238,23 @@ def find(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
 
     An added span overlaps none of the patterns' and passes its kind's check.
     """
-    base, failed = pattern_spans(text)
-    if not failed:
-        return base, []
-    added = []
-    doubtful = [(a, b) for _, a, b in failed]
+    base, _ = pattern_spans(text)
+    left, added = without(text, base), []
     for start, end in passages(text):
-        if any(a < end and b > start and b - a >= 9 for a, b in doubtful):
+        if could_hold(left[start:end]):
             part = text[start:end]
             for kind, a, b in Lattice(part).best(weights):
-                span = kind, start + a, start + b
-                if valid(kind, part[a:b]) and not any(x < span[2] and y > span[1] for _, x, y in base):
-                    added.append(span)
+                if valid(kind, part[a:b]) and left[start + a : start + b] == part[a:b]:
+                    added.append((kind, start + a, start + b))
     return base, added
 
 
 def examples_of(text: str) -> list[tuple[str, list[Span]]]:
-    """Passages on which the patterns are sure: no match failed its check, and none overlaps another."""
+    """Passages on which the patterns are sure: no match failed its check, none overlaps another, and nothing left over looks like a phone number."""
     base, failed = pattern_spans(text)
-    found = []
+    left, found = without(text, base), []
     for start, end in passages(text):
-        if any(a < end and b > start and b - a >= 9 for _, a, b in failed) or end - start > 200:
+        if any(a < end and b > start and b - a >= 9 for _, a, b in failed) or end - start > 200 or NATIONAL.search(left[start:end]):
             continue
         own = [(k, a - start, b - start) for k, a, b in base if start <= a and b <= end]
         if all(x[2] <= y[1] for x, y in zip(own, own[1:])):

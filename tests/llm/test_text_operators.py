@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 
@@ -122,6 +123,18 @@ def test_personal_data_side_by_side(spark):
     assert [r.text for r in masked] == ["both <phone> <card> end", None]
 
 
+def test_phone_numbers_without_country_code(spark):
+    """Numbers and addresses are made up for this test."""
+    signs = random.Random(5)
+    number = lambda: f"({signs.randrange(201, 990)}) {signs.randrange(200, 999)}-{signs.randrange(1000, 9999)}"
+    rows = [(i, f"call +1 {number()} now, order 2024-{i % 12 + 1:02}-17 10:{i % 60:02}:30 or {number()}") for i in range(80)]
+    weights = personal_data.fit(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    for phone in ("(212) 555-0147", "212.555.0147", "212-555-0147"):
+        text = f"please call {phone} today"
+        assert personal_data.find(text, weights) == ([], [("phone", 12, 12 + len(phone))])
+    assert personal_data.find("order 2024-05-17 10:20:30 came", weights) == ([], [])
+
+
 def test_fingerprints_tell_edited_from_next(docs):
     distinct = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in syncmers.edited_likeness(distinct).collect()}
