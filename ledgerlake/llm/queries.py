@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, nearest, packing, personal_data, quality, repeats, simhash, syncmers, toxicity, url_rules
+from ledgerlake.llm import bpe, collocations, nearest, packing, personal_data, quality, recurrent, repeats, simhash, syncmers, toxicity, url_rules
 
 
 #: Rules for the pages table: host, beginning of the path, verdict.
@@ -83,3 +83,13 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 2048 tokens."""
     return packing.pack(packing.token_pieces(table(spark, folder, "documents"), tokenizer_text("word_bpe_49k.json")))
+
+
+def collocation_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that keep company most in each language's documents."""
+    return collocations.mine(table(spark, folder, "documents"))
+
+
+def recurrent_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a recurrent model of six sevenths of them."""
+    return recurrent.score(table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
