@@ -97,7 +97,8 @@ def _extract(messages: DataFrame, keep: list[str], fields: list[str],
              numbers: dict[str, list[str]], with_keys: bool = False) -> DataFrame:
     """Stage one: kept columns, ``_object``, and per field its type and text
     (and exact numbers for the fields in ``numbers``, one per target type).
-    With ``with_keys`` the top-level keys are listed as sent, duplicates kept.
+    With ``with_keys`` the top-level keys are listed as sent, duplicates kept, and
+    an amount that may have more than two decimals is there as sent.
 
     The object is navigated once: it is cast to a struct of per-field
     sub-variants, and every accessor then reads a small sub-variant.
@@ -109,10 +110,12 @@ def _extract(messages: DataFrame, keep: list[str], fields: list[str],
                F.try_variant_get(v, "$[0]", members).alias("_members")]
     if with_keys:
         columns.append(F.json_object_keys(text).alias("_keys"))
+        # Parsed numbers lose their closing zeros; few messages have so many decimals that this matters.
+        columns.append(F.when(text.rlike(r"\.[0-9]{3}"), F.from_json(text, "amount string")["amount"]).alias("_amount_as_sent"))
     split = parsed.select(*columns)
     out = [*[F.col(k) for k in keep], F.col("_object")]
     if with_keys:
-        out.append(F.col("_keys"))
+        out += [F.col("_keys"), F.col("_amount_as_sent")]
     for name in fields:
         member = F.col("_members").getField(name)
         out.append(F.schema_of_variant(member).alias(_type_col(name)))
@@ -287,7 +290,8 @@ _STRICT_NUMBERS = {"amount": [PAYMENT_AMOUNT.simpleString(), _EXACT]}
 
 def _strict_amount_ok() -> Column:
     exact = F.col(_number_col("amount", _EXACT))
-    number_ok = exact.isNotNull() & (exact == F.round(exact, 2)) & (F.abs(exact) < F.lit(10 ** 16))
+    too_fine = F.coalesce(F.col("_amount_as_sent").rlike(r"^-?[0-9]+\.[0-9]{3,}\z"), F.lit(False))
+    number_ok = exact.isNotNull() & (exact == F.round(exact, 2)) & (F.abs(exact) < F.lit(10 ** 16)) & ~too_fine
     text = F.col(_text_col("amount"))
     return (F.when(~is_present("amount"), F.lit(True))
             .when(_is_number("amount"), number_ok)

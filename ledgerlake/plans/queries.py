@@ -24,6 +24,7 @@ from ledgerlake.operators.trailing import trailing_week_totals as trailing_week
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow, transactions_table
 from ledgerlake.session import fresh_dir, materialize
 from ledgerlake.sources import files, tables
+from ledgerlake.sources.stored_topic import StoredTopic
 
 TRANSACTIONS_VIEW = "transactions"
 
@@ -80,6 +81,14 @@ def transaction_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return je.encode_transactions(tables.transaction_log(spark, tables_dir))
 
 
+def transactions_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed transaction published to a topic as a message keyed by customer, in order of
+    creation, and read back from the earliest offsets as the declared table."""
+    topic = StoredTopic(spark, fresh_dir(spark, "transactions-topic"))
+    topic.publish(je.encode_transactions(tables.transaction_log(spark, tables_dir), keep=["createdAt"]), order="createdAt")
+    return jd.decode_transactions(topic.read(), keep=["key"])
+
+
 def daily_totals_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals appended to a JSON-lines file table, returned as its lines."""
     totals = agg.daily_totals(tables.transaction_log(spark, tables_dir))

@@ -4,8 +4,8 @@ Each query replays its table as a stream (see :mod:`ledgerlake.sources.replay`):
 the table is landed in ordered slices and the streaming query is run over each
 slice until it has caught up, then stopped and restarted from its checkpoint
 for the next one. Results go to a :class:`~ledgerlake.streaming.sinks.FolderSink`
-under the session's checkpoint folder, and the query returns a batch
-DataFrame over everything the stream emitted. Windowed queries are flushed at
+or, where rows change later, a :class:`~ledgerlake.streaming.result_table.ResultTable`
+under the session's checkpoint folder, and the query returns a batch DataFrame over it. Windowed queries are flushed at
 the end of the bounded input: what the query still holds in its state (open
 windows, rows waiting for the watermark) is read back with Spark's state data
 source and finalised, so the input is not read again.
@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import json_decode as jd
 from ledgerlake.functions import json_encode as je
+from ledgerlake.operators.corrections import corrected_windows
 from ledgerlake.operators.relational import settled
+from ledgerlake.plans.live_sql import keep_result
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow
-from ledgerlake.schemas import DAILY_TOTAL, PAYMENT_WINDOW, TRAILING_TOTAL
-from ledgerlake.session import fresh_dir, session_conf
+from ledgerlake.schemas import CUSTOMER_COUNT, DAILY_TOTAL, PAYMENT_COLUMNS, PAYMENT_WINDOW, TRAILING_TOTAL
+from ledgerlake.session import fresh_dir, materialize, session_conf
 from ledgerlake.sources import tables
 from ledgerlake.sources.files import FILE_TABLE_OPTIONS
 from ledgerlake.sources.replay import POSITION, Replay, arrival_order, with_position
+from ledgerlake.sources.stored_topic import StoredTopic
 from ledgerlake.streaming import incremental as inc
+from ledgerlake.streaming.result_table import ResultTable
 from ledgerlake.streaming.sinks import FolderSink, run_available
 from ledgerlake.streaming.trailing_state import trailing_totals_stream, waiting_rows_in_state
 
@@ -35,6 +39,12 @@ TABLE_SLICES = 2
 TOPIC_SLICES = 3
 #: Arrival time that each micro-batch of a job with a watermark covers.
 BATCH_SPAN = "1 day"
+#: Rows and absolute total of each status and currency.
+STATUS_TOTALS_TEXT = """
+SELECT status, currency, COUNT(*) AS totalCount, CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS totalAmount
+FROM transactions
+GROUP BY status, currency
+"""
 #: Watermark delay of the typed-table streams: longer than any lateness in the
 #: data, so every row counts and the result equals the batch query.
 GENEROUS_DELAY = "10 days"
@@ -69,7 +79,7 @@ def _run(replay: Replay, spark: SparkSession, start) -> object:
     return query
 
 
-def _run_live(replay: Replay, spark: SparkSession, start) -> None:
+def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | None = None) -> None:
     """Feed the slices to a running query, each as one micro-batch, in order.
 
     ``start(stream, then)`` gives a writer that calls ``then`` after each batch; the next
@@ -77,18 +87,19 @@ def _run_live(replay: Replay, spark: SparkSession, start) -> None:
     stopped and resumes from its checkpoint. Rows are late by the watermark that all
     batches before theirs have reached (with several stateful steps in one query, Spark
     would go by the one before). Once no slice is left, a batch without data emits what
-    the last one closed.
+    the last one closed. State is kept in ``state_tasks`` parts, one for each core by default.
     """
+    parts = str(state_tasks or spark.sparkContext.defaultParallelism)
     left = list(range(replay.slices))
     for until in (len(left) // 2, 0):
         def land_next() -> None:
-            if len(left) > until:
-                replay.land(left.pop(0))
+            while len(left) > until and not replay.land(left.pop(0)):
+                pass  # no arrivals in that span
 
         land_next()
         with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "true",
                           ("spark.sql.streaming.statefulOperator.allowMultiple", "false"),
-                          ("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))):
+                          ("spark.sql.shuffle.partitions", parts)):
             query = start(replay.stream(spark), land_next).start()
         try:
             query.processAllAvailable()
@@ -125,19 +136,13 @@ def stream_settled_transactions(spark: SparkSession, tables_dir: str, slices: in
     return sink.read(spark, source.schema)
 
 
-def _latest_counts(updates: DataFrame) -> DataFrame:
-    """The last emitted count of every customer in an update log."""
-    return updates.groupBy("customerId").agg(F.max_by("totalCount", "_batch").alias("totalCount"))
-
-
 def stream_customer_id_counts(spark: SparkSession, tables_dir: str, slices: int = TABLE_SLICES) -> DataFrame:
-    """Running non-null id count per customer, emitted as updates after each batch;
-    returns the last update of every customer."""
+    """Running non-null id count per customer, kept in a table that each batch brings up to date."""
     base = fresh_dir(spark, "stream-id-counts")
     replay = _replay_table(spark, tables.transaction_log(spark, tables_dir), base, slices)
-    sink = FolderSink(f"{base}/updates", tag_batches=True)
-    _run(replay, spark, lambda s: sink.attach(inc.id_count_updates(s), f"{base}/checkpoint", "update"))
-    return _latest_counts(sink.read(spark))
+    table = ResultTable(spark, f"{base}/counts", CUSTOMER_COUNT, keys=["customerId"])
+    _run(replay, spark, lambda s: table.attach(inc.id_count_updates(s), f"{base}/checkpoint"))
+    return table.read()
 
 
 def stream_daily_totals(spark: SparkSession, tables_dir: str, delay: str = GENEROUS_DELAY,
@@ -169,14 +174,40 @@ def stream_trailing_week_totals(spark: SparkSession, tables_dir: str, delay: str
 
 def customer_counts_stream_job(spark: SparkSession, tables_dir: str, slices: int = TOPIC_SLICES) -> DataFrame:
     """Decoded transaction messages counted per customer from the earliest offset,
-    upserted after each batch into a table keyed by customer (an update log
-    read as its latest row per key), resuming from the checkpoint after every stop."""
+    upserted after each batch into a table keyed by customer, resuming from the
+    checkpoint after every stop."""
     base = fresh_dir(spark, "customer-counts-job")
     replay = _replay_topic(spark, tables.read_table(spark, tables_dir, tables.TRANSACTION_FEED), base, slices)
-    sink = FolderSink(f"{base}/counts", tag_batches=True)
-    _run(replay, spark, lambda s: sink.attach(
-        inc.row_count_updates(jd.decode_transactions(s)), f"{base}/checkpoint", "update"))
-    return _latest_counts(sink.read(spark))
+    table = ResultTable(spark, f"{base}/counts", CUSTOMER_COUNT, keys=["customerId"])
+    _run(replay, spark, lambda s: table.attach(
+        inc.row_count_updates(jd.decode_transactions(s)), f"{base}/checkpoint"))
+    return table.read()
+
+
+def payment_status_table_job(spark: SparkSession, tables_dir: str, slices: int = TOPIC_SLICES) -> DataFrame:
+    """A table of every payment's current state, brought up to date after each batch of
+    status messages. The message with the latest event time counts, however late it comes."""
+    base = fresh_dir(spark, "payment-status-job")
+    replay = _replay_topic(spark, tables.payment_feed(spark, tables_dir), base, slices)
+    table = inc.payment_status_table(spark, f"{base}/payments")
+    _run(replay, spark, lambda s: table.attach(inc.payment_states(s), f"{base}/checkpoint", "append"))
+    return table.read().select(*PAYMENT_COLUMNS)
+
+
+def transactions_live_sql_job(spark: SparkSession, tables_dir: str, text: str = STATUS_TOTALS_TEXT,
+                              slices: int = TOPIC_SLICES) -> DataFrame:
+    """The result of a SQL text over the live transactions topic, up to date after each batch."""
+    base = fresh_dir(spark, "live-sql-job")
+    replay = _replay_topic(spark, tables.transaction_feed(spark, tables_dir), base, slices)
+    results = []
+
+    def start(stream: DataFrame):
+        table, writer = keep_result(stream, text, f"{base}/result", f"{base}/checkpoint")
+        results.append(table)
+        return writer
+
+    _run(replay, spark, start)
+    return results[-1].read()
 
 
 def payments_volume_stream_job(spark: SparkSession, tables_dir: str, span: str = BATCH_SPAN) -> DataFrame:
@@ -208,7 +239,7 @@ def daily_totals_stream_job(spark: SparkSession, tables_dir: str, span: str = BA
     base = fresh_dir(spark, "daily-totals-job")
     replay = _replay_topic(spark, tables.read_table(spark, tables_dir, tables.TRANSACTION_FEED), base, span=span)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
-    _run_live(replay, spark, lambda s, then: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint", then=then))
+    _run_live(replay, spark, lambda s, then: sink.attach(daily_totals_workflow(s), f"{base}/checkpoint", then=then), state_tasks=1)
     _flush(sink, inc.state_windows(spark, f"{base}/checkpoint", "daily"))
     return sink.read(spark, DAILY_TOTAL)
 
@@ -233,5 +264,17 @@ def daily_totals_stream_job_output(spark: SparkSession, tables_dir: str, span: s
     base = fresh_dir(spark, "daily-totals-output")
     replay = _replay_topic(spark, tables.transaction_feed(spark, tables_dir), base, span=span)
     sink = FolderSink(f"{base}/transactions_daily", fmt="json", options=FILE_TABLE_OPTIONS)
-    _run_live(replay, spark, lambda s, then: sink.attach(daily_totals_workflow(s, delay), f"{base}/checkpoint", then=then))
+    _run_live(replay, spark, lambda s, then: sink.attach(daily_totals_workflow(s, delay), f"{base}/checkpoint", then=then), state_tasks=1)
     return sink.read(spark, DAILY_TOTAL)
+
+
+def payments_volume_corrections_job(spark: SparkSession, tables_dir: str, span: str = "6 hours",
+                                    delay: str = "0 seconds") -> DataFrame:
+    """Corrected totals for every customer window that the payment-volume job published short,
+    or not at all, because it dropped late payments. They are also published as messages, in
+    the job's own form."""
+    published = payments_volume_stream_job_output(spark, tables_dir, span, delay)
+    payments = materialize(jd.decode_payments(tables.payment_feed(spark, tables_dir), keep=["record_ts"]))
+    corrected = materialize(corrected_windows(payments, published, span, delay=delay))
+    StoredTopic(spark, fresh_dir(spark, "corrections-topic")).publish(je.encode_payment_windows(corrected))
+    return corrected

@@ -100,7 +100,9 @@ def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str,
             .option("checkpointLocation", checkpoint))
 
 
-def publish(records: DataFrame, servers: str, topic: str, tls: PemTls | None = None) -> None:
-    """Publish a batch of ``key``/``value`` rows to ``topic``."""
+def publish(records: DataFrame, servers: str, topic: str, tls: PemTls | None = None, order: str | None = None) -> None:
+    """Publish a batch of ``key``/``value`` rows to ``topic``; those of one key by the ``order`` column, if given."""
+    if order:  # a topic keeps the order in which one task sends
+        records = records.repartition("key").sortWithinPartitions("key", order)
     (records.select(F.col("key").cast("string"), F.col("value").cast("string"))
      .write.format("kafka").options(**sink_options(servers, topic, tls)).save())

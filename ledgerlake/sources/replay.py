@@ -1,17 +1,11 @@
 """Replaying a bounded table as a stream.
 
-A captured topic or a table is landed, slice by slice, in a folder that a file
-stream reads. Slices follow an order column -- broker arrival time for a
-topic, stored order for a table -- so each slice becomes its own micro-batch
-sequence and the stream sees the data in that order. Running the query once
-per slice also stops and resumes it from its checkpoint every time, which is
-how a continuously running job meets new data.
-
-Slices are cut by value ranges of the order column between its minimum and
-maximum, found with one small aggregate; each slice is written by a
-distributed job and nothing passes through the driver. When the order is a
-timestamp column (broker arrival time), a slice is a plain range predicate on
-that column, which reaches the Parquet scan and skips row groups outside it.
+One distributed job writes a captured topic or a table into a folder for each slice. Slices
+follow an order column -- broker arrival time for a topic, stored order for a table -- and are
+cut by ranges of its values. A slice is landed by moving its folder to where a file stream
+reads, so the stream sees the slice whole, and landing costs no job of its own. Running the
+query once per slice also stops and resumes it from its checkpoint every time, which is how a
+continuously running job meets new data.
 """
 
 from __future__ import annotations
@@ -40,9 +34,9 @@ class Replay:
         self.landing = landing
         self._columns = [c for c in source.columns if c != POSITION]
         self.schema = source.select(*self._columns).schema
-        self._time_column = order if isinstance(order, str) and dict(source.dtypes).get(order) == "timestamp" else None
         order_col = F.col(order) if isinstance(order, str) else order
-        value = F.unix_micros(order_col) if self._time_column else order_col
+        is_time = isinstance(order, str) and dict(source.dtypes).get(order) == "timestamp"
+        value = F.unix_micros(order_col) if is_time else order_col
         ordered = source.withColumn("_order", value.cast("double"))
         low, high = (v or 0.0 for v in ordered.agg(F.min("_order"), F.max("_order")).first())
         if span:
@@ -52,41 +46,41 @@ class Replay:
         else:
             self._low, self.slices = low, slices
             self._width = (high - low) / slices or 1.0
-        self._source = source
         self._ordered = ordered
+        self._staged = False
 
     def slice_of(self) -> Column:
-        index = F.floor((F.col("_order") - F.lit(self._low)) / F.lit(self._width))
         # Rows without an order value go with the first slice; the maximum with the last.
-        return F.coalesce(F.least(index, F.lit(self.slices - 1)), F.lit(0))
-
-    def _time_slice(self, index: int) -> Column:
-        """Slice ``index`` as a range on the timestamp column, with literal bounds."""
-        column = F.col(self._time_column)
-
-        def bound(k: int) -> Column:
-            return F.timestamp_micros(F.lit(int(self._low + k * self._width)))
-
-        lower = F.lit(True) if index == 0 else column >= bound(index)
-        upper = F.lit(True) if index == self.slices - 1 else column < bound(index + 1)
-        inside = lower & upper
-        return (inside | column.isNull()) if index == 0 else inside
-
-    def land(self, index: int) -> None:
-        """Write slice ``index`` (0-based) into the landing folder."""
-        if self._time_column:
-            rows = self._source.where(self._time_slice(index)).sortWithinPartitions(self._time_column)
-        else:
-            rows = self._ordered.where(self.slice_of() == F.lit(index)).sortWithinPartitions("_order")
-        rows.select(*self._columns).write.mode("append").parquet(self.landing)
+        index = F.coalesce(F.floor((F.col("_order") - F.lit(self._low)) / F.lit(self._width)), F.lit(0))
+        return F.least(index, F.lit(self.slices - 1)).cast("int")
+
+    def _stage(self) -> None:
+        rows = self._ordered.select(*self._columns, self.slice_of().alias("_slice"))
+        rows.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(f"{self.landing}-staged")
+        self._staged = True
+
+    def land(self, index: int) -> bool:
+        """Land slice ``index`` (0-based); False if no row is in it."""
+        if not self._staged:
+            self._stage()
+        spark = self._ordered.sparkSession
+        staged, landed = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in
+                          (f"{self.landing}-staged/_slice={index}", f"{self.landing}/slice-{index:06d}"))
+        files = staged.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(landed.getParent())
+        if not files.exists(staged):
+            return False
+        if not files.rename(staged, landed):
+            raise RuntimeError(f"cannot move {staged} to {landed}")
+        return True
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The landing folder as a streaming DataFrame."""
-        return spark.readStream.schema(self.schema).parquet(self.landing)
+        return spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.landing)
 
     def landed(self, spark: SparkSession) -> DataFrame:
         """Everything landed so far, as a batch DataFrame."""
-        return spark.read.schema(self.schema).parquet(self.landing)
+        return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.landing)
 
 
 def with_position(table: DataFrame) -> DataFrame:

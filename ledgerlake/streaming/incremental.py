@@ -16,11 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlake.functions.json_decode import decode_payments
 from ledgerlake.functions.timecols import utc_wall_clock
 from ledgerlake.operators.aggregates import customer_id_counts, customer_row_counts, daily_totals, windowed_volume
 from ledgerlake.operators.relational import settled, settled_advancing_time
-from ledgerlake.schemas import TOTAL_AMOUNT
+from ledgerlake.schemas import PAYMENT, TOTAL_AMOUNT
+from ledgerlake.streaming.result_table import ResultTable
 
 
 def payment_volume_stream(payments: DataFrame, delay: str = "0 seconds", size: str = "10 minutes",
@@ -55,6 +58,23 @@ def row_count_updates(transactions: DataFrame) -> DataFrame:
     return customer_row_counts(transactions)
 
 
+def payment_states(messages: DataFrame) -> DataFrame:
+    """Decoded payment messages with what says which of a payment's states is the newest."""
+    payments = decode_payments(messages, keep=["record_ts", "partition", "offset"]).where("paymentId is not null")
+    return payments.withColumn("changedAt", F.coalesce("settledAt", "record_ts"))
+
+
+def payment_status_table(spark: SparkSession, path: str, buckets: int = 8) -> ResultTable:
+    """The table of every payment's current state that :func:`payment_states` keeps up to date.
+
+    The latest event time counts, or the arrival time of a message without one; then the later
+    arrival, the higher partition and the higher offset.
+    """
+    order = ["changedAt", "record_ts", "partition", "offset"]
+    columns = [*PAYMENT.fields, *(T.StructField(n, t) for n, t in zip(order, (T.TimestampType(), T.TimestampType(), T.IntegerType(), T.LongType())))]
+    return ResultTable(spark, path, T.StructType(columns), keys=["paymentId"], newest=order, buckets=buckets)
+
+
 def state_rows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """The key/value rows of a stopped query's state, or None when the query never
     kept state. State that cannot be read is an error."""

@@ -15,19 +15,16 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 class FolderSink:
     """One sub-folder per micro-batch under ``path``, in ``fmt`` with ``options``."""
 
-    def __init__(self, path: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-                 tag_batches: bool = False):
+    def __init__(self, path: str, fmt: str = "parquet", options: dict[str, str] | None = None):
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
-        self.tag_batches = tag_batches
         self._run = "run-unattached"
 
     def batch_path(self, batch_id: int | str) -> str:
@@ -35,11 +32,7 @@ class FolderSink:
         return f"{self.path}/{self._run}/{name}"
 
     def write_batch(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Write (or rewrite) the folder of one batch. With ``tag_batches`` the
-        batch id is stored in a ``_batch`` column, so an update log can be
-        read back as the latest row per key."""
-        if self.tag_batches:
-            batch = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        """Write (or rewrite) the folder of one batch."""
         batch.write.mode("overwrite").format(self.fmt).options(**self.options).save(self.batch_path(batch_id))
 
     def attach(self, stream: DataFrame, checkpoint: str, output_mode: str = "append",

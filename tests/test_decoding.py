@@ -159,3 +159,13 @@ def test_text_after_an_object_is_malformed(spark):
     assert sorted(r.paymentId for r in jd.decode_payments(_messages(spark, values)).collect()) == ["2", "3"]
     reasons = {r.partition: r.reason for r in jd.payment_violations(_messages(spark, values)).collect()}
     assert reasons == {0: "not_object"}
+
+
+def test_decimals_count_as_written(spark):
+    """Made-up payments; what is in other fields does not matter."""
+    amounts = {"10.00": True, "10.000": False, '"10.00"': True, '"10.000"': False, "10": True, "-0.100": False, "1.250e3": True,
+               '10.50, "note": {"amount": 1.2345}': None, '10.500, "status": "1.50"': False}
+    values = [(i, f'{{"paymentId": "p", "amount": {a}}}') for i, a in enumerate(amounts)]
+    bad = {r.offset: r.reason for r in jd.payment_violations(spark.createDataFrame(values, "offset int, value string"), keep=["offset"]).collect()}
+    expected = {i: "unknown_key" if fine is None else "bad_amount" for i, fine in enumerate(amounts.values()) if not fine}
+    assert bad == expected

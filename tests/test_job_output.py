@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,10 +80,33 @@ def test_volume_job_publishes_what_its_watermark_allows(spark, data_dir, payment
         watermark = max([watermark, *(r[3] for r in rows if r[3] is not None)])
     expected = {k: v for k, v in _volume(counted).items() if (k[1] + 1) * WINDOW <= watermark}
     published = streams.payments_volume_stream_job_output(spark, f"{data_dir}/sf0.01", span="1 day").collect()
-    values = [json.loads(r.value) for r in published]
+    values = [json.loads(r.value, parse_float=Decimal) for r in published]
     assert late > 0 and all(r.key == r.value for r in published)
+    instant = lambda at: dt.datetime.fromtimestamp(at // 1000, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    assert {(v["customerId"], v["windowStart"], v["windowEnd"]): (v["totalAmount"], v["count"]) for v in values} == {
+        (customer, instant(w * WINDOW), instant((w + 1) * WINDOW)): found for (customer, w), found in expected.items()}
     assert len(values) == len(expected)
-    assert sorted((str(v["customerId"]), v["count"]) for v in values) == sorted((str(c), n) for (c, _), (_, n) in expected.items())
+
+
+def test_daily_job_appends_the_days_its_watermark_closes(spark, data_dir):
+    """A day's rows are lost once an earlier batch has seen a later day end."""
+    batches = defaultdict(list)
+    for row in spark.read.parquet(f"{data_dir}/sf0.01/txn_feed.parquet").select("record_ts", "value").collect():
+        if (txn := lenient_transaction(row.value)) is not None and txn[2] is not None:
+            batches[_millis(row.record_ts) // DAY].append((_millis(txn[2]), txn[6]))
+    watermark, days, late = float("-inf"), defaultdict(lambda: [None, 0]), 0
+    for _, rows in sorted(batches.items()):
+        for created, amount in rows:
+            if (created // DAY + 1) * DAY <= watermark:
+                late += 1
+            elif amount is not None:
+                day = days[created // DAY]
+                day[:] = (day[0] or 0) + abs(amount), day[1] + 1
+        watermark = max(watermark, *(created for created, _ in rows))
+    appended = streams.daily_totals_stream_job_output(spark, f"{data_dir}/sf0.01", span="1 day").collect()
+    start = lambda day: dt.datetime(1970, 1, 1) + dt.timedelta(days=day)
+    assert late > 0 and {(r.window_start, r.window_end): (r.total_amount, r.total_count) for r in appended} == {
+        (start(day), start(day + 1)): tuple(found) for day, found in days.items() if (day + 1) * DAY <= watermark}
 
 
 def test_delay_losses(spark, data_dir, payments):

@@ -21,13 +21,16 @@ def test_replay_lands_every_row_once_in_order(spark, data_dir, tmp_path):
         seen = landed.count()
     assert_same(spark_rows(replay.landed(spark)), spark_rows(feed))
     # Slices follow arrival: every row of slice k arrived no later than any row of slice k+1.
-    spans = []
-    for index in range(replay.slices):
-        part = feed.where(replay._time_slice(index)).agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi"))
-        spans.append(part.first())
-    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
-    plan = feed.where(replay._time_slice(1))._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(record_ts" in plan
+    slice_of = F.regexp_extract("_metadata.file_path", "slice-([0-9]+)", 1)
+    spans = replay.landed(spark).groupBy(slice_of.alias("slice")).agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi")).orderBy("slice").collect()
+    assert len(spans) == 4 and all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+
+
+def test_slices_without_rows_are_passed_over(spark, tmp_path):
+    rows = spark.sql("SELECT timestamp_seconds(86400 * id) AS at, id FROM VALUES (0L), (0L), (5L), (null) AS t(id)")
+    replay = Replay(rows, str(tmp_path / "landing"), "at", span="1 day")
+    assert [replay.land(index) for index in range(replay.slices)] == [True, False, False, False, False, True]
+    assert replay.landed(spark).count() == 4
 
 
 def test_replay_of_a_table_in_stored_order(spark, data_dir, tmp_path):
