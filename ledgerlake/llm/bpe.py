@@ -12,18 +12,21 @@ from __future__ import annotations
 
 import json
 import re
+from codecs import getincrementaldecoder
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from hashlib import sha256
+from itertools import chain, islice
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.arrow import appended, in_slices, number_lists, schema_with
+from ledgerlake.llm.memory import Remembered
 
 #: How byte-level vocabularies of this family cut text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,8 +35,10 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: (Python counts four separators as white space that Unicode does not.)
 CHUNK_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
-#: Chunks and token pairs that a worker remembers before it starts anew; changes memory and speed, not results.
-REMEMBERED = 400_000
+#: Chunks and token pairs that a worker remembers; changes memory and speed, not results.
+REMEMBERED = 300_000
+#: Text that is encoded at once, and ids that are decoded at once.
+TEXT_BYTES, IDS = 2 << 20, 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -92,8 +97,8 @@ class Vocabulary:
                     i += 1
                 else:
                     j += 1
-            if len(self._follows) > 4 * REMEMBERED:
-                self._follows.clear()
+            if len(self._follows) > REMEMBERED:
+                self._follows = dict(islice(self._follows.items(), REMEMBERED // 2, None))
             self._follows[left, right] = known
         return known
 
@@ -157,10 +162,9 @@ class Codec:
         self.chunk = re.compile(CHUNK_PATTERN)
         special = self.vocabulary.special
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.known = self._special_ids()
-
-    def _special_ids(self) -> dict[str, bytes]:
-        return {s: pack("<i", i) for s, i in self.vocabulary.special.items()}
+        self.special_ids = {s: pack("<i", i) for s, i in special.items()}
+        self.known = Remembered(REMEMBERED)
+        self.decimals = {i: str(i) for i in self.vocabulary.bytes_of}
 
     def _learn(self, chunks: set[str]) -> None:
         is_word = lambda chunk: chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha())
@@ -176,15 +180,25 @@ class Codec:
         special = self.vocabulary.special
         parts = [self.special.split(t) if any(s in t for s in special) else [t] for t in texts]
         chunks = [[[p] if p in special else self.chunk.findall(p) for p in pieces] for pieces in parts]
-        if len(self.known) > REMEMBERED:
-            self.known = self._special_ids()
-        if unknown := set(chain.from_iterable(chain.from_iterable(chunks))).difference(self.known):
+        if unknown := self.known.unknown(set(chain.from_iterable(chain.from_iterable(chunks))).difference(special)):
             self._learn(unknown)
+        self.known.update(self.special_ids)
         return [b"".join(map(self.known.__getitem__, chain.from_iterable(pieces))) for pieces in chunks]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
+    def digests(self, ids: bytes) -> tuple[int, str, str]:
+        """Number of ids, and SHA-256 of them (decimal, comma-joined) and of the text they stand for."""
+        of_ids, of_text, reader = sha256(), sha256(), getincrementaldecoder("utf-8")("replace")
+        numbers = np.frombuffer(ids, "<i4")
+        for at in range(0, len(numbers), IDS):
+            some = numbers[at : at + IDS].tolist()
+            of_ids.update((("," if at else "") + ",".join(map(self.decimals.__getitem__, some))).encode())
+            of_text.update(reader.decode(b"".join(map(self.vocabulary.bytes_of.__getitem__, some))).encode())
+        of_text.update(reader.decode(b"", final=True).encode())
+        return len(numbers), of_ids.hexdigest(), of_text.hexdigest()
+
 
 @lru_cache(maxsize=1)
 def codec_of(tokenizer: str) -> Codec:
@@ -227,12 +241,19 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", decoded: str =
     return encoded.mapInArrow(run, schema_with(encoded, {decoded: T.StringType()}))
 
 
-def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: number of tokens and SHA-256 of its ids (decimal, comma-joined) and of the decoded text."""
-    encoded = encode(docs.select("doc_id", "text"), tokenizer).drop("text")
-    return decode(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+def round_trip_digests(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: number of tokens and SHA-256 of its ids (decimal, comma-joined) and of the decoded text.
+
+    Texts are encoded, decoded and digested in one pass, so that ids never leave their task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(shared.value)
+        for batch in in_slices(batches, text, TEXT_BYTES):
+            found = [codec.digests(ids) for ids in codec.encode([t or "" for t in batch.column(text).to_pylist()])]
+            columns = zip(("n_tokens", "ids_sha256", "decoded_sha256"), (pa.int64(), pa.string(), pa.string()), zip(*found) if found else ((), (), ()))
+            yield pa.RecordBatch.from_pydict({key: batch.column(key)} | {name: pa.array(values, kind) for name, kind, values in columns})
+
+    kept = docs.select(key, text)
+    return kept.mapInArrow(run, schema_with(kept.select(key), {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.arrow import appended, in_slices, number_lists, schema_with
+from ledgerlake.llm.memory import Remembered
 from ledgerlake.session import materialize
 
 REMEMBERED = 300_000
@@ -54,8 +55,7 @@ class WordIds:
         # For text that is lower-case letters and spaces already.
         self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.known: dict[str, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.known, self.letters = Remembered(REMEMBERED), Remembered(REMEMBERED)
         self.signs: dict[str, bytes] = {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
@@ -78,17 +78,17 @@ class WordIds:
                 self.letters.update((w, self._encode(w).tobytes()) for w in some)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known, self.letters, self.signs = {}, {}, {"": b""}
+        if len(self.signs) > REMEMBERED:
+            self.signs = {"": b""}
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if new := set(chain.from_iterable(words)).difference(self.known):
+        if new := self.known.unknown(set(chain.from_iterable(words))):
             # A word is mostly letters with perhaps signs behind them, which are a word of their own.
             parts = {}
             for word in new:
                 core = word.rstrip(SIGNS)
                 plain = core.lower()
                 parts[word] = (plain, word[len(core) :]) if plain.isalpha() and "Σ" not in core else None
-            self._learn_letters(list({p[0] for p in parts.values() if p}.difference(self.letters)))
+            self._learn_letters(list(self.letters.unknown({p[0] for p in parts.values() if p})))
             for word, part in parts.items():
                 if part:
                     letters, signs = part
