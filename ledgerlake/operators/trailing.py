@@ -20,6 +20,9 @@ merged timeline. The running sum is split in two:
 * across earlier buckets, a prefix over per-bucket totals, a small table with
   one row per non-empty ``(customer, bucket)``.
 
+Rows without a time frame each other. They are dealt to a number of buckets of their
+own, and each adds the totals of all the others.
+
 Only one shuffle moves whole rows (by ``(customer, bucket)``); the bucket
 totals are pre-aggregated before their own, much smaller, shuffles; they
 read only the key, time and amount columns of the input a second time, so an
@@ -38,6 +41,8 @@ from ledgerlake.functions.timecols import duration_micros, floor_div
 
 #: Time value used for rows without a time; such rows frame only each other.
 _NO_TIME = -(2 ** 63)
+#: Buckets that one key's rows without a time are dealt to.
+_UNTIMED_BUCKETS = 64
 
 
 def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "createdAt",
@@ -67,20 +72,21 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
     summand = F.coalesce(wide(value), wide(F.lit(0)))
 
     def bucket_of(time):
-        return F.when(time == F.lit(_NO_TIME), F.lit(_NO_TIME)).otherwise(floor_div(time, size))
+        return F.when(time == F.lit(_NO_TIME), F.lit(_NO_TIME) + F.col("_salt")).otherwise(floor_div(time, size))
 
     keyed = rows.select(
         *[F.col(c) for c in columns],
         F.col(key).isNull().alias("_kn"),
         F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
         t.alias("_t"), counted.alias("_c"), summand.alias("_s"),
+        F.pmod(F.xxhash64(*columns), F.lit(_UNTIMED_BUCKETS)).alias("_salt"),
     )
     entry = F.struct(F.col("_t").alias("_time"), F.col("_c").alias("_dc"),
                      F.col("_s").alias("_ds"), F.lit(True).alias("_row"))
     leave = F.struct((F.col("_t") + F.lit(width + 1)).alias("_time"), (-F.col("_c")).alias("_dc"),
                      (-F.col("_s")).alias("_ds"), F.lit(False).alias("_row"))
     events = F.when(F.col("_t") == F.lit(_NO_TIME), F.array(entry)).otherwise(F.array(entry, leave))
-    timeline = keyed.select(*[F.col(c) for c in columns], "_kn", "_kv", F.inline(events))
+    timeline = keyed.select(*[F.col(c) for c in columns], "_kn", "_kv", "_salt", F.inline(events))
     # Only entry rows carry the payload columns into the shuffle.
     timeline = timeline.select(
         *[F.when(F.col("_row"), F.col(c)).alias(c) for c in columns],
@@ -95,15 +101,20 @@ def trailing_totals(rows: DataFrame, key: str = "customerId", time_col: str = "c
         F.sum("_ds").over(within).alias("_rs"),
     ).where(F.col("_row"))
 
-    earlier = (Window.partitionBy("_kn", "_kv").orderBy("_b")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    bucket_totals = (timeline.where(F.col("_b") != F.lit(_NO_TIME))
-                     .groupBy("_kn", "_kv", "_b")
-                     .agg(F.sum("_dc").alias("_bc"), F.sum("_ds").alias("_bs")))
+    bucket_totals = (timeline.groupBy("_kn", "_kv", "_b")
+                     .agg(F.sum("_dc").alias("_bc"), F.sum("_ds").alias("_bs"))
+                     .withColumn("_untimed", F.col("_b") < F.lit(_NO_TIME + _UNTIMED_BUCKETS)))
+    together = Window.partitionBy("_kn", "_kv", "_untimed")
+    earlier = together.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+
+    def outside(total):
+        """What earlier buckets add, or without a time all others."""
+        before = F.coalesce(F.sum(total).over(earlier), F.lit(0))
+        return F.when(F.col("_untimed"), F.sum(total).over(together) - F.col(total)).otherwise(before)
+
     base = bucket_totals.select(
         F.col("_kn").alias("_bkn"), F.col("_kv").alias("_bkv"), F.col("_b").alias("_bb"),
-        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_pc"),
-        F.coalesce(F.sum("_bs").over(earlier), F.lit(0)).alias("_ps"),
+        outside("_bc").alias("_pc"), outside("_bs").alias("_ps"),
     ).repartition("_bkn", "_bkv", "_bb")
 
     joined = running.join(

@@ -71,3 +71,18 @@ def test_hot_customer_is_split_across_partitions(spark, data_dir):
     kept = settled(tables.transaction_log(spark, f"{data_dir}/sf0.01"))
     plan = trailing_week_totals(kept)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_kn" in plan and ", _b" in plan
+
+
+def test_many_rows_without_a_time_frame_each_other(spark):
+    """Made-up rows of one busy customer, most of them without a time."""
+    rows = spark.range(4000).select(
+        F.col("id").cast("string").alias("id"), F.when(F.col("id") % 50 > 0, F.lit("c")).alias("customerId"),
+        F.when(F.col("id") % 4 == 0, F.timestamp_seconds(F.col("id"))).alias("createdAt"),
+        F.when(F.col("id") % 3 > 0, F.lit(-1.5)).cast("decimal(10,2)").alias("amount"))
+    totals = trailing_week_totals(rows).where("createdAt is null")
+    found = totals.groupBy("customerId", "one_week_total_count", "one_week_total_amount").agg(F.count("*"))
+    untimed = [i for i in range(4000) if i % 4]
+    expected = {name: [i for i in untimed if (i % 50 > 0) == (name == "c")] for name in ("c", None)}
+    got = {r[0]: tuple(r)[1:] for r in found.collect()}
+    assert {k: v[:3] for k, v in got.items()} == {
+        name: (n := sum(i % 3 > 0 for i in ids), n * Decimal("1.50"), len(ids)) for name, ids in expected.items()}
