@@ -31,7 +31,7 @@ from ledgerlake.session import materialize
 #: Lower-cases A-Z and turns what ends a piece of text into a full stop.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b",;:!?\n\v\f\r", bytes(range(97, 123)) + b"." * 9)
 #: N-grams that a task holds before it adds them up.
-HELD = 6_000_000
+HELD = 3_000_000
 #: Documents whose n-grams tell where to cut the ranges. They balance the work and change no result.
 SAMPLE = 2_000
 
