@@ -71,6 +71,22 @@ def test_every_trusted_word_counts_as_itself(spark):
     assert np.isclose(first, last, rtol=0.01) and unknown > 40_000 and empty == [None, None]
 
 
+def test_filter_holds_all_it_was_given(spark):
+    """One that lets everything through changes no perplexity. The words are invented."""
+    keys = np.random.default_rng(8).integers(-(1 << 63), (1 << 63) - 1, 40_000)
+    given = spark.createDataFrame([(int(k),) for k in keys[:20_000]], "key bigint")
+    known = quality.filter_of(given)
+    assert quality.may_be_known(known, keys[:20_000]).all() and quality.may_be_known(known, keys[20_000:]).mean() < 0.01
+    draw, words = random.Random(9), [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, prose(draw, words)) for i in range(60)], "doc_id bigint, text string")
+    model = quality.Model(docs.where("doc_id < 30"), "text", 20)
+    found = []
+    for known in (model.known, np.full_like(model.known, 255)):
+        model.known = known
+        found.append({r.doc_id: r.perplexity for r in quality.perplexities(docs, model).collect()})
+    assert all(np.isclose(found[0][i], found[1][i], rtol=1e-9) for i in range(60))
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [v.tolist() for v in draw.normal(size=(400, 6))] + [[0.5] * 6] * 100
