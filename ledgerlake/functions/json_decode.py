@@ -41,6 +41,11 @@ STRICT_DECIMAL = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 LENIENT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 #: Strict ISO-8601 date-time: 'T', optional fraction, and a 'Z' or '+hh:mm' zone.
 STRICT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+#: A flat JSON object whose own amount is a number with more than two decimals, closing zeros
+#: included. What stands before the amount is passed over member by member.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+FINE_AMOUNT = (r'^\s*\{(?:\s*(?!"amount")' + _STRING + r'\s*:\s*(?:' + _STRING + r'|[^",{}\[\]]*+)\s*,)*+'
+               r'\s*"amount"\s*:\s*-?[0-9]+\.[0-9]{3,}\s*[,}]')
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -98,7 +103,7 @@ def _extract(messages: DataFrame, keep: list[str], fields: list[str],
     """Stage one: kept columns, ``_object``, and per field its type and text
     (and exact numbers for the fields in ``numbers``, one per target type).
     With ``with_keys`` the top-level keys are listed as sent, duplicates kept, and
-    an amount that may have more than two decimals is there as sent.
+    ``_fine_amount`` says whether the amount was written with more than two decimals.
 
     The object is navigated once: it is cast to a struct of per-field
     sub-variants, and every accessor then reads a small sub-variant.
@@ -110,12 +115,12 @@ def _extract(messages: DataFrame, keep: list[str], fields: list[str],
                F.try_variant_get(v, "$[0]", members).alias("_members")]
     if with_keys:
         columns.append(F.json_object_keys(text).alias("_keys"))
-        # Parsed numbers lose their closing zeros; few messages have so many decimals that this matters.
-        columns.append(F.when(text.rlike(r"\.[0-9]{3}"), F.from_json(text, "amount string")["amount"]).alias("_amount_as_sent"))
+        # Parsed numbers lose their closing zeros.
+        columns.append(text.rlike(FINE_AMOUNT).alias("_fine_amount"))
     split = parsed.select(*columns)
     out = [*[F.col(k) for k in keep], F.col("_object")]
     if with_keys:
-        out += [F.col("_keys"), F.col("_amount_as_sent")]
+        out += [F.col("_keys"), F.col("_fine_amount")]
     for name in fields:
         member = F.col("_members").getField(name)
         out.append(F.schema_of_variant(member).alias(_type_col(name)))
@@ -290,8 +295,7 @@ _STRICT_NUMBERS = {"amount": [PAYMENT_AMOUNT.simpleString(), _EXACT]}
 
 def _strict_amount_ok() -> Column:
     exact = F.col(_number_col("amount", _EXACT))
-    too_fine = F.coalesce(F.col("_amount_as_sent").rlike(r"^-?[0-9]+\.[0-9]{3,}\z"), F.lit(False))
-    number_ok = exact.isNotNull() & (exact == F.round(exact, 2)) & (F.abs(exact) < F.lit(10 ** 16)) & ~too_fine
+    number_ok = exact.isNotNull() & (exact == F.round(exact, 2)) & (F.abs(exact) < F.lit(10 ** 16)) & ~F.col("_fine_amount")
     text = F.col(_text_col("amount"))
     return (F.when(~is_present("amount"), F.lit(True))
             .when(_is_number("amount"), number_ok)

@@ -166,6 +166,8 @@ def test_decimals_count_as_written(spark):
     amounts = {"10.00": True, "10.000": False, '"10.00"': True, '"10.000"': False, "10": True, "-0.100": False, "1.250e3": True,
                '10.50, "note": {"amount": 1.2345}': None, '10.500, "status": "1.50"': False}
     values = [(i, f'{{"paymentId": "p", "amount": {a}}}') for i, a in enumerate(amounts)]
+    values += [(20, r'{"status": "\"amount\": 1.2345, ", "paymentId":"p" , "amount" :1.50}'), (21, r'{"status": "\\", "amount": 1.500 }'),
+               (22, '{"customerId": "' + "long " * 20_000 + '", "settledAt": null, "amount": 2.000}')]
     bad = {r.offset: r.reason for r in jd.payment_violations(spark.createDataFrame(values, "offset int, value string"), keep=["offset"]).collect()}
-    expected = {i: "unknown_key" if fine is None else "bad_amount" for i, fine in enumerate(amounts.values()) if not fine}
+    expected = {i: "unknown_key" if fine is None else "bad_amount" for i, fine in enumerate(amounts.values()) if not fine} | {21: "bad_amount", 22: "bad_amount"}
     assert bad == expected
