@@ -2,8 +2,9 @@
 
 A run of ``k`` words is an anchor if its smallest inner run of ``s`` words (by hash)
 stands at one of its two ends. Whether it is depends on those words alone, so equal
-passages have equal anchors wherever they stand. The fingerprint is the ``size``
-smallest anchor hashes; two fingerprints tell how much text their documents share.
+passages have equal anchors wherever they stand. The fingerprint is every distinct
+anchor in the order of the text. Two documents are compared by the anchors they share
+that also follow each other in the same order, so moved passages count less than kept ones.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ def _bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def anchors(text: Column, k: int = 3, s: int = 1) -> Column:
-    """Hashes of the text's closed syncmers, by position. A text of fewer than ``k`` words has its words as anchors."""
+def anchors(text: Column, k: int = 4, s: int = 1) -> Column:
+    """Hashes of the text's closed syncmers, by position. A text without any, such as one of fewer than ``k`` words, has its words as anchors."""
     words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
 
     def select(hashes: Column) -> Column:
@@ -30,16 +31,15 @@ def anchors(text: Column, k: int = 3, s: int = 1) -> Column:
             ends, middle = F.least(inner[0], inner[-1]), inner[1:-1]
             return F.when(ends <= (F.least(*middle) if len(middle) > 1 else middle[0]), F.xxhash64(*word))
 
-        runs = F.transform(F.sequence(F.lit(0), F.size(hashes) - k), anchor)
-        return F.when(F.size(hashes) < k, hashes).otherwise(F.array_compact(runs))
+        runs = F.array_compact(F.transform(F.sequence(F.lit(0), F.size(hashes) - k), anchor))
+        return F.when(F.size(hashes) < k, hashes).otherwise(_bound(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(hashes)))
 
     return _bound(F.transform(words, lambda w: F.xxhash64(w)), select)
 
 
-def sketch(text: Column, size: int = 128, k: int = 3, s: int = 1) -> Column:
-    """The ``size`` smallest anchors of a text as sorted distinct 32-bit numbers; empty for a text without words."""
-    short = F.transform(anchors(text, k, s), lambda a: F.shiftright(a, 32).cast("int"))
-    return F.slice(F.sort_array(F.array_distinct(short)), 1, size)
+def sketch(text: Column, k: int = 4, s: int = 1) -> Column:
+    """A text's distinct anchors as 32-bit numbers, each where it first stands; empty for a text without words."""
+    return F.array_distinct(F.transform(anchors(text, k, s), lambda a: F.shiftright(a, 32).cast("int")))
 
 
 def as_text(sketched: Column) -> Column:
@@ -47,20 +47,54 @@ def as_text(sketched: Column) -> Column:
     return F.array_join(F.transform(sketched, lambda a: F.right(F.lpad(F.hex(a), 8, "0"), F.lit(8))), "")
 
 
-def likeness(a: Column, b: Column, size: int = 128) -> Column:
-    """Estimated share of text that two sketched documents have in common, 0 to 1; 1 for two empty sketches.
+def _low(value: Column) -> Column:
+    return value.bitwiseAND(F.lit((1 << 32) - 1))
 
-    The smallest anchors of both together are a fair sample of all; of them, those in
-    both sketches estimate the overlap ``j`` of the two sets, and ``2 j / (1 + j)`` is
-    the common part of two sets of equal size.
+
+def _places(ours: Column, theirs: Column) -> Column:
+    """For two orders of the same anchors: where each of ``ours`` stands in ``theirs``."""
+
+    def by_anchor(order: Column) -> Column:
+        return F.sort_array(F.transform(order, lambda a, i: F.shiftleft(a.cast("long"), 32) + i))
+
+    def by_place(sorted_theirs: Column) -> Column:
+        pairs = F.transform(by_anchor(ours), lambda v, i: F.shiftleft(_low(v), 32) + _low(F.get(sorted_theirs, i)))
+        return F.transform(F.sort_array(pairs), _low)
+
+    return _bound(by_anchor(theirs), by_place)
+
+
+def _rising(places: Column) -> Column:
+    """How many places are above all before them."""
+    start = F.struct(F.lit(-1).cast("long").alias("top"), F.lit(0).alias("n"))
+
+    def step(state: Column, place: Column) -> Column:
+        return F.struct(F.greatest(state["top"], place).alias("top"), (state["n"] + (place > state["top"]).cast("int")).alias("n"))
+
+    return F.aggregate(places, start, step, lambda state: state["n"])
+
+
+def in_order(a: Column, b: Column) -> Column:
+    """How many anchors two sketches share in the same order.
+
+    Read from the front, a shared anchor counts if it stands behind all counted before it
+    in the other text too; read from the back, if it stands before them. The better
+    reading is taken, so one passage moved far does not hide the others.
     """
 
-    def shared(sample: Column) -> Column:
-        both = F.size(F.array_intersect(F.array_intersect(sample, a), b))
-        return 2.0 * both / (F.size(sample) + both)
+    def count(ours: Column, theirs: Column) -> Column:
+        size = F.size(ours)
+        from_back = lambda places: F.transform(F.reverse(places), lambda p: size - 1 - p)
+        moved = _bound(_places(ours, theirs), lambda places: F.greatest(_rising(places), _rising(from_back(places))))
+        return F.when(ours == theirs, size).otherwise(moved)
+
+    return _bound(F.array_intersect(a, b), lambda ours: _bound(F.array_intersect(b, a), lambda theirs: count(ours, theirs)))
+
 
-    sample = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.coalesce(_bound(sample, shared), F.lit(0.0)))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of two sketched documents' anchors that match in order, 0 to 1; 1 for two empty sketches."""
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, 1.0).otherwise(2.0 * in_order(a, b) / total)
 
 
 def predecessors(docs: DataFrame, key: str, length: str) -> DataFrame:
@@ -77,7 +111,7 @@ def predecessors(docs: DataFrame, key: str, length: str) -> DataFrame:
     return inside.join(earlier, "part").select(key, found[key].alias("before"), found[length].alias(length))
 
 
-def edited_likeness(docs: DataFrame, size: int = 128, k: int = 3, s: int = 1) -> DataFrame:
+def edited_likeness(docs: DataFrame, k: int = 4, s: int = 1) -> DataFrame:
     """Per document: its fingerprint, that of an edited copy, and how alike it is to the copy and to the next document.
 
     The copy has the last quarter of its characters (rounded down) replaced by the first
@@ -89,7 +123,7 @@ def edited_likeness(docs: DataFrame, size: int = 128, k: int = 3, s: int = 1) ->
     read = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(first)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     before = predecessors(read.select("key", F.length("text").alias("n_chars")), "key", "n_chars")
     # Both joins below take all columns of this, so that Spark shuffles the texts once for both.
-    marked = read.select("*", sketch(F.col("text"), size, k, s).alias("own")).repartition("key")
+    marked = read.select("*", sketch(F.col("text"), k, s).alias("own")).repartition("key")
     following = (
         marked.join(before, "key")
         .select(F.col("before").alias("key"), F.struct(F.left("text", F.floor(F.col("n_chars") / 4)).alias("start"), "own").alias("next"))
@@ -105,13 +139,13 @@ def edited_likeness(docs: DataFrame, size: int = 128, k: int = 3, s: int = 1) ->
         F.col("next.own").alias("next"),
         F.concat(F.left("text", n_chars - moved), F.left("next.start", moved)).alias("edited"),
     )
-    compared = edited.select("*", sketch(F.col("edited"), size, k, s).alias("changed"))
+    compared = edited.select("*", sketch(F.col("edited"), k, s).alias("changed"))
     return compared.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed"), size).alias("near_edited"),
-        likeness(F.col("own"), F.col("next"), size).alias("near_next"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import nearest, quality, toxicity, url_rules
@@ -56,6 +59,47 @@ def test_quality_rejects_junk_and_keeps_unseen_good_text(spark):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def kneser_ney(trusted):
+    """Log-probability of a text under a plain-Python interpolated modified Kneser-Ney model of word pairs."""
+    def pairs(text):
+        words = text.split()
+        return [(a, "<again>" if a == b else b) for a, b in zip(["<start>", *words], words)]
+
+    def steps(counts):
+        n1, n2, n3, n4 = (max(sum(c == n for c in counts), 1) for n in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        return [min(max(d, 0.1), top) for d, top in ((1 - 2 * y * n2 / n1, 0.9), (2 - 3 * y * n3 / n2, 1.8), (3 - 4 * y * n4 / n3, 2.7))]
+
+    counts = Counter(pair for text in trusted for pair in pairs(text))
+    contexts = Counter(second for _, second in counts)
+    off, lower_off = steps(counts.values()), steps(contexts.values())
+    unseen = sum(lower_off[min(c, 3) - 1] for c in contexts.values()) / len(counts) / (len(contexts) + 1)
+
+    def chance(first, second):
+        c = contexts[second]
+        lower = unseen + ((c - lower_off[min(c, 3) - 1]) / len(counts) if c else 0)
+        after = [c for (f, _), c in counts.items() if f == first]
+        if not after:
+            return lower
+        seen = counts[first, second]
+        return (seen - off[min(seen, 3) - 1] if seen else 0) / sum(after) + sum(off[min(c, 3) - 1] for c in after) / sum(after) * lower
+
+    return lambda text: sum(math.log(chance(*pair)) for pair in pairs(text))
+
+
+def test_perplexity_equals_plain_kneser_ney(spark):
+    """The sentences are made up for the test."""
+    trusted = ["the cat sat on the mat", "the dog sat on the cat", "a dog saw the cat", "the cat saw a dog", "no no said the dog",
+               "the cat sat on a chair", "the mat lay on the floor", "a cat is on the mat", "the dog lay on the mat", "she said the cat sat"]
+    texts = [*trusted, "the cat sat", "no no no", "a bird sat on the wire", "unseen words only", "the the cat"]
+    plainly = kneser_ney(trusted)
+    model = quality.Model(spark.createDataFrame([(t,) for t in trusted], "text string"), "text", common=3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in quality.perplexities(docs, model).collect():
+        text = texts[row.doc_id]
+        assert row.perplexity == pytest.approx(math.exp(-plainly(text) / len(text.split())), rel=1e-5)
+
+
 def test_every_trusted_word_counts_as_itself(spark):
     """The words are invented; each of 40,000 is in two trusted texts, always before the same other."""
     rows = [(i, " ".join(f"w{j}a w{j}b" for j in range(i % 200 * 100, i % 200 * 100 + 100))) for i in range(400)]

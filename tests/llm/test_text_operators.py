@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import bpe, packing, personal_data, queries, repeats, simhash, syncmers
@@ -145,6 +147,30 @@ def test_fingerprints_tell_edited_from_next(docs):
     assert rows[42].fingerprint == rows[45].fingerprint and all(0 <= r.near_edited <= 1 for r in rows.values())
 
 
+def test_edited_texts_equal_plain_python(docs):
+    rows = sorted((r.doc_id, r.text or "") for r in docs.where("doc_id is not null").distinct().collect())
+    following = {a: b for (a, _), (_, b) in zip(rows, rows[1:] + rows[:1])}
+    for row in syncmers.edited_likeness(docs.where("doc_id is not null").distinct()).collect():
+        text = dict(rows)[row.doc_id]
+        moved = len(text) // 4
+        edited = text[: len(text) - moved] + following[row.doc_id][:moved]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+
+
+def test_likeness_depends_on_order_of_passages(spark):
+    words = [f"w{i}" for i in range(900)]
+    first, second, third = words[:300], words[300:600], words[600:]
+    others = {
+        "same": words, "halves swapped": words[450:] + words[:450], "passage inserted": first + ["new", "words"] * 5 + second + third,
+        "last third first": third + first + second, "first third last": second + third + first, "backwards": words[::-1], "unrelated": [f"x{i}" for i in range(900)],
+    }
+    rows = spark.createDataFrame([(name, " ".join(words), " ".join(o)) for name, o in others.items()], "name string, a string, b string")
+    found = dict(rows.select("name", syncmers.likeness(syncmers.sketch(F.col("a")), syncmers.sketch(F.col("b")))).collect())
+    assert found["same"] == 1 and found["unrelated"] == found["backwards"] == 0
+    assert 0.4 < found["halves swapped"] < 0.6 and found["passage inserted"] > 0.95
+    assert all(0.6 < found[name] < 0.75 for name in ("last third first", "first third last"))
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: bpe.round_trip_digests(d, queries.tokenizer_text("byte_bpe_50k.json")),
     repeats.removal_digests, simhash.near_duplicate_groups, personal_data.report, syncmers.edited_likeness,
