@@ -29,6 +29,7 @@ from ledgerlake.sources.files import FILE_TABLE_OPTIONS
 from ledgerlake.sources.replay import POSITION, Replay, arrival_order, with_position
 from ledgerlake.sources.stored_topic import StoredTopic
 from ledgerlake.streaming import incremental as inc
+from ledgerlake.streaming.batch_log import BatchLog
 from ledgerlake.streaming.result_table import ResultTable
 from ledgerlake.streaming.sinks import FolderSink, run_available
 from ledgerlake.streaming.trailing_state import trailing_totals_stream, waiting_rows_in_state
@@ -39,6 +40,8 @@ TABLE_SLICES = 2
 TOPIC_SLICES = 3
 #: Arrival time that each micro-batch of a job with a watermark covers.
 BATCH_SPAN = "1 day"
+#: How often the batch log takes up what has arrived; shorter pauses take time from the job it watches.
+LOG_PAUSE = "30 seconds"
 #: Rows and absolute total of each status and currency.
 STATUS_TOTALS_TEXT = """
 SELECT status, currency, COUNT(*) AS totalCount, CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS totalAmount
@@ -79,7 +82,7 @@ def _run(replay: Replay, spark: SparkSession, start) -> object:
     return query
 
 
-def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | None = None) -> None:
+def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | None = None, beside=None) -> None:
     """Feed the slices to a running query, each as one micro-batch, in order.
 
     ``start(stream, then)`` gives a writer that calls ``then`` after each batch; the next
@@ -100,11 +103,15 @@ def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | Non
         with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "true",
                           ("spark.sql.streaming.statefulOperator.allowMultiple", "false"),
                           ("spark.sql.shuffle.partitions", parts)):
-            query = start(replay.stream(spark), land_next).start()
+            running = [start(replay.stream(spark), land_next).start()]
+            if beside:
+                running.append(beside(replay.stream(spark)).start())
         try:
-            query.processAllAvailable()
+            for query in running:
+                query.processAllAvailable()
         finally:
-            query.stop()
+            for query in running:
+                query.stop()
 
 
 def _flush(sink: FolderSink, remaining: DataFrame | None) -> None:
@@ -249,14 +256,27 @@ def payments_volume_stream_job_output(spark: SparkSession, tables_dir: str, span
     """The records that the payment-volume job publishes if each ``span`` of arrivals is
     one micro-batch. Payments are decoded leniently; windows still open at the end of
     the topic are not published."""
-    base = fresh_dir(spark, "payments-volume-output")
+    return _published_volume(spark, tables_dir, fresh_dir(spark, "payments-volume-output"), span, delay)
+
+
+def _published_volume(spark: SparkSession, tables_dir: str, base: str, span: str, delay: str, beside=None) -> DataFrame:
     replay = _replay_topic(spark, tables.payment_feed(spark, tables_dir), base, span=span)
     sink = FolderSink(f"{base}/output")
     _run_live(replay, spark, lambda s, then: sink.attach(
-        je.encode_payment_windows(inc.payment_volume_stream(jd.decode_payments(s), delay)), f"{base}/checkpoint", then=then))
+        je.encode_payment_windows(inc.payment_volume_stream(jd.decode_payments(s), delay)), f"{base}/checkpoint", then=then), beside=beside)
     return sink.read(spark, "key string, value string")
 
 
+def payments_volume_batch_log(spark: SparkSession, tables_dir: str, span: str = "6 hours",
+                              delay: str = "0 seconds") -> DataFrame:
+    """What each micro-batch of the payment-volume job read, skipped, dropped as late and
+    published, logged while the job runs so that its losses show at once."""
+    base = fresh_dir(spark, "payments-volume-log")
+    log = BatchLog(f"{base}/log", span, delay=delay)
+    published = _published_volume(spark, tables_dir, base, span, delay, beside=lambda s: log.attach(s, f"{base}/log-checkpoint").trigger(processingTime=LOG_PAUSE))
+    return log.with_published(published)
+
+
 def daily_totals_stream_job_output(spark: SparkSession, tables_dir: str, span: str = "6 hours",
                                    delay: str = "0 seconds") -> DataFrame:
     """The days that the daily-totals job appends to its file table if each ``span`` of

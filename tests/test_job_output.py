@@ -88,6 +88,31 @@ def test_volume_job_publishes_what_its_watermark_allows(spark, data_dir, payment
     assert len(values) == len(expected)
 
 
+def test_batch_log_equals_plain_replay(spark, data_dir):
+    batches = defaultdict(list)
+    for row in spark.read.parquet(f"{data_dir}/sf0.01/payment_feed.parquet").select("record_ts", "value").collect():
+        batches[_millis(row.record_ts) // DAY].append(lenient_payment(row.value))
+    expected, watermark, seen = {}, None, set()
+    for day, messages in sorted(batches.items()):
+        late, amount = 0, Decimal(0)
+        for _, paid, customer, status, at in filter(None, messages):
+            if status == "Settled" and at is not None:
+                end = (_millis(at) // WINDOW + 1) * WINDOW
+                if watermark is None or end > watermark:
+                    seen.add((customer, end))
+                else:
+                    late, amount = late + 1, amount + (paid or 0)
+        reached = max([watermark or 0, *(_millis(m[4]) for m in messages if m and m[4] is not None)]) or None
+        closed = {w for w in seen if reached is not None and w[1] <= reached}
+        seen -= closed
+        expected[day * DAY] = len(messages), messages.count(None), watermark, late, amount, len(closed)
+        watermark = reached
+    log = streams.payments_volume_batch_log(spark, f"{data_dir}/sf0.01", span="1 day")
+    found = log.withColumn("batchStart", F.unix_millis("batchStart")).withColumn("watermark", F.unix_millis("watermark")).collect()
+    assert len(found) == len(expected) and {r[0]: tuple(r[1:]) for r in found} == expected
+    assert sum(e[3] for e in expected.values()) > 0 and sum(e[1] for e in expected.values()) > 0
+
+
 def test_daily_job_appends_the_days_its_watermark_closes(spark, data_dir):
     """A day's rows are lost once an earlier batch has seen a later day end."""
     batches = defaultdict(list)
