@@ -40,8 +40,6 @@ TABLE_SLICES = 2
 TOPIC_SLICES = 3
 #: Arrival time that each micro-batch of a job with a watermark covers.
 BATCH_SPAN = "1 day"
-#: How often the batch log takes up what has arrived; shorter pauses take time from the job it watches.
-LOG_PAUSE = "30 seconds"
 #: Rows and absolute total of each status and currency.
 STATUS_TOTALS_TEXT = """
 SELECT status, currency, COUNT(*) AS totalCount, CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS totalAmount
@@ -273,7 +271,7 @@ def payments_volume_batch_log(spark: SparkSession, tables_dir: str, span: str =
     published, logged while the job runs so that its losses show at once."""
     base = fresh_dir(spark, "payments-volume-log")
     log = BatchLog(f"{base}/log", span, delay=delay)
-    published = _published_volume(spark, tables_dir, base, span, delay, beside=lambda s: log.attach(s, f"{base}/log-checkpoint").trigger(processingTime=LOG_PAUSE))
+    published = _published_volume(spark, tables_dir, base, span, delay, beside=lambda s: log.attach(s, f"{base}/log-checkpoint"))
     return log.with_published(published)
 
 
