@@ -219,6 +219,26 @@ def _flag(extracted: DataFrame, keep: list[str], reason: Column) -> DataFrame:
     return projected.select(*keep, F.inline(rows))
 
 
+def object_members(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``field`` names of every JSON object with the ``jsonType`` each is written in.
+
+    Values that are not JSON objects give no row. A name that stands in an object more than
+    once gives a row for each of its types; only if a nested object repeats a name as well,
+    the last one alone counts.
+    """
+    def json_type(member: Column) -> Column:
+        kind = F.lower(F.regexp_extract(F.schema_of_variant(member), "^[A-Z]+", 0))
+        return F.when(kind.isin("string", "boolean", "object", "array"), kind).when(kind == "void", "null").otherwise("number")
+
+    objects = _parse(messages, keep).where(is_object(F.col(_VARIANT), F.col(_TEXT)))
+    # Unlike a variant, a map from JSON keeps repeated names, but it is null where a nested object has some.
+    names = "map<string,variant>"
+    by_name = F.coalesce(F.from_json(_TEXT, names), F.try_variant_get(F.col(_VARIANT), "$[0]", names))
+    members = F.transform(F.map_entries(by_name),
+                          lambda m: F.struct(m["key"].alias("field"), json_type(m["value"]).alias("jsonType")))
+    return objects.select(*keep, F.inline(F.array_distinct(members)))
+
+
 # --- lenient decoding -------------------------------------------------------
 
 _TRANSACTION_NUMBERS = {"amount": [TRANSACTION_AMOUNT.simpleString()]}

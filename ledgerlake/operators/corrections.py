@@ -17,6 +17,20 @@ from ledgerlake.operators.relational import settled
 from ledgerlake.schemas import PAYMENT_WINDOW
 
 
+def with_watermark_met(payments: DataFrame, span: str = "6 hours", delay: str = "0 seconds") -> DataFrame:
+    """Adds what the watermark was, in microseconds, for each payment's micro-batch (``met``) and in the end (``final``).
+
+    Each ``span`` of arrivals is one micro-batch; both are null before any event time.
+    """
+    batched = payments.withColumn("_batch", bucket_of(F.col("record_ts"), duration_micros(span)))
+    # One row for each batch, however many payments there are.
+    latest = batched.groupBy("_batch").agg((F.max(F.unix_micros("settledAt")) - duration_micros(delay)).alias("_latest"))
+    every = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    watermarks = latest.select("_batch", F.max("_latest").over(earlier).alias("met"), F.max("_latest").over(every).alias("final"))
+    return batched.join(watermarks, "_batch").drop("_batch")
+
+
 def dropped_payments(payments: DataFrame, span: str = "6 hours", window: str = "10 minutes", delay: str = "0 seconds") -> DataFrame:
     """The settled payments that a job drops as late if each ``span`` of arrivals is one micro-batch.
 
@@ -24,13 +38,8 @@ def dropped_payments(payments: DataFrame, span: str = "6 hours", window: str = "
     the watermark.
     """
     size = duration_micros(window)
-    batched = payments.withColumn("_batch", bucket_of(F.col("record_ts"), duration_micros(span)))
-    # One row for each batch, however many payments there are.
-    latest = batched.groupBy("_batch").agg(F.max(F.unix_micros("settledAt")).alias("_latest"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    watermarks = latest.select("_batch", (F.max("_latest").over(earlier) - duration_micros(delay)).alias("_watermark"))
     end = (bucket_of(F.col("settledAt"), size) + 1) * size
-    return settled(batched).join(watermarks, "_batch").where(end <= F.col("_watermark")).select(*payments.columns)
+    return settled(with_watermark_met(payments, span, delay)).where(end <= F.col("met")).select(*payments.columns)
 
 
 def _same_window(one: DataFrame, other: DataFrame) -> Column:

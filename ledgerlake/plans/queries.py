@@ -18,7 +18,9 @@ from ledgerlake.operators import aggregates as agg
 from ledgerlake.operators import settlement
 from ledgerlake.operators.lateness import delay_losses, late_rows_report, late_transactions_report
 from ledgerlake.operators.lifecycle import expand_lifecycle
+from ledgerlake.operators.reconciliation import reconciled_days
 from ledgerlake.operators.relational import scan_transactions, settled
+from ledgerlake.operators.topic_fields import fields_seen
 from ledgerlake.operators.trailing import trailing_totals
 from ledgerlake.operators.trailing import trailing_week_totals as trailing_week
 from ledgerlake.plans.workflows import daily_totals_workflow, payment_volume_workflow, transactions_table
@@ -254,6 +256,19 @@ def watermark_delay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_losses(decoded_payments(spark, tables_dir), [0, 60, 600, 3_600, 21_600, 86_400, 604_800])
 
 
+def payments_reconciliation_job(spark: SparkSession, tables_dir: str, span: str = "6 hours", delay: str = "0 seconds") -> DataFrame:
+    """Per customer and day, what the continuous payment-volume job published and what was really
+    settled, with the late, still open and repeated payments between the two."""
+    return reconciled_days(materialize(decoded_payments(spark, tables_dir)), span, delay=delay)
+
+
+def topic_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that producers send on the two topics, its JSON types and when each was seen."""
+    topics = {"payments": tables.payment_feed, "transactions": tables.transaction_feed}
+    payments, transactions = (read(spark, tables_dir).select(F.lit(topic).alias("topic"), "record_ts", "value") for topic, read in topics.items())
+    return fields_seen(payments.union(transactions))
+
+
 def settlement_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 95th percentile and longest time to settle, per UTC day of creation."""
     return settlement.settlement_times(tables.transaction_log(spark, tables_dir))

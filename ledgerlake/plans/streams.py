@@ -199,6 +199,16 @@ def payment_status_table_job(spark: SparkSession, tables_dir: str, slices: int =
     return table.read().select(*PAYMENT_COLUMNS)
 
 
+def payment_history_job(spark: SparkSession, tables_dir: str, slices: int = TOPIC_SLICES) -> DataFrame:
+    """A lasting table of every payment's status changes, filed by day. Each stands there once,
+    with the number of its deliveries and the time of the first."""
+    base = fresh_dir(spark, "payment-history-job")
+    replay = _replay_topic(spark, tables.payment_feed(spark, tables_dir), base, slices)
+    table = inc.payment_history_table(spark, f"{base}/history")
+    _run(replay, spark, lambda s: table.attach(inc.payment_deliveries(s), f"{base}/checkpoint", "append"))
+    return table.read()
+
+
 def transactions_live_sql_job(spark: SparkSession, tables_dir: str, text: str = STATUS_TOTALS_TEXT,
                               slices: int = TOPIC_SLICES) -> DataFrame:
     """The result of a SQL text over the live transactions topic, up to date after each batch."""

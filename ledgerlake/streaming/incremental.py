@@ -75,6 +75,24 @@ def payment_status_table(spark: SparkSession, path: str, buckets: int = 8) -> Re
     return ResultTable(spark, path, T.StructType(columns), keys=["paymentId"], newest=order, buckets=buckets)
 
 
+def payment_deliveries(messages: DataFrame) -> DataFrame:
+    """Every decoded message with a payment id, as one delivery of its status change."""
+    payments = decode_payments(messages, keep=["record_ts"]).where("paymentId is not null")
+    return payments.select(*PAYMENT.names, utc_wall_clock(F.col("settledAt")).cast("date").alias("settledDay"),
+                           F.col("record_ts").alias("firstArrivedAt"), F.lit(1).cast("long").alias("deliveryCount"))
+
+
+def payment_history_table(spark: SparkSession, path: str) -> ResultTable:
+    """The table of all status changes, filed by day, into which :func:`payment_deliveries` go.
+
+    A status change is known by all its fields, and a delivery joins its row however late it comes.
+    """
+    columns = [*PAYMENT.fields, T.StructField("settledDay", T.DateType()), T.StructField("firstArrivedAt", T.TimestampType()),
+               T.StructField("deliveryCount", T.LongType())]
+    return ResultTable(spark, path, T.StructType(columns), keys=[*PAYMENT.names, "settledDay"], buckets=1,
+                       combine={"firstArrivedAt": F.min, "deliveryCount": F.sum}, filed_by="settledDay")
+
+
 def state_rows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """The key/value rows of a stopped query's state, or None when the query never
     kept state. State that cannot be read is an error."""

@@ -9,7 +9,8 @@ In a table with a key, a changed row replaces the one before it. A batch only wr
 it changes; a reader takes each key's newest one. Whenever the newest folders hold half as
 many rows as the one before them, they are merged with it, so there are never more than a few
 folders, and a row is rewritten a few times however long the query runs. Rows lie in buckets
-by key, so that looking up a key reads one bucket.
+by key, so that looking up a key reads one bucket. Instead of replacing each other, rows of one
+key can also be combined, for example counts added up; the query then needs no state for them.
 """
 
 from __future__ import annotations
@@ -33,16 +34,23 @@ class ResultTable:
     ``keys`` name the columns of which no two rows are equal (null is a value of its own). Of
     two rows with one key the later written stays or, with ``newest`` columns, the one that is
     greater there, whenever it comes; nulls there are smallest. Without keys rows are only added.
+    With ``combine`` the rows of a key become one: it names the function for each of the other
+    columns, such as ``F.sum`` or ``F.min``, whose result must not depend on order or grouping.
+    ``filed_by`` names one of the keys with few values, such as a day, to file the rows by; a
+    filter on it reads those files only.
     """
 
     #: Versions back to which a reader may go on reading after a merge.
     KEPT_VERSIONS = 10
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str] = (),
-                 newest: Sequence[str] = (), buckets: int = 8):
+                 newest: Sequence[str] = (), buckets: int = 8,
+                 combine: dict[str, Callable[[str], Column]] | None = None, filed_by: str | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = spark.createDataFrame([], schema).schema
         self.keys, self.newest, self.buckets = list(keys), list(newest), buckets
+        self.combine = combine or {}
+        self.folders_by = [filed_by, _BUCKET] if filed_by else [_BUCKET]
         self._written: set[str] = set()  # folders that this object made
         self._replaced: list[tuple[int, str]] = []  # those of them that a version left out, and which
 
@@ -107,6 +115,8 @@ class ResultTable:
         """One row for each key; combined before the shuffle, so a busy key is no load of its own."""
         if not self.keys:
             return rows
+        if self.combine:
+            return rows.groupBy(*self.keys).agg(*[how(c).alias(c) for c, how in {**self.combine, _VERSION: F.max}.items()])
         others = [c for c in rows.columns if c not in (*self.keys, _BUCKET)]
         order = F.struct(*self.newest, _VERSION, *[c for c in others if c not in (*self.newest, _VERSION)])
         return rows.groupBy(*self.keys).agg(F.max(order).alias("_row")).select(*self.keys, *[F.col("_row")[c].alias(c) for c in others])
@@ -116,7 +126,7 @@ class ResultTable:
         folder = f"{self.path}/rows-{uuid.uuid4().hex}"
         placed = self._newest_rows(rows).withColumn(_BUCKET, self._bucket_of([F.col(k) for k in self.keys]))
         self._written.add(folder)
-        placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+        placed.hint("rebalance", *self.folders_by).write.partitionBy(*self.folders_by).parquet(folder)
         return {"path": folder, "rows": self._stored([folder]).count()}
 
     def _stored(self, folders: list[str]) -> DataFrame:
