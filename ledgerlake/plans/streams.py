@@ -40,6 +40,8 @@ TABLE_SLICES = 2
 TOPIC_SLICES = 3
 #: Arrival time that each micro-batch of a job with a watermark covers.
 BATCH_SPAN = "1 day"
+#: How often a query beside a running job looks for new messages.
+BESIDE_PAUSE = "15 seconds"
 #: Rows and absolute total of each status and currency.
 STATUS_TOTALS_TEXT = """
 SELECT status, currency, COUNT(*) AS totalCount, CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS totalAmount
@@ -89,6 +91,8 @@ def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | Non
     batches before theirs have reached (with several stateful steps in one query, Spark
     would go by the one before). Once no slice is left, a batch without data emits what
     the last one closed. State is kept in ``state_tasks`` parts, one for each core by default.
+    ``beside(stream)`` gives the writer of a second query over the same slices. It looks for
+    new ones every ``BESIDE_PAUSE`` while the first runs, and takes up the rest after that.
     """
     parts = str(state_tasks or spark.sparkContext.defaultParallelism)
     left = list(range(replay.slices))
@@ -103,13 +107,15 @@ def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | Non
                           ("spark.sql.shuffle.partitions", parts)):
             running = [start(replay.stream(spark), land_next).start()]
             if beside:
-                running.append(beside(replay.stream(spark)).start())
+                running.append(beside(replay.stream(spark)).trigger(processingTime=BESIDE_PAUSE).start())
         try:
-            for query in running:
-                query.processAllAvailable()
+            running[0].processAllAvailable()
         finally:
             for query in running:
                 query.stop()
+    if beside:
+        with session_conf(spark, "spark.sql.shuffle.partitions", parts):
+            run_available(beside(replay.stream(spark)))
 
 
 def _flush(sink: FolderSink, remaining: DataFrame | None) -> None:
