@@ -2,8 +2,9 @@
 
 One distributed job writes a captured topic or a table into a folder for each slice. Slices
 follow an order column -- broker arrival time for a topic, stored order for a table -- and are
-cut by ranges of its values. A slice is landed by moving its folder to where a file stream
-reads, so the stream sees the slice whole, and landing costs no job of its own. Running the
+cut by ranges of its values. A large slice is several files, so that all cores read it. It is
+landed by moving its folder to where a file stream reads, so the stream sees the slice whole,
+and landing costs no job of its own. Running the
 query once per slice also stops and resumes it from its checkpoint every time, which is how a
 continuously running job meets new data.
 """
@@ -17,6 +18,8 @@ from ledgerlake.functions.timecols import duration_micros
 
 #: Column that :func:`with_position` adds; it is not landed.
 POSITION = "_position"
+#: Fewest rows for which a slice gets one more file, and its reader one more task.
+FILE_ROWS = 10_000
 
 
 class Replay:
@@ -38,7 +41,7 @@ class Replay:
         is_time = isinstance(order, str) and dict(source.dtypes).get(order) == "timestamp"
         value = F.unix_micros(order_col) if is_time else order_col
         ordered = source.withColumn("_order", value.cast("double"))
-        low, high = (v or 0.0 for v in ordered.agg(F.min("_order"), F.max("_order")).first())
+        low, high, rows = (v or 0.0 for v in ordered.agg(F.min("_order"), F.max("_order"), F.count(F.lit(1))).first())
         if span:
             self._width = float(duration_micros(span))
             self._low = low // self._width * self._width
@@ -46,6 +49,8 @@ class Replay:
         else:
             self._low, self.slices = low, slices
             self._width = (high - low) / slices or 1.0
+        cores = source.sparkSession.sparkContext.defaultParallelism
+        self._file_rows = max(FILE_ROWS, int(rows / self.slices / cores) + 1)
         self._ordered = ordered
         self._staged = False
 
@@ -56,7 +61,8 @@ class Replay:
 
     def _stage(self) -> None:
         rows = self._ordered.select(*self._columns, self.slice_of().alias("_slice"))
-        rows.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(f"{self.landing}-staged")
+        (rows.hint("rebalance", "_slice").write.partitionBy("_slice").option("maxRecordsPerFile", self._file_rows)
+         .parquet(f"{self.landing}-staged"))
         self._staged = True
 
     def land(self, index: int) -> bool:

@@ -33,6 +33,14 @@ def test_slices_without_rows_are_passed_over(spark, tmp_path):
     assert replay.landed(spark).count() == 4
 
 
+def test_all_cores_read_a_large_slice(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).select("id", F.timestamp_seconds("id").alias("at"))
+    replay = Replay(rows, str(tmp_path / "landing"), "at", slices=2)
+    replay.land(0)
+    assert replay.landed(spark).count() == 50_000
+    assert replay.landed(spark).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_replay_of_a_table_in_stored_order(spark, data_dir, tmp_path):
     log = tables.transaction_log(spark, f"{data_dir}/odd")
     replay = Replay(with_position(log), str(tmp_path / "landing"), POSITION, slices=3)
