@@ -5,9 +5,9 @@ of them a chance, then each word of the class. Any other word belongs to a class
 two bytes, and has its share of that class by how often the corpus has it. So every word of
 the training texts counts, and an untrained network gives the words' own frequencies.
 
-The network learns on Spark tasks: each starts from the same weights, goes through its
-documents in short windows (truncated backpropagation through time), and the average of
-what they learned is where the next round starts. To score, a document's state is carried
+The network learns from every training text on Spark tasks: each starts from the same weights,
+goes through its documents in short windows (truncated backpropagation through time), and the
+average of what they learned is where the next round starts. To score, a document's state is carried
 from window to window, from its first word to its last.
 """
 
@@ -45,12 +45,17 @@ def ending(word: bytes) -> int:
     return crc32(word[-2:]) % ENDINGS
 
 
-def _softmax_parts(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponents relative to the greatest logit and the logarithm of their whole sum."""
-    most = logits.max(axis=1, keepdims=True)
-    parts = np.exp(logits - most)
-    total = parts.sum(axis=1, keepdims=True)
-    return parts / total, np.log(total) + most
+def _softmax(logits: np.ndarray, places: np.ndarray, sloped: bool) -> np.ndarray:
+    """Log-probability at one place of each column. With ``sloped``, the logits become slopes of the loss."""
+    columns = np.arange(len(places))
+    logits -= logits.max(axis=0)
+    found = logits[places, columns]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if sloped:
+        logits *= 1 / total
+        logits[places, columns] -= 1
+    return found - np.log(total)
 
 
 class Network:
@@ -87,71 +92,79 @@ class Network:
 
     def chances(self, states: np.ndarray, labels: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each label after its state; with ``slopes``, adds to them and gives those of the states."""
-        w, rows = self.weights, np.arange(len(labels))
+        w, back = self.weights, None
         classes = np.where(labels < w["usual_words"].size, labels // CLASS, labels - w["usual_words"].size + len(w["usual_words"]))
-        logits = states @ w["classes"] + w["usual_classes"]
-        parts, total = _softmax_parts(logits)
-        found, back = logits[rows, classes] - total[:, 0], None
-        if slopes is not None:
-            parts[rows, classes] -= 1
-            slopes["classes"] += states.T @ parts
-            slopes["usual_classes"] += parts.sum(axis=0)
-            back = parts @ w["classes"].T
-        order = np.argsort(classes, kind="stable")
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         edges = np.searchsorted(classes[order], np.arange(len(w["usual_words"]) + 1))
+        # A column for each state, those of one class side by side.
+        columns, places = np.ascontiguousarray(states[order].T), labels[order] % CLASS
+        parts = w["classes"].T @ columns
+        parts += w["usual_classes"][:, None]
+        sums = _softmax(parts, classes[order], slopes is not None)
+        if slopes is not None:
+            slopes["classes"] += columns @ parts.T
+            slopes["usual_classes"] += parts.sum(axis=1)
+            behind = w["classes"] @ parts
         for number, (start, end) in enumerate(zip(edges, edges[1:])):
             if start < end:
-                here = order[start:end]
-                own, places = states[here], labels[here] % CLASS
-                logits = own @ w["words"][number] + w["usual_words"][number]
-                parts, total = _softmax_parts(logits)
-                found[here] += logits[rows[: end - start], places] - total[:, 0]
+                parts = w["words"][number].T @ columns[:, start:end]
+                parts += w["usual_words"][number][:, None]
+                sums[start:end] += _softmax(parts, places[start:end], slopes is not None)
                 if slopes is not None:
-                    parts[rows[: end - start], places] -= 1
-                    slopes["words"][number] += own.T @ parts
-                    slopes["usual_words"][number] += parts.sum(axis=0)
-                    back[here] += parts @ w["words"][number].T
+                    slopes["words"][number] += columns[:, start:end] @ parts.T
+                    slopes["usual_words"][number] += parts.sum(axis=1)
+                    behind[:, start:end] += w["words"][number] @ parts
+        found = np.empty_like(sums)
+        found[order] = sums
+        if slopes is not None:
+            back = np.empty_like(states)
+            back[order] = behind.T
         return found, back
 
     def slopes(self, state: np.ndarray, labels: np.ndarray, fresh: np.ndarray, inside: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the loss over one window (a row for each step), and the state behind it."""
-        steps, states = [], []
-        for now, starts in zip(labels, fresh):
-            state = np.where(starts[:, None], np.float32(0), state)
-            states.append(state)
-            after, *rest = self.step(state, now)
-            steps.append(rest)
-            state = after
+        before, update, reset, new, kept = (np.empty((*labels.shape, STATE), state.dtype) for _ in range(5))
+        for t, (now, starts) in enumerate(zip(labels, fresh)):
+            before[t] = state
+            before[t, starts] = 0
+            state, update[t], reset[t], new[t], kept[t] = self.step(before[t], now)
         found = {name: np.zeros_like(w) for name, w in self.weights.items()}
-        flat, back = np.flatnonzero(inside), np.zeros((labels.size, STATE), np.float32)
-        back[flat] = self.chances(np.concatenate(states)[flat], labels.reshape(-1)[flat], found)[1]
-        back = back.reshape(*labels.shape, STATE)
+        flat, back = np.flatnonzero(inside), np.zeros((labels.size, STATE), state.dtype)
+        back[flat] = self.chances(before.reshape(-1, STATE)[flat], labels.reshape(-1)[flat], found)[1]
+        back = back.reshape(before.shape)
+        # What a slope behind a step is worth before its gates and its new state.
+        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), kept * reset * (1 - reset)
+        given, through = (np.empty((*labels.shape, 3 * STATE), state.dtype) for _ in range(2))
         later = np.zeros_like(state)
+        carry = np.ascontiguousarray(self.weights["carry"].T)
         for t in range(len(labels) - 1, -1, -1):
-            (update, reset, new, kept), before = steps[t], states[t]
-            to_new = later * (1 - update) * (1 - new**2)
-            to_update = later * (before - new) * update * (1 - update)
-            to_reset = to_new * kept * reset * (1 - reset)
-            np.add.at(found["inputs"], labels[t], np.concatenate([to_update, to_reset, to_new], axis=1))
-            through = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-            found["carry"] += before.T @ through
-            later = np.where(fresh[t][:, None], np.float32(0), later * update + through @ self.weights["carry"].T + back[t])
+            own = later * to_new[t]
+            np.multiply(later, to_update[t], out=through[t, :, :STATE])
+            np.multiply(own, to_reset[t], out=through[t, :, STATE : 2 * STATE])
+            np.multiply(own, reset[t], out=through[t, :, 2 * STATE :])
+            given[t, :, 2 * STATE :] = own
+            later = later * update[t] + through[t] @ carry + back[t]
+            later[fresh[t]] = 0
+        given[:, :, : 2 * STATE] = through[:, :, : 2 * STATE]
+        found["carry"] += before.reshape(-1, STATE).T @ through.reshape(-1, 3 * STATE)
+        order = np.argsort(labels, axis=None, kind="stable")
+        words, firsts = np.unique(labels.reshape(-1)[order], return_index=True)
+        found["inputs"][words] = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], firsts)
         return found, state
 
-    def learn(self, texts: list[np.ndarray], lanes: int = 64, window: int = 16, rate: float = 0.01) -> None:
-        """One pass over the texts' labels, by Adam steps of one window each."""
-        labels, fresh, inside, _ = in_lanes(texts, lanes)
+    def learn(self, texts: list[np.ndarray], steps: Steps, lanes: int = 512, window: int = 16, piece: int = 1024) -> None:
+        """One pass over the texts' labels, by a step for each window.
+
+        Long texts are learned in pieces, and few words in few lanes, so that they still make many steps.
+        """
+        pieces = [text[at : at + piece] for text in texts for at in range(0, len(text), piece)]
+        labels, fresh, inside, _ = in_lanes(pieces, min(max(sum(map(len, pieces)) // 1024, 8), lanes))
+        alive = inside.sum(axis=0)  # lanes run from the longest to the shortest
         state = np.zeros((labels.shape[1], STATE), np.float32)
-        first, second = ({n: np.zeros_like(w) for n, w in self.weights.items()} for _ in range(2))
-        for number, at in enumerate(range(0, len(labels), window), 1):
-            cut = slice(at, at + window)
-            slopes, state = self.slopes(state, labels[cut], fresh[cut], inside[cut])
-            share = 1 / max(int(inside[cut].sum()), 1)
-            for name, slope in slopes.items():
-                slope = np.clip(slope * share, -1, 1)
-                first[name] += np.float32(0.1) * (slope - first[name])
-                second[name] += np.float32(0.01) * (slope**2 - second[name])
-                self.weights[name] -= np.float32(rate / (1 - 0.9**number)) * first[name] / (np.sqrt(second[name] / (1 - 0.99**number)) + np.float32(1e-6))
+        for at in range(0, len(labels), window):
+            cut, count = slice(at, at + window), int((alive > at).sum())
+            slopes, state = self.slopes(state[:count], labels[cut, :count], fresh[cut, :count], inside[cut, :count])
+            steps.take(self.weights, slopes, int(inside[cut].sum()))
 
     def score(self, texts: list[np.ndarray], lanes: int = 256, window: int = 64) -> np.ndarray:
         """Log-probability of each whole text."""
@@ -173,6 +186,23 @@ class Network:
         return np.add.reduceat(each, np.cumsum([0, *map(len, texts[:-1])]))
 
 
+class Steps:
+    """Steps down the slopes, each weight at its own pace (Adam)."""
+
+    def __init__(self, weights: dict[str, np.ndarray], rate: float = 0.01):
+        self.rate, self.taken = rate, 0
+        self.first, self.second = ({n: np.zeros_like(w) for n, w in weights.items()} for _ in range(2))
+
+    def take(self, weights: dict[str, np.ndarray], slopes: dict[str, np.ndarray], words: int) -> None:
+        self.taken += 1
+        pace, spread = np.float32(self.rate / (1 - 0.9**self.taken)), np.float32(1 / (1 - 0.99**self.taken))
+        for name, slope in slopes.items():
+            slope = np.clip(slope * np.float32(1 / words), -1, 1)
+            self.first[name] += np.float32(0.1) * (slope - self.first[name])
+            self.second[name] += np.float32(0.01) * (slope * slope - self.second[name])
+            weights[name] -= pace * self.first[name] / (np.sqrt(self.second[name] * spread) + np.float32(1e-6))
+
+
 def in_lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, ...]:
     """Texts (none empty) side by side in lanes of like length, the longest lane first.
 
@@ -264,11 +294,9 @@ class Corpus:
         return self.common, self.often, min(WORDS, len(self.common))
 
 
-def train(texts: DataFrame, corpus: Corpus, share: float, rounds: int, each: int) -> Network:
-    """Learns from a ``share`` of the texts, dealt to tasks of about ``each`` documents and a few rounds."""
+def train(texts: DataFrame, corpus: Corpus, rounds: int) -> Network:
+    """Learns from every text once, in one of a few rounds, on the tasks that read them."""
     network, session = corpus.network(), texts.sparkSession
-    drawn = materialize(texts.select("text").sample(share, seed=1).withColumn("round", F.floor(F.rand(2) * rounds)))
-    tasks = max(1, drawn.count() // (each * rounds))
     shared_words = session.sparkContext.broadcast(corpus.reader())
     names, shapes = zip(*((n, w.shape) for n, w in network.weights.items()))
     cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
@@ -277,15 +305,18 @@ def train(texts: DataFrame, corpus: Corpus, share: float, rounds: int, each: int
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reader, learner, seen = Reader(*shared_words.value), Network({n: w.copy() for n, w in shared.value.items()}), 0
+            steps = Steps(learner.weights, 0.01 / (number + 1))
             for batch in in_slices(batches, "text"):
                 if len(batch):
-                    learner.learn(reader.read(batch.column("text").to_pylist())[1], rate=0.01 / (number + 1))
-                    seen += len(batch)
+                    labels = reader.read(batch.column("text").to_pylist())[1]
+                    learner.learn(labels, steps)
+                    seen += sum(map(len, labels))
             if seen:
                 flat = np.concatenate([learner.weights[n].reshape(-1) for n in names])
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat), pa.array(np.full(len(flat), seen))], names=["place", "weight", "seen"])
 
-        learned = drawn.where(F.col("round") == number).select("text").repartition(tasks).mapInArrow(learn, "place int, weight float, seen bigint")
+        # By their content, texts fall into the same round however often they are read.
+        learned = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select("text").mapInArrow(learn, "place int, weight float, seen bigint")
         mean = (F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).cast("float")
         averaged = learned.groupBy("place").agg(mean.alias("weight")).toArrow()
         if len(averaged):  # as many numbers as the network has, however many tasks there are
@@ -295,13 +326,13 @@ def train(texts: DataFrame, corpus: Corpus, share: float, rounds: int, each: int
     return network
 
 
-def score(docs: DataFrame, held_out: Column, share: float = 0.05, rounds: int = 2, each: int = 500, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, held_out: Column, rounds: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The log10 probability of every whole text, by a model of those that are not held out.
 
     Columns: the key, ``held_out``, ``n_tokens`` (words between ASCII white space, and one end),
     ``n_known`` (those that training texts hold), ``train_tokens``, ``base_score`` and ``score``.
-    ``base_score`` goes by the words' frequencies alone, one added to each count. All training
-    texts are counted; the network's weights come from a ``share`` of them.
+    ``base_score`` goes by the words' frequencies alone, one added to each count. The counts and
+    the network's weights both come from all training texts.
 
     Null and empty texts hold the end alone. Rows with a null or repeated key are texts like any
     others; where ``held_out`` is null a text is learned from. Other columns are ignored, and an
@@ -309,7 +340,7 @@ def score(docs: DataFrame, held_out: Column, share: float = 0.05, rounds: int =
     """
     texts = docs.select(F.col(key), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("string").cast("binary").alias("text"))
     corpus = Corpus(texts.where("not held_out"))
-    network = train(texts.where("not held_out"), corpus, share, rounds, each)
+    network = train(texts.where("not held_out"), corpus, rounds)
     shared = docs.sparkSession.sparkContext.broadcast((corpus.reader(), network.weights))
     endings, total = np.log10(corpus.endings), float(np.log10(corpus.tokens + corpus.words + 1))
 

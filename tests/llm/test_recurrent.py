@@ -35,7 +35,7 @@ def test_scores(spark, texts, common, monkeypatch):
     monkeypatch.setattr(recurrent, "WORDS", 40)
     docs = spark.createDataFrame([(*t, 1) for t in texts], "doc_id bigint, text string, score int").repartition(3)
     held = F.col("doc_id") % 5 == 2
-    found = recurrent.score(docs, held, share=0.6, each=100).collect()
+    found = recurrent.score(docs, held).collect()
     counts = Counter(w for i, t in texts if i is None or i % 5 != 2 for w in plain_words(t))
     total = sum(counts.values())
     expected = Counter()
@@ -49,6 +49,14 @@ def test_scores(spark, texts, common, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.1 * sum(r.n_tokens for r in unseen)
 
 
+def test_every_text_moves_the_weights(spark):
+    texts = spark.range(300).select(F.expr("repeat(concat('ban ', id, ' '), 40)").cast("binary").alias("text"))  # a word of its own in each
+    corpus = recurrent.Corpus(texts)
+    before, after = (n.weights["inputs"][:302] for n in (corpus.network(), recurrent.train(texts, corpus, rounds=2)))
+    unmoved = np.flatnonzero((before == after).all(axis=1))
+    assert [corpus.common[i] for i in unmoved] == [recurrent.END]  # nothing follows the end
+
+
 def test_tables_without_texts(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert recurrent.score(docs, F.lit(False)).count() == 0
