@@ -34,6 +34,8 @@ COMMON = 1 << 17
 END = b"\n"
 #: Words that a task remembers or counts before it starts anew.
 REMEMBERED = 400_000
+#: A task that has seen fewer words than so many learns from them several times over, but not in more than so many passes.
+ENOUGH, PASSES = 1 << 17, 8
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -45,10 +47,14 @@ def ending(word: bytes) -> int:
     return crc32(word[-2:]) % ENDINGS
 
 
-def _softmax(logits: np.ndarray, places: np.ndarray, sloped: bool) -> np.ndarray:
-    """Log-probability at one place of each column. With ``sloped``, the logits become slopes of the loss."""
+def _softmax(logits: np.ndarray, places: np.ndarray, sloped: bool, steep: bool) -> np.ndarray:
+    """Log-probability at one place of each column. With ``sloped``, the logits become slopes of the loss.
+
+    ``steep`` logits may be too large for an exponential as they are.
+    """
     columns = np.arange(len(places))
-    logits -= logits.max(axis=0)
+    if steep:
+        logits -= logits.max(axis=0)
     found = logits[places, columns]
     np.exp(logits, out=logits)
     total = logits.sum(axis=0)
@@ -82,13 +88,20 @@ class Network:
 
     def step(self, state: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after a word, and what led to it."""
-        given, kept = self.weights["inputs"][labels], state @ self.weights["carry"]
-        gates = np.tanh((given[:, : 2 * STATE] + kept[:, : 2 * STATE]) * np.float32(0.5))
+        given, kept = self.weights["inputs"].take(labels, axis=0), state @ self.weights["carry"]
+        gates = given[:, : 2 * STATE] + kept[:, : 2 * STATE]
+        gates *= np.float32(0.5)
+        np.tanh(gates, out=gates)
         gates += 1
         gates *= np.float32(0.5)
         update, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE :] + reset * kept[:, 2 * STATE :])
-        return new + update * (state - new), update, reset, new, kept[:, 2 * STATE :]
+        new = reset * kept[:, 2 * STATE :]
+        new += given[:, 2 * STATE :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= update
+        after += new
+        return after, update, reset, new, kept[:, 2 * STATE :]
 
     def chances(self, states: np.ndarray, labels: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each label after its state; with ``slopes``, adds to them and gives those of the states."""
@@ -96,23 +109,28 @@ class Network:
         classes = np.where(labels < w["usual_words"].size, labels // CLASS, labels - w["usual_words"].size + len(w["usual_words"]))
         order = np.argsort(classes.astype(np.int16), kind="stable")
         edges = np.searchsorted(classes[order], np.arange(len(w["usual_words"]) + 1))
-        # A column for each state, those of one class side by side.
-        columns, places = np.ascontiguousarray(states[order].T), labels[order] % CLASS
-        parts = w["classes"].T @ columns
-        parts += w["usual_classes"][:, None]
-        sums = _softmax(parts, classes[order], slopes is not None)
+        # A column for each state, those of one class side by side; a last row of ones takes in what is usual.
+        columns, places = np.ones((STATE + 1, len(order)), states.dtype), labels[order] % CLASS
+        columns[:STATE] = states[order].T
+        of_classes = np.vstack([w["classes"], w["usual_classes"]])
+        of_words = np.concatenate([w["words"], w["usual_words"][:, None]], axis=1)
+        # No part of a state is beyond 1, so no logit is beyond these sums.
+        steep = max(np.abs(of_classes).sum(axis=0).max(), np.abs(of_words).sum(axis=1).max(initial=0)) > 80
+        parts = of_classes.T @ columns
+        sums = _softmax(parts, classes[order], slopes is not None, steep)
         if slopes is not None:
-            slopes["classes"] += columns @ parts.T
-            slopes["usual_classes"] += parts.sum(axis=1)
+            slope = columns @ parts.T
+            slopes["classes"] += slope[:STATE]
+            slopes["usual_classes"] += slope[STATE]
             behind = w["classes"] @ parts
         for number, (start, end) in enumerate(zip(edges, edges[1:])):
             if start < end:
-                parts = w["words"][number].T @ columns[:, start:end]
-                parts += w["usual_words"][number][:, None]
-                sums[start:end] += _softmax(parts, places[start:end], slopes is not None)
+                parts = of_words[number].T @ columns[:, start:end]
+                sums[start:end] += _softmax(parts, places[start:end], slopes is not None, steep)
                 if slopes is not None:
-                    slopes["words"][number] += columns[:, start:end] @ parts.T
-                    slopes["usual_words"][number] += parts.sum(axis=1)
+                    slope = columns[:, start:end] @ parts.T
+                    slopes["words"][number] += slope[:STATE]
+                    slopes["usual_words"][number] += slope[STATE]
                     behind[:, start:end] += w["words"][number] @ parts
         found = np.empty_like(sums)
         found[order] = sums
@@ -295,7 +313,10 @@ class Corpus:
 
 
 def train(texts: DataFrame, corpus: Corpus, rounds: int) -> Network:
-    """Learns from every text once, in one of a few rounds, on the tasks that read them."""
+    """Learns from every text in one of a few rounds, on the tasks that read them.
+
+    One pass is enough where a task has many words; where it has few, more passes make up for the steps.
+    """
     network, session = corpus.network(), texts.sparkSession
     shared_words = session.sparkContext.broadcast(corpus.reader())
     names, shapes = zip(*((n, w.shape) for n, w in network.weights.items()))
@@ -309,8 +330,10 @@ def train(texts: DataFrame, corpus: Corpus, rounds: int) -> Network:
             for batch in in_slices(batches, "text"):
                 if len(batch):
                     labels = reader.read(batch.column("text").to_pylist())[1]
-                    learner.learn(labels, steps)
-                    seen += sum(map(len, labels))
+                    words = sum(map(len, labels))
+                    seen += words
+                    for _ in range(min(max(ENOUGH // seen, 1), PASSES)):
+                        learner.learn(labels, steps)
             if seen:
                 flat = np.concatenate([learner.weights[n].reshape(-1) for n in names])
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat), pa.array(np.full(len(flat), seen))], names=["place", "weight", "seen"])

@@ -57,6 +57,16 @@ def test_every_text_moves_the_weights(spark):
     assert [corpus.common[i] for i in unmoved] == [recurrent.END]  # nothing follows the end
 
 
+def test_few_words_are_learned_from_several_times(spark, monkeypatch):
+    texts = spark.createDataFrame([("ban dar " * 30,)] * 8, "text string").select(F.col("text").cast("binary")).coalesce(1)
+    corpus, chances = recurrent.Corpus(texts), []
+    for most in (1, recurrent.PASSES):
+        monkeypatch.setattr(recurrent, "PASSES", most)
+        reader = recurrent.Reader(*corpus.reader())
+        chances.append(recurrent.train(texts, corpus, rounds=1).score(reader.read([b"ban dar " * 30])[1])[0])
+    assert chances[1] > chances[0] + 5
+
+
 def test_tables_without_texts(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert recurrent.score(docs, F.lit(False)).count() == 0
@@ -71,8 +81,10 @@ def network(words=70):
     return net
 
 
-def test_chances_of_all_words_add_up():
+@pytest.mark.parametrize("scale", [1, 400])
+def test_chances_of_all_words_add_up(scale):
     net = network()
+    net.weights = {n: w * scale for n, w in net.weights.items()}
     state = np.repeat(np.random.default_rng(2).normal(size=(1, recurrent.STATE)), net.weights["usual_words"].size + recurrent.ENDINGS, axis=0)
     assert np.isclose(np.exp(net.chances(state, np.arange(len(state)))[0]).sum(), 1)
 
