@@ -31,7 +31,7 @@ from ledgerlake.session import materialize
 #: Lower-cases A-Z and turns what ends a piece of text into a full stop.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b",;:!?\n\v\f\r", bytes(range(97, 123)) + b"." * 9)
 #: N-grams that a task holds before it adds them up.
-HELD = 3_000_000
+HELD = 1_000_000
 #: Documents whose n-grams tell where to cut the ranges. They balance the work and change no result.
 SAMPLE = 2_000
 
@@ -58,17 +58,21 @@ class Transducer:
         rank[order + 1] = np.arange(1, len(words) + 1)
         grams = rank[grams]
         by = np.lexsort(grams.T[::-1])
-        grams = grams[by]
+        grams, weights = grams[by], weights[by]
+        del by  # this is where a task holds most
         new = np.flatnonzero(np.r_[True, (grams[1:] != grams[:-1]).any(axis=1)]) if len(grams) else np.empty(0, int)
-        return cls(words.take(pa.array(order)), grams[new], np.add.reduceat(weights[by], new) if len(new) else weights[:0])
+        return cls(words.take(pa.array(order)), grams[new], np.add.reduceat(weights, new) if len(new) else weights)
 
     @classmethod
     def union(cls, parts: list[Transducer]) -> Transducer:
         words = pa.concat_arrays([p.words for p in parts]).dictionary_encode()
-        labels = np.r_[0, words.indices.to_numpy() + 1]
-        starts = np.cumsum([0, *(len(p.words) for p in parts)])
-        grams = [labels[np.where(p.grams > 0, p.grams + start, 0)] for p, start in zip(parts, starts)]
-        return cls.of(words.dictionary, np.concatenate(grams), np.concatenate([p.weights for p in parts]))
+        labels = np.r_[0, words.indices.to_numpy() + 1].astype(np.int32)
+        grams, end, start = np.empty((sum(len(p.grams) for p in parts), 3), np.int32), 0, 0
+        for p in parts:
+            own = np.r_[np.int32(0), labels[start + 1 : start + 1 + len(p.words)]]
+            np.take(own, p.grams, out=grams[end : end + len(p.grams)], mode="clip")
+            start, end = start + len(p.words), end + len(p.grams)
+        return cls.of(words.dictionary, grams, np.concatenate([p.weights for p in parts]))
 
     def part(self, start: int, end: int) -> Transducer:
         """The n-grams from one place to another, with their own words only."""
@@ -178,7 +182,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Transducer
             grams = np.concatenate(held.pop(lang))
             yield lang, Transducer.of(words, grams, np.ones(len(grams), np.int64))
 
-    for batch in in_slices(batches, "text"):
+    for batch in in_slices(batches, "text", 1 << 20):  # split into words, text takes many times its room
         texts = defaultdict(list)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             texts[lang].append(text or b"")

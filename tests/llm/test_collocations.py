@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -73,3 +74,17 @@ def test_equal_states_are_stored_once_and_read_back():
     assert len(row["sizes"]) < len(row["state"])
     again = collocations.Transducer.read(collocations._batch([row]), 0)
     assert (again.grams == built.grams).all() and (again.weights == built.weights).all()
+
+
+def test_counting_holds_little_beside_the_counts():
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(draw.choices(words, k=1000)).encode() for _ in range(1500)]  # made up, about 7 MB
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": pa.array(texts, pa.binary())})
+    tracemalloc.start()
+    try:
+        found = sum(int(shard.weights.sum()) for _, shard in collocations._shards(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 90 << 20
+    finally:
+        tracemalloc.stop()
+    assert found == 1500 * 1000
