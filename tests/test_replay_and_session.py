@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from ledgerlake.session import checkpoint_root, fresh_dir, session_conf
+from ledgerlake.session import checkpoint_root, fresh_dir, materialized, session_conf
 from ledgerlake.sources import tables
 from ledgerlake.sources.replay import POSITION, Replay, arrival_order, with_position
 from tests.helpers import assert_same, spark_rows
@@ -75,3 +77,10 @@ def test_folder_sink_rewrites_a_retried_batch_and_keeps_other_queries(spark, tmp
     other.attach(stream, str(tmp_path / "ck-b"))
     other.write_batch(rows, 0)
     assert other.read(spark).count() == 6
+
+
+def test_materialized_table_lasts_as_long_as_its_block(spark):
+    with materialized(spark.range(5)) as table:
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert table.count() == 5
+    assert not os.path.exists(folder) and os.path.exists(os.path.dirname(folder))
