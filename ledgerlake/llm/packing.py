@@ -120,7 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, last = ids_of(shared.value), np.array([end], "<u4").tobytes()
-        for batch in in_slices(batches, text):
+        for batch in in_slices(batches, text, (2 if keep_ids else 8) << 20):  # ids take as much room as their words
             rows, piece, found = [], [], []
             for row, ids in enumerate(words.encode([t or "" for t in batch.column(text).to_pylist()])):
                 ids += last

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerlake.session import checkpoint_root, fresh_dir, materialized, session_conf
+from ledgerlake.session import checkpoint_root, fresh_dir, materialize, materialized, session_conf
 from ledgerlake.sources import tables
 from ledgerlake.sources.replay import POSITION, Replay, arrival_order, with_position
 from tests.helpers import assert_same, spark_rows
@@ -84,3 +84,12 @@ def test_materialized_table_lasts_as_long_as_its_block(spark):
         folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
         assert table.count() == 5
     assert not os.path.exists(folder) and os.path.exists(os.path.dirname(folder))
+
+
+def test_python_functions_get_long_rows_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"bytes": [batch.nbytes]})
+
+    rows = spark.range(60, numPartitions=1).select(F.expr("sequence(id, id + 100000)").alias("numbers"))  # 48 MB
+    assert materialize(rows.mapInArrow(sizes, "bytes bigint")).agg(F.max("bytes")).first()[0] < 10 << 20
