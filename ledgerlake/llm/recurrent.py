@@ -48,19 +48,19 @@ def ending(word: bytes) -> int:
 
 
 def _softmax(logits: np.ndarray, places: np.ndarray, sloped: bool, steep: bool) -> np.ndarray:
-    """Log-probability at one place of each column. With ``sloped``, the logits become slopes of the loss.
+    """Log-probability at one place of each row. With ``sloped``, the logits become slopes of the loss.
 
     ``steep`` logits may be too large for an exponential as they are.
     """
-    columns = np.arange(len(places))
+    rows = np.arange(len(places))
     if steep:
-        logits -= logits.max(axis=0)
-    found = logits[places, columns]
+        logits -= logits.max(axis=1, keepdims=True)
+    found = logits[rows, places]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=0)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
     if sloped:
-        logits *= 1 / total
-        logits[places, columns] -= 1
+        logits *= (1 / total)[:, None]
+        logits[rows, places] -= 1
     return found - np.log(total)
 
 
@@ -87,88 +87,94 @@ class Network:
         })
 
     def step(self, state: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The state after a word, and what led to it."""
-        given, kept = self.weights["inputs"].take(labels, axis=0), state @ self.weights["carry"]
-        gates = given[:, : 2 * STATE] + kept[:, : 2 * STATE]
+        """The state after a word, and what led to it: gates (update, reset), new state, and what was kept for it.
+
+        Each text has a column here, so that every part of a state lies side by side.
+        """
+        given, kept = self.weights["inputs"].take(labels, axis=0).T, self.weights["carry"].T @ state
+        gates = kept[: 2 * STATE] + given[: 2 * STATE]
         gates *= np.float32(0.5)
         np.tanh(gates, out=gates)
         gates += 1
         gates *= np.float32(0.5)
-        update, reset = gates[:, :STATE], gates[:, STATE:]
-        new = reset * kept[:, 2 * STATE :]
-        new += given[:, 2 * STATE :]
+        new = gates[STATE:] * kept[2 * STATE :]
+        new += given[2 * STATE :]
         np.tanh(new, out=new)
         after = state - new
-        after *= update
+        after *= gates[:STATE]
         after += new
-        return after, update, reset, new, kept[:, 2 * STATE :]
+        return after, gates, new, kept[2 * STATE :]
 
     def chances(self, states: np.ndarray, labels: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each label after its state; with ``slopes``, adds to them and gives those of the states."""
         w, back = self.weights, None
         classes = np.where(labels < w["usual_words"].size, labels // CLASS, labels - w["usual_words"].size + len(w["usual_words"]))
         order = np.argsort(classes.astype(np.int16), kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(len(w["usual_words"]) + 1))
-        # A column for each state, those of one class side by side; a last row of ones takes in what is usual.
-        columns, places = np.ones((STATE + 1, len(order)), states.dtype), labels[order] % CLASS
-        columns[:STATE] = states[order].T
+        edges = np.searchsorted(classes[order], np.arange(len(w["usual_words"]) + 1)).tolist()
+        # Those of one class side by side; a last column of ones takes in what is usual.
+        rows, places = np.ones((len(order), STATE + 1), states.dtype), labels[order] % CLASS
+        rows[:, :STATE] = states[order]
         of_classes = np.vstack([w["classes"], w["usual_classes"]])
         of_words = np.concatenate([w["words"], w["usual_words"][:, None]], axis=1)
         # No part of a state is beyond 1, so no logit is beyond these sums.
         steep = max(np.abs(of_classes).sum(axis=0).max(), np.abs(of_words).sum(axis=1).max(initial=0)) > 80
-        parts = of_classes.T @ columns
+        parts = rows @ of_classes
         sums = _softmax(parts, classes[order], slopes is not None, steep)
         if slopes is not None:
-            slope = columns @ parts.T
+            slope = rows.T @ parts
             slopes["classes"] += slope[:STATE]
             slopes["usual_classes"] += slope[STATE]
-            behind = w["classes"] @ parts
+            behind = parts @ w["classes"].T
         for number, (start, end) in enumerate(zip(edges, edges[1:])):
             if start < end:
-                parts = of_words[number].T @ columns[:, start:end]
+                parts = rows[start:end] @ of_words[number]
                 sums[start:end] += _softmax(parts, places[start:end], slopes is not None, steep)
                 if slopes is not None:
-                    slope = columns[:, start:end] @ parts.T
+                    slope = rows[start:end].T @ parts
                     slopes["words"][number] += slope[:STATE]
                     slopes["usual_words"][number] += slope[STATE]
-                    behind[:, start:end] += w["words"][number] @ parts
+                    behind[start:end] += parts @ w["words"][number].T
         found = np.empty_like(sums)
         found[order] = sums
         if slopes is not None:
             back = np.empty_like(states)
-            back[order] = behind.T
+            back[order] = behind
         return found, back
 
     def slopes(self, state: np.ndarray, labels: np.ndarray, fresh: np.ndarray, inside: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the loss over one window (a row for each step), and the state behind it."""
-        before, update, reset, new, kept = (np.empty((*labels.shape, STATE), state.dtype) for _ in range(5))
+        states, steps, state = np.empty((*labels.shape, STATE), state.dtype), [], state.T
         for t, (now, starts) in enumerate(zip(labels, fresh)):
-            before[t] = state
-            before[t, starts] = 0
-            state, update[t], reset[t], new[t], kept[t] = self.step(before[t], now)
+            before = np.where(starts, np.float32(0), state)
+            states[t] = before.T
+            state, *led = self.step(before, now)
+            steps.append((before, *led))
         found = {name: np.zeros_like(w) for name, w in self.weights.items()}
         flat, back = np.flatnonzero(inside), np.zeros((labels.size, STATE), state.dtype)
-        back[flat] = self.chances(before.reshape(-1, STATE)[flat], labels.reshape(-1)[flat], found)[1]
-        back = back.reshape(before.shape)
-        # What a slope behind a step is worth before its gates and its new state.
-        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), kept * reset * (1 - reset)
-        given, through = (np.empty((*labels.shape, 3 * STATE), state.dtype) for _ in range(2))
-        later = np.zeros_like(state)
-        carry = np.ascontiguousarray(self.weights["carry"].T)
+        back[flat] = self.chances(states.reshape(-1, STATE)[flat], labels.reshape(-1)[flat], found)[1]
+        back = back.reshape(states.shape)
+        given, later = np.empty((3 * STATE, *labels.shape), state.dtype), np.zeros_like(state)
         for t in range(len(labels) - 1, -1, -1):
-            own = later * to_new[t]
-            np.multiply(later, to_update[t], out=through[t, :, :STATE])
-            np.multiply(own, to_reset[t], out=through[t, :, STATE : 2 * STATE])
-            np.multiply(own, reset[t], out=through[t, :, 2 * STATE :])
-            given[t, :, 2 * STATE :] = own
-            later = later * update[t] + through[t] @ carry + back[t]
-            later[fresh[t]] = 0
-        given[:, :, : 2 * STATE] = through[:, :, : 2 * STATE]
-        found["carry"] += before.reshape(-1, STATE).T @ through.reshape(-1, 3 * STATE)
-        order = np.argsort(labels, axis=None, kind="stable")
-        words, firsts = np.unique(labels.reshape(-1)[order], return_index=True)
-        found["inputs"][words] = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], firsts)
-        return found, state
+            before, gates, new, kept = steps[t]
+            # What a slope behind this step is worth before its new state and its gates.
+            passed = later * gates[:STATE]
+            own = later - passed
+            own *= 1 - new * new
+            through = np.empty((3 * STATE, len(labels[t])), state.dtype)
+            np.multiply(later, before - new, out=through[:STATE])
+            np.multiply(own, kept, out=through[STATE : 2 * STATE])
+            through[: 2 * STATE] *= gates - gates * gates
+            np.multiply(own, gates[STATE:], out=through[2 * STATE :])
+            given[: 2 * STATE, t], given[2 * STATE :, t] = through[: 2 * STATE], own
+            found["carry"] += before @ through.T
+            later = self.weights["carry"] @ through
+            later += passed
+            later += back[t].T
+            later[:, fresh[t]] = 0
+        words = labels.reshape(-1)
+        for place, part in enumerate(given.reshape(3 * STATE, -1)):
+            found["inputs"][:, place] = np.bincount(words, part, len(found["inputs"]))
+        return found, state.T
 
     def learn(self, texts: list[np.ndarray], steps: Steps, lanes: int = 512, window: int = 16, piece: int = 1024) -> None:
         """One pass over the texts' labels, by a step for each window.
@@ -189,17 +195,19 @@ class Network:
         labels, fresh, inside, places = in_lanes(texts, lanes)
         alive = inside.sum(axis=0)  # lanes run from the longest to the shortest
         found = np.zeros(labels.shape, np.float32)
-        state = np.zeros((labels.shape[1], STATE), np.float32)
-        for at in range(0, len(labels), window):
+        state, at = np.zeros((STATE, labels.shape[1]), np.float32), 0
+        while at < len(labels):
             count = int((alive > at).sum())
-            now, starts = labels[at : at + window, :count], fresh[at : at + window, :count]
-            states, state = np.empty((*now.shape, STATE), np.float32), state[:count]
+            end = at + window * (labels.shape[1] // count)  # few long texts go further at once
+            now, starts = labels[at:end, :count], fresh[at:end, :count]
+            states, state = np.empty((*now.shape, STATE), np.float32), state[:, :count]
             for t in range(len(now)):
                 if starts[t].any():
-                    state = np.where(starts[t][:, None], np.float32(0), state)
-                states[t] = state
+                    state = np.where(starts[t], np.float32(0), state)
+                states[t] = state.T
                 state = self.step(state, now[t])[0]
-            found[at : at + window, :count] = self.chances(states.reshape(-1, STATE), now.reshape(-1))[0].reshape(now.shape)
+            found[at:end, :count] = self.chances(states.reshape(-1, STATE), now.reshape(-1))[0].reshape(now.shape)
+            at = end
         each = found.reshape(-1)[places].astype(np.float64)
         return np.add.reduceat(each, np.cumsum([0, *map(len, texts[:-1])]))
 
@@ -215,10 +223,20 @@ class Steps:
         self.taken += 1
         pace, spread = np.float32(self.rate / (1 - 0.9**self.taken)), np.float32(1 / (1 - 0.99**self.taken))
         for name, slope in slopes.items():
-            slope = np.clip(slope * np.float32(1 / words), -1, 1)
-            self.first[name] += np.float32(0.1) * (slope - self.first[name])
-            self.second[name] += np.float32(0.01) * (slope * slope - self.second[name])
-            weights[name] -= pace * self.first[name] / (np.sqrt(self.second[name] * spread) + np.float32(1e-6))
+            slope *= np.float32(1 / words)
+            np.clip(slope, -1, 1, out=slope)
+            first, second = self.first[name], self.second[name]
+            first += np.float32(0.1) * (slope - first)
+            slope *= slope
+            slope -= second
+            slope *= np.float32(0.01)
+            second += slope
+            np.multiply(second, spread, out=slope)
+            np.sqrt(slope, out=slope)
+            slope += np.float32(1e-6)
+            np.divide(first, slope, out=slope)
+            slope *= pace
+            weights[name] -= slope
 
 
 def in_lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, ...]:
