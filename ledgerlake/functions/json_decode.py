@@ -46,6 +46,13 @@ STRICT_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 FINE_AMOUNT = (r'^\s*\{(?:\s*(?!"amount")' + _STRING + r'\s*:\s*(?:' + _STRING + r'|[^",{}\[\]]*+)\s*,)*+'
                r'\s*"amount"\s*:\s*-?[0-9]+\.[0-9]{3,}\s*[,}]')
+#: A payment whose members, in any order, all have their declared types, with no escapes in its strings,
+#: at most two decimals in its amount and times in UTC: it means the same to every JSON reader.
+_GAP, _PLAIN_STRING = r"[ \t\r\n]*+", r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_MEMBER = (r'(?:"(?:paymentId|customerId|status)"' + _GAP + ":" + _GAP + _PLAIN_STRING
+                 + r'|"amount"' + _GAP + ":" + _GAP + r"-?(?:0|[1-9][0-9]{0,15})(?:\.[0-9]{1,2})?"
+                 + r'|"settledAt"' + _GAP + ":" + _GAP + r'"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z")')
+PLAIN_PAYMENT = rf"^{_GAP}\{{{_GAP}{_PLAIN_MEMBER}{_GAP}(?:,{_GAP}{_PLAIN_MEMBER}{_GAP})*+\}}{_GAP}\z"
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -54,6 +61,8 @@ TRANSACTION_KEYS = ["id", "customerId", "amount", "currency", "status", "created
 
 _VARIANT = "_variant"
 _TEXT = "_text"
+_PLAIN = "_plain"
+_PLAIN_SCHEMA = f"paymentId string, amount {PAYMENT_AMOUNT.simpleString()}, customerId string, status string, settledAt string"
 _END = "end of message"
 
 
@@ -282,10 +291,22 @@ def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> D
 
 
 def decode_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Leniently decode payment messages into payment columns (see :func:`decode_transactions`)."""
+    """Leniently decode payment messages into payment columns (see :func:`decode_transactions`).
+
+    Most messages are plain (:data:`PLAIN_PAYMENT`), so that reading them by the schema gives the
+    same values for a fraction of the time. Only the others are parsed into a variant.
+    """
     keep = ["partition", "offset"] if keep is None else keep
-    extracted = _extract(messages, keep, PAYMENT_KEYS, _PAYMENT_NUMBERS)
-    return _expand(extracted, keep, payment_fields())
+    value = F.col("value")
+    sorted_out = messages.select(*keep, value, value.rlike(PLAIN_PAYMENT).alias(_PLAIN))
+    read = sorted_out.select(*keep, F.from_json(F.when(F.col(_PLAIN), value), _PLAIN_SCHEMA).alias(_PLAIN),
+                             F.when(~F.col(_PLAIN), value).alias("value"))
+    extracted = _extract(read, [*keep, _PLAIN], PAYMENT_KEYS, _PAYMENT_NUMBERS)
+    is_plain = F.col(_PLAIN).isNotNull()
+    plain = {name: F.col(_PLAIN)[name] for name in PAYMENT_KEYS}
+    plain["settledAt"] = _millis(plain["settledAt"].try_cast("timestamp"))
+    fields = [(name, F.when(is_plain, plain[name]).otherwise(column)) for name, column in payment_fields()]
+    return _expand(extracted.withColumn("_object", is_plain | F.col("_object")), keep, fields)
 
 
 def transaction_reject_reason() -> Column:

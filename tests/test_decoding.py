@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from ledgerlake.functions import json_decode as jd
@@ -171,3 +172,18 @@ def test_decimals_count_as_written(spark):
     bad = {r.offset: r.reason for r in jd.payment_violations(spark.createDataFrame(values, "offset int, value string"), keep=["offset"]).collect()}
     expected = {i: "unknown_key" if fine is None else "bad_amount" for i, fine in enumerate(amounts.values()) if not fine} | {21: "bad_amount", 22: "bad_amount"}
     assert bad == expected
+
+
+def test_plain_payments_are_read_like_all_others(spark):
+    """An unknown key sends a message the longer way; the values stay."""
+    times = ["2025-07-13T12:06:42.529Z", "2025-07-13T12:06:42.123456789Z", "2025-02-30T00:00:00Z", "1969-12-31T23:59:59.9999Z"]
+    amounts = ["1.5", "-0", "-0.00", "1234567890123456.78"]
+    plain = [f'{{"status":"Settled","paymentId":"é \x7f","amount":{a},"settledAt":"{t}"}}' for a in amounts for t in times]
+    plain += ['{"amount":1, "amount":2}', ' {"customerId":""}\n', '{"paymentId":"a","paymentId":"b"}']
+    other = [v.replace("{", '{"other":1,') for v in plain]
+    fits = spark.createDataFrame([(v,) for v in plain + other], "value string").where(F.col("value").rlike(jd.PLAIN_PAYMENT))
+    assert sorted(r.value for r in fits.collect()) == sorted(plain)
+    direct, parsed = (normalise(jd.decode_payments(_messages(spark, v)).collect()) for v in (plain, other))
+    assert len(direct) == len(plain) and direct == parsed
+    broken = ['{"amount":01}', '{"amount":1,}', '{"paymentId":"a"}x', '{"paymentId":"a\tb"}', '{"paymentId":"a";"amount":1}']
+    assert jd.decode_payments(_messages(spark, broken)).count() == 0
