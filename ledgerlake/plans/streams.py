@@ -42,6 +42,9 @@ TOPIC_SLICES = 3
 BATCH_SPAN = "1 day"
 #: How often a query beside a running job looks for new messages.
 BESIDE_PAUSE = "15 seconds"
+#: Landed folders are listed before each micro-batch. Up to this many need no Spark job, which would
+#: take longer than the listing itself, and ever longer with each folder.
+LISTED_AT_ONCE = 10_000
 #: Rows and absolute total of each status and currency.
 STATUS_TOTALS_TEXT = """
 SELECT status, currency, COUNT(*) AS totalCount, CAST(SUM(ABS(amount)) AS DECIMAL(38,2)) AS totalAmount
@@ -83,6 +86,13 @@ def _run(replay: Replay, spark: SparkSession, start) -> object:
 
 
 def _run_live(replay: Replay, spark: SparkSession, start, state_tasks: int | None = None, beside=None) -> None:
+    """Feed the slices to a running query (see :func:`_feed`)."""
+    # Unlike the settings of a query, this one is read anew for each micro-batch.
+    with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", str(LISTED_AT_ONCE)):
+        _feed(replay, spark, start, state_tasks, beside)
+
+
+def _feed(replay: Replay, spark: SparkSession, start, state_tasks: int | None, beside) -> None:
     """Feed the slices to a running query, each as one micro-batch, in order.
 
     ``start(stream, then)`` gives a writer that calls ``then`` after each batch; the next

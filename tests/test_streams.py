@@ -100,3 +100,20 @@ def test_replay_with_rocksdb_state_equals_batch(spark, data_dir):
         streamed = streams.stream_trailing_week_totals(spark, tables_dir)
     batch = queries.trailing_week_totals(spark, tables_dir).where(F.col("createdAt").isNotNull())
     assert_same(spark_rows(streamed), spark_rows(batch))
+
+
+def test_batches_take_no_more_jobs_after_many_slices(spark, tmp_path):
+    source = spark.range(36).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("record_ts"))
+    replay, runs = Replay(source, str(tmp_path / "landing"), "record_ts", span="1 hour"), set()
+
+    def start(stream, then):
+        def write(batch, _):
+            runs.add(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+            batch.write.mode("append").parquet(str(tmp_path / "rows"))
+            then()
+        return stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).foreachBatch(write)
+
+    streams._run_live(replay, spark, start)
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 36
+    first, second = (len(spark.sparkContext.statusTracker().getJobIdsForGroup(run)) for run in runs)
+    assert first == second > 0
